@@ -3,59 +3,53 @@
 An interval's records are delivered in record order in consecutive batches of
 ``batch_size``; only the last batch may be short and no batch crosses an
 interval. The position of a record inside its interval is the one quantity
-that needs a global order, and a window partitioned by interval would put a
-whole interval (possibly a third of the data) into one task. ``with_positions``
-therefore ranks records with a range shuffle on (group, order): hot groups are
-split over many sorted partitions, each partition counts its rows per group,
-and a small prefix sum over those counts turns local row numbers into exact
-positions.
+that needs an order over the whole interval, and a window partitioned by
+interval would put a whole interval (possibly a third of the data) into one
+task. ``with_positions`` therefore ranks in two levels that depend only on the
+row values: records are cut into fine time slices, each slice is numbered by
+its own window (many small tasks even for a hot interval), and a prefix sum
+over per-slice counts (a partial aggregate, one row per slice) shifts the
+local numbers to exact positions. Re-running any task gives the same numbers.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row number below
+from intervalflow.functions import time as tf
+
+# Width of the time slices used for ranking inside an interval.
+DEFAULT_SLICE = dt.timedelta(minutes=1)
 
 
 def with_positions(records: DataFrame, group: list[str], order: list[str],
-                   position_col: str = "position", num_partitions: int | None = None) -> DataFrame:
+                   position_col: str = "position", slice_width: dt.timedelta = DEFAULT_SLICE) -> DataFrame:
     """Add the 1-based position of each record within its group in ``order``.
 
-    ``group`` + ``order`` must identify a record (ties would be numbered in an
-    arbitrary order). The result has the input columns plus ``position_col``.
+    ``order`` must start with the record time and, with ``group``, identify a
+    record; the time must not be null.
     """
-    spark = records.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group, *order]
-    ranged = (
-        records.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-    )
-    # One row per (partition, group): how many rows the partition holds of the
-    # group and where they begin. Its size is bounded by partitions + groups.
-    pieces = ranged.groupBy("_part", *group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
-        "_part", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    slice_us = tf.duration_micros(slice_width)
+    sliced = records.withColumn("_slice", F.floor(tf.micros(order[0]) / F.lit(slice_us)).cast("long"))
+    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*group, "_slice").orderBy(*order)
+    numbered = sliced.withColumn("_rn", F.row_number().over(local))
+    joined = numbered.join(offsets, on=[*group, "_slice"], how="inner")
+    return joined.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
+        "_slice", "_rn", "_offset"
     )
-    joined = ranged.join(offsets, on=["_part", *group], how="inner")
-    return joined.withColumn(
-        position_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long")
-    ).drop("_mid", "_part", "_first", "_offset")
 
 
-def number_batches(records: DataFrame, batch_size: int, group: list[str], order: list[str],
-                   num_partitions: int | None = None) -> DataFrame:
+def number_batches(records: DataFrame, batch_size: int, group: list[str], order: list[str]) -> DataFrame:
     """Add ``position`` and ``batch_no = (position - 1) div batch_size`` per group."""
     if batch_size <= 0:
         raise ValueError(f"batch_size must be positive, got {batch_size}")
-    ranked = with_positions(records, group, order, num_partitions=num_partitions)
+    ranked = with_positions(records, group, order)
     return ranked.withColumn("batch_no", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("long"))
 
 

@@ -111,7 +111,7 @@ def clip_to_interval(records: DataFrame, intervals: DataFrame, ts_col: str = "ts
 
 
 def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str = "ts",
-                          bucket: dt.timedelta = DEFAULT_BUCKET) -> DataFrame:
+                          bucket: dt.timedelta = DEFAULT_BUCKET, on: list[str] | tuple = ()) -> DataFrame:
     """Range join: each record with every interval of ``intervals`` holding it.
 
     Intervals may have any length, overlap or leave gaps. Each interval is
@@ -120,7 +120,8 @@ def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str
     this keeps the join an equi-join (hash or sort-merge, chosen at run time by
     adaptive execution from measured sizes) instead of a nested loop. The
     interval side grows with the number of intervals, not with the records.
-    Other columns of ``intervals`` are carried along.
+    Other columns of ``intervals`` are carried along; ``on`` names further
+    columns both sides must agree on (such as the data type).
     """
     bucket_us = tf.duration_micros(bucket)
     ivl = intervals.withColumn(
@@ -133,7 +134,7 @@ def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str
         ),
     ).where(F.col("interval_end") > F.col("interval_start"))
     rec = records.withColumn("_bucket", F.floor(tf.micros(ts_col) / bucket_us).cast("long"))
-    joined = rec.join(ivl, on="_bucket", how="inner").where(
+    joined = rec.join(ivl, on=["_bucket", *on], how="inner").where(
         (F.col(ts_col) >= F.col("interval_start")) & (F.col(ts_col) < F.col("interval_end"))
     )
     return joined.drop("_bucket")
