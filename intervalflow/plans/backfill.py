@@ -99,12 +99,15 @@ def prepare_intervals(store: LedgerStore, keys: DataFrame, *, start, end, length
 def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerStore, log: ReceiptLog,
              processor: delivery.Processor, *, job_name: str, start, end, length: dt.timedelta,
              batch_size: int, now, lag: dt.timedelta, recheck_after: dt.timedelta | None,
-             payload: list[str] | None = None, raise_on_change: bool = True) -> PassResult:
+             payload: list[str] | None = None, raise_on_change: bool = True,
+             arrival_lag: dt.timedelta | None = None) -> PassResult:
     """One backfill pass for every key of ``keys`` (all of ``data_type``).
 
     ``records`` are the records of that type, one row per id, all with a time.
     ``recheck_after`` None means open-ended mode: finished intervals are never
     reopened. ``end`` None means intervals run up to the horizon only.
+    ``arrival_lag`` set means an interval takes only the records that arrived
+    (``ingested_at``) by its settling time ``interval_end + arrival_lag``.
     """
     spark = records.sparkSession
     order, ids = _order(data_type), _ids(data_type)
@@ -142,6 +145,10 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
 
     typed = records.withColumn("data_type", F.lit(data_type))
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])
+    if arrival_lag is not None:
+        placed = placed.where(
+            F.col("ingested_at") <= tf.add_micros("interval_end", tf.duration_micros(arrival_lag))
+        )
     if data_type == schemas.EVENTS:
         cp = F.col("last_event")
         placed_to_send = placed.where(
