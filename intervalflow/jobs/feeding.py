@@ -399,3 +399,14 @@ SELECT interval_start, CAST(CASE WHEN retried THEN 2 ELSE 1 END AS BIGINT) AS pa
        CAST(n + CASE WHEN retried THEN least(25, n - 25) ELSE 0 END AS BIGINT) AS n_sent_total, true AS processed
 FROM x
 """
+
+
+def run_first_valid_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the stored configurations and run the lowest-numbered valid one
+    (bounded backfill or open-ended job) with a stand-in processor named after it."""
+    from intervalflow.plans import config
+
+    settings = config.load_settings(config.validate_job_settings(tables.read_job_settings(spark, folder)))
+    store, log = _stores(spark, "configured")
+    processor = AckLastProcessor(settings.job_name, "1")
+    return bf.run_configured(settings, _events(spark, folder), _messages(spark, folder), store, log, processor)

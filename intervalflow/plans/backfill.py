@@ -267,3 +267,31 @@ def backfill(records: DataFrame, store: LedgerStore, log: ReceiptLog, processor:
     run_pass(records, data_type, keys, store, log, processor, job_name=job_name, start=start, end=end,
              length=length, batch_size=batch_size, now=now, lag=lag, recheck_after=recheck_after, payload=payload)
     return ledger.read_ledger(store.read(), start, end, (info.name, info.version, data_type))
+
+
+def run_configured(settings, events: DataFrame, messages: DataFrame, store: LedgerStore, log: ReceiptLog,
+                   processor: delivery.Processor, now=None) -> DataFrame:
+    """Run the job a validated configuration describes; return the key's ledger state.
+
+    A configuration with an end runs a bounded backfill. One without runs the
+    open-ended job over the records available now: full intervals settled by
+    ``now - lag`` (``now`` defaults to the latest arrival time in the records),
+    each with the records that arrived by its settling time.
+    """
+    records = events if settings.data_type == schemas.EVENTS else messages
+    if settings.end is not None:
+        return backfill(records, store, log, processor, job_name=settings.job_name, data_type=settings.data_type,
+                        start=settings.start, end=settings.end, length=settings.length,
+                        batch_size=settings.batch_size, now=now or settings.end + settings.lag,
+                        lag=settings.lag, recheck_after=settings.recheck_after)
+    check_job(settings.data_type, settings.start, None, settings.length, settings.batch_size)
+    if now is None:
+        latest = records.agg(F.unix_micros(F.max("ingested_at")).alias("m")).collect()[0]["m"]
+        now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
+    info = processor.connect(settings.job_name)
+    key = (info.name, info.version, settings.data_type)
+    keys = records.sparkSession.createDataFrame([key], KEY)
+    run_pass(records, settings.data_type, keys, store, log, processor, job_name=settings.job_name,
+             start=settings.start, end=None, length=settings.length, batch_size=settings.batch_size, now=now,
+             lag=settings.lag, recheck_after=None, arrival_lag=settings.lag)
+    return ledger.read_ledger(store.read(), key=key)

@@ -121,17 +121,40 @@ class JobSettings:
 
     @classmethod
     def from_row(cls, row) -> JobSettings:
+        """Settings from a validated row carrying ``range_start_us`` and ``range_end_us``
+        (epoch microseconds, so no local time zone is involved)."""
         if not row["valid"]:
             raise ValueError(f"configuration {row['config_id']} is invalid: {row['error']}")
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        end_us = row["range_end_us"]
         return cls(
             config_id=row["config_id"],
             job_name=row["job_name"],
             data_type=row["data_type"],
-            start=row["range_start"],
-            end=row["range_end"],
+            start=epoch + dt.timedelta(microseconds=row["range_start_us"]),
+            end=None if end_us is None else epoch + dt.timedelta(microseconds=end_us),
             length=dt.timedelta(seconds=row["length_seconds"]),
             recheck_after=dt.timedelta(seconds=row["recheck_after_seconds"]),
             lag=dt.timedelta(seconds=row["lag_seconds"]),
             batch_size=row["batch_size"],
             delay=dt.timedelta(seconds=row["delay_seconds"]),
         )
+
+
+def load_settings(validated: DataFrame, config_id: int | None = None) -> JobSettings:
+    """One configuration, ready to run: the given id, or the lowest valid id.
+
+    Raises ``ValueError`` for an invalid configuration, so a job never starts
+    from one.
+    """
+    rows = validated.withColumns(
+        {"range_start_us": F.unix_micros("range_start"), "range_end_us": F.unix_micros("range_end")}
+    )
+    if config_id is None:
+        rows = rows.where(F.col("valid"))
+    else:
+        rows = rows.where(F.col("config_id") == F.lit(config_id))
+    picked = rows.orderBy("config_id").limit(1).collect()
+    if not picked:
+        raise ValueError("no such configuration" if config_id is not None else "no valid configuration")
+    return JobSettings.from_row(picked[0])
