@@ -51,17 +51,20 @@ def placeable_events(events: DataFrame, *columns: str) -> DataFrame:
 
     Projects to ``columns`` (default: all) before the de-duplication so the
     scan reads only what the caller needs and the shuffle carries no payload
-    it does not use.
+    it does not use. Rows sharing an id are exact copies, so the repeats are
+    removed with ``distinct`` over the projected columns: every column is then
+    a grouping column, and time filters applied later are pushed through the
+    de-duplication into the Parquet scan.
     """
     cols = list(dict.fromkeys(["event_id", "ts", *columns])) if columns else events.columns
-    return events.where(F.col("ts").isNotNull()).select(*cols).dropDuplicates(schemas.EVENT_ID)
+    return events.where(F.col("ts").isNotNull()).select(*cols).distinct()
 
 
 def placeable_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """Messages that have a time, one row per (session_alias, direction, sequence)."""
     base = [*schemas.MESSAGE_ID, "ts"]
     cols = list(dict.fromkeys([*base, *columns])) if columns else messages.columns
-    return messages.where(F.col("ts").isNotNull()).select(*cols).dropDuplicates(schemas.MESSAGE_ID)
+    return messages.where(F.col("ts").isNotNull()).select(*cols).distinct()
 
 
 def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
