@@ -129,6 +129,15 @@ def _batches(chunks: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield carry
 
 
+# Receipts (or output frames) are handed back to Spark in groups of this many
+# batches, so the Arrow conversion is not paid per batch.
+FLUSH_EVERY = 256
+
+
+def _frame(pending: list, emit_rows: bool) -> pd.DataFrame:
+    return pd.concat(pending, ignore_index=True) if emit_rows else pd.DataFrame(pending)
+
+
 def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows: bool,
             row_schema: T.StructType | None):
     """The per-partition function: deliver each batch, emit receipts or rows."""
@@ -136,6 +145,7 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         identity = processor.connect(job_name)
         stopped: tuple | None = None
+        pending: list = []  # receipts (dicts) or output frames not yet handed back
         for batch in _batches(chunks, BATCH):
             first = batch.iloc[0]
             interval = tuple(first[c] for c in INTERVAL) + (first["attempt"],)
@@ -168,9 +178,14 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
                     out = reply.rows.copy()
                     out.insert(0, "processor_version", identity.version)
                     out.insert(0, "processor_name", identity.name)
-                    yield out[[f.name for f in row_schema.fields]]
+                    pending.append(out[[f.name for f in row_schema.fields]])
             else:
-                yield pd.DataFrame([_receipt(ctx, len(batch), reply, info, error)])
+                pending.append(_receipt(ctx, len(batch), reply, info, error))
+            if len(pending) >= FLUSH_EVERY:
+                yield _frame(pending, emit_rows)
+                pending = []
+        if pending:
+            yield _frame(pending, emit_rows)
 
     return run
 

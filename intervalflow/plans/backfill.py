@@ -90,10 +90,13 @@ def prepare_intervals(store: LedgerStore, keys: DataFrame, *, start, end, length
     in_range = current.where(
         (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end))
     )
-    if recheck_after is not None:
-        store.append(ledger.reopen_stale(in_range, now, recheck_after))
     fresh = ledger.extend_intervals(rows, keys, start, end, length, now, lag)
-    store.append(ledger.register_intervals(rows, fresh, now))
+    changes = ledger.register_intervals(rows, fresh, now)
+    if recheck_after is not None:
+        changes = ledger.reopen_stale(in_range, now, recheck_after).unionByName(changes)
+    # One write for both kinds of revision: reopened intervals already have
+    # rows, registered ones have none, so the two sets never share an interval.
+    store.append(changes)
 
 
 def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerStore, log: ReceiptLog,
@@ -142,6 +145,10 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         .checkpoint(eager=True)
     )
     n_due = attempted.count()
+    if n_due == 0:
+        empty = spark.createDataFrame([], schemas.BATCH_RECEIPTS)
+        return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
+                          delivered=records.limit(0), revisions=store.appended(), n_due=0)
 
     typed = records.withColumn("data_type", F.lit(data_type))
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])

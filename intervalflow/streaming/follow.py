@@ -98,10 +98,16 @@ class Follower:
     # -- micro-batches ----------------------------------------------------
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ts").isNotNull()).select(*[f.name for f in self.source_schema.fields])
-        rows.write.mode("overwrite").parquet(self._folder("staged", batch_id))
-        stamp = rows.agg(F.max("ingested_at").alias("clock"))
-        stamp.write.mode("overwrite").parquet(self._folder("clock", batch_id))
-        self._write_late(rows, batch_id)
+        # The micro-batch is read three times (staging, clock, late rows); keep
+        # it in memory for the duration of this call only.
+        rows.persist()
+        try:
+            rows.write.mode("overwrite").parquet(self._folder("staged", batch_id))
+            stamp = rows.agg(F.max("ingested_at").alias("clock"))
+            stamp.write.mode("overwrite").parquet(self._folder("clock", batch_id))
+            self._write_late(rows, batch_id)
+        finally:
+            rows.unpersist()
         clock = self.clock()
         if clock is not None:
             self.settle_until(tf.as_utc(clock) - ONE_MICROSECOND)
