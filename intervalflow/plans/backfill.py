@@ -145,10 +145,6 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         .checkpoint(eager=True)
     )
     n_due = attempted.count()
-    if n_due == 0:
-        empty = spark.createDataFrame([], schemas.BATCH_RECEIPTS)
-        return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
-                          delivered=records.limit(0), revisions=store.appended(), n_due=0)
 
     typed = records.withColumn("data_type", F.lit(data_type))
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])
@@ -166,6 +162,10 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     else:
         placed_to_send = placed
     numbered = batching.number_batches(placed_to_send, batch_size, INTERVAL, order)
+    if n_due == 0:
+        empty = spark.createDataFrame([], schemas.BATCH_RECEIPTS)
+        return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
+                          delivered=numbered.limit(0), revisions=store.appended(), n_due=0)
 
     receipts = delivery.deliver(numbered, processor, job_name, order, payload, log.new_pass_path())
 
