@@ -39,9 +39,15 @@ def with_positions(records: DataFrame, group: list[str], order: list[str],
     offsets = counts.select(*group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*group, "_slice").orderBy(*order)
     numbered = sliced.withColumn("_rn", F.row_number().over(local))
-    joined = numbered.join(offsets, on=[*group, "_slice"], how="inner")
+    # Null-safe keys: an ordinary equi-join would add inferred not-null filters
+    # to one branch only, and the two branches would then no longer share the
+    # scan and shuffle below them.
+    keys = [*group, "_slice"]
+    right = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
+    cond = [numbered[k].eqNullSafe(right[f"_o_{k}"]) for k in keys]
+    joined = numbered.join(right, on=cond, how="inner")
     return joined.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
-        "_slice", "_rn", "_offset"
+        "_slice", "_rn", "_offset", *[f"_o_{k}" for k in keys]
     )
 
 
