@@ -26,6 +26,24 @@ from intervalflow.functions import time as tf
 # Width of the time buckets used to range-join records to stored intervals.
 DEFAULT_BUCKET = dt.timedelta(hours=1)
 
+# Largest interval-side row count that is broadcast to every task. Interval
+# rows are narrow (a key, two times, a bucket), so this stays far below the
+# memory of one executor.
+BROADCAST_INTERVAL_ROWS = 2_000_000
+
+
+def broadcast_if_small(intervals: DataFrame, max_rows: int = BROADCAST_INTERVAL_ROWS) -> DataFrame:
+    """Mark an interval-side table for broadcast when a count proves it small.
+
+    The interval side is derived from the ledger or a tiling, so counting it is
+    cheap next to the records; a proven-small side is broadcast, which keeps
+    the records from being shuffled at all. A larger side is left to a
+    shuffled join on the bucket, where adaptive execution splits skewed
+    buckets.
+    """
+    n = intervals.limit(max_rows + 1).count()
+    return F.broadcast(intervals) if n <= max_rows else intervals
+
 
 def check_range(start, end, length: dt.timedelta) -> None:
     """Reject a bounded range that is inverted or shorter than one interval."""
@@ -134,7 +152,7 @@ def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str
         ),
     ).where(F.col("interval_end") > F.col("interval_start"))
     rec = records.withColumn("_bucket", F.floor(tf.micros(ts_col) / bucket_us).cast("long"))
-    joined = rec.join(ivl, on=["_bucket", *on], how="inner").where(
+    joined = rec.join(broadcast_if_small(ivl), on=["_bucket", *on], how="inner").where(
         (F.col(ts_col) >= F.col("interval_start")) & (F.col(ts_col) < F.col("interval_end"))
     )
     return joined.drop("_bucket")

@@ -334,4 +334,12 @@ def replay_for_version(records: DataFrame, current: DataFrame, keys: DataFrame,
         keyed[ts_col] >= done["_d_start"],
         keyed[ts_col] < done["_d_end"],
     ]
+    from intervalflow.operators.intervals import broadcast_if_small
+
+    done = broadcast_if_small(done)
+    cond = [keyed[k] == done[f"_d_{k}"] for k in KEY] + [
+        keyed["_bucket"] == done["_d_bucket"],
+        keyed[ts_col] >= done["_d_start"],
+        keyed[ts_col] < done["_d_end"],
+    ]
     return keyed.join(done, on=cond, how="left_anti").drop("_bucket")
