@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from intervalflow.jobs import feeding, loading, progress, receipts, records
+from intervalflow.jobs import coverage, feeding, loading, progress, receipts, records
 from tests import compare
 
 CASES = {
@@ -54,6 +54,8 @@ CASES = {
     "backfill_message_range": (feeding.backfill_message_range, feeding.BACKFILL_MESSAGE_RANGE_SQL),
     "resume_after_failure": (feeding.resume_after_failure, feeding.RESUME_AFTER_FAILURE_SQL),
     "backfill_until_done": (feeding.backfill_until_done, feeding.BACKFILL_UNTIL_DONE_SQL),
+    "attached_message_resolution": (coverage.attached_message_resolution, coverage.ATTACHED_MESSAGE_RESOLUTION_SQL),
+    "version_progress": (coverage.version_progress, coverage.VERSION_PROGRESS_SQL),
 }
 
 # The dirty folder holds every table with nulls, repeated rows and repeated keys.
