@@ -147,6 +147,15 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     n_due = attempted.count()
 
     typed = records.withColumn("data_type", F.lit(data_type))
+    if n_due > 0:
+        # The overall span of the due intervals becomes a literal time range on
+        # the records, so only that part of the table (or staged stream) is read.
+        span = attempted.agg(
+            F.unix_micros(F.min("interval_start")).alias("lo"), F.unix_micros(F.max("interval_end")).alias("hi")
+        ).collect()[0]
+        typed = typed.where(
+            (F.col("ts") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("ts") < F.timestamp_micros(F.lit(span["hi"])))
+        )
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])
     if arrival_lag is not None:
         placed = placed.where(
