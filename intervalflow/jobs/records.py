@@ -63,9 +63,7 @@ GROUP BY g.interval_start, g.interval_end
 
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
     """All events of one day with full payloads, start inclusive, end exclusive."""
-    events = tables.read_events(spark, folder)
-    in_range = events.where((F.col("ts") >= tf.ts_lit(DAY_START)) & (F.col("ts") < tf.ts_lit(DAY_END)))
-    return in_range.dropDuplicates(schemas.EVENT_ID)
+    return intervals.scan_range(tables.read_events(spark, folder), DAY_START, DAY_END, schemas.EVENT_ID)
 
 
 SCAN_EVENTS_SQL = f"""
@@ -76,9 +74,7 @@ WHERE ts >= {sql.ts("2025-02-10 00:00:00")} AND ts < {sql.ts("2025-02-11 00:00:0
 
 def scan_messages(spark: SparkSession, folder: str) -> DataFrame:
     """All messages of one day with full payloads, every session and direction."""
-    messages = tables.read_messages(spark, folder)
-    in_range = messages.where((F.col("ts") >= tf.ts_lit(DAY_START)) & (F.col("ts") < tf.ts_lit(DAY_END)))
-    return in_range.dropDuplicates(schemas.MESSAGE_ID)
+    return intervals.scan_range(tables.read_messages(spark, folder), DAY_START, DAY_END, schemas.MESSAGE_ID)
 
 
 SCAN_MESSAGES_SQL = f"""

@@ -92,6 +92,26 @@ def _tiles(spark: SparkSession, start_us: int, n: int, length: dt.timedelta, end
     )
 
 
+def settled_intervals(intervals: DataFrame, now, lag: dt.timedelta) -> DataFrame:
+    """Intervals whose end is at or before the horizon ``now - lag``.
+
+    This is the feeder's watermark: it follows the clock, not the largest
+    record time seen, so empty intervals settle too.
+    """
+    horizon = tf.as_utc(now) - lag
+    return intervals.where(F.col("interval_end") <= tf.ts_lit(horizon))
+
+
+def scan_range(records: DataFrame, start, end, ids: list[str], ts_col: str = "ts") -> DataFrame:
+    """Records with ``start <= ts < end``, full payloads, each record once.
+
+    The range test comes before the de-duplication so it is pushed to the
+    scan; adjacent ranges partition the records.
+    """
+    in_range = records.where((F.col(ts_col) >= tf.ts_lit(start)) & (F.col(ts_col) < tf.ts_lit(end)))
+    return in_range.dropDuplicates(ids)
+
+
 def assign_intervals(records: DataFrame, start, end, length: dt.timedelta, ts_col: str = "ts") -> DataFrame:
     """Label each record in ``[start, end)`` with its interval's start and end.
 
