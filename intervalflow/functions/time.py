@@ -69,5 +69,25 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (micros(later) - micros(earlier)).cast("double") / MICROS_PER_SECOND
 
 
+def truncate_micros(ts: Column | str, unit_us: int) -> Column:
+    """``ts`` cut down to a whole multiple of ``unit_us`` since the epoch.
+
+    Pure microsecond arithmetic, so the result does not depend on the
+    session time zone.
+    """
+    us = micros(ts)
+    return from_micros(us - F.pmod(us, F.lit(unit_us)))
+
+
 def truncate_to_second(ts: Column | str) -> Column:
-    return F.date_trunc("second", F.col(ts) if isinstance(ts, str) else ts)
+    return truncate_micros(ts, MICROS_PER_SECOND)
+
+
+def truncate_to_hour(ts: Column | str) -> Column:
+    return truncate_micros(ts, 3600 * MICROS_PER_SECOND)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    days = F.floor(micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int")
+    return F.date_from_unix_date(days)

@@ -369,7 +369,7 @@ def error_summary(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("reply_name") == F.col("processor_name")) & (F.col("reply_version") == F.col("processor_version")),
         F.lit(False),
     )
-    return receipts.groupBy(*KEY, F.to_date("received_at").alias("day")).agg(
+    return receipts.groupBy(*KEY, tf.utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.sum("n_records").cast("long").alias("n_records"),
         F.count_if(F.col("error").isNotNull()).alias("n_errors"),

@@ -195,10 +195,16 @@ def next_event_page(spark: SparkSession, folder: str) -> DataFrame:
     """
     events = tables.placeable_events(tables.read_events(spark, folder), "event_id", "ts")
     in_interval = events.where((F.col("ts") >= tf.ts_lit(PAGE_START)) & (F.col("ts") < tf.ts_lit(PAGE_END)))
-    head = in_interval.orderBy(*schemas.EVENT_ORDER).limit(PAGE_CURSOR_RANK).collect()
+    head = (
+        in_interval.orderBy(*schemas.EVENT_ORDER)
+        .limit(PAGE_CURSOR_RANK)
+        .select(F.unix_micros("ts").alias("ts_us"), "event_id")
+        .collect()
+    )
     if len(head) == PAGE_CURSOR_RANK:
         cursor = head[-1]
-        in_interval = batching.after_cursor(in_interval, F.lit(cursor["ts"]), F.lit(cursor["event_id"]))
+        cursor_ts = F.timestamp_micros(F.lit(cursor["ts_us"]))
+        in_interval = batching.after_cursor(in_interval, cursor_ts, F.lit(cursor["event_id"]))
     return batching.page(in_interval, PAGE_SIZE, schemas.EVENT_ORDER).select("position", "event_id", "ts")
 
 

@@ -81,7 +81,7 @@ def ingestion_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: message count, largest and approximate median and 99th arrival delay."""
     messages = tables.placeable_messages(tables.read_messages(spark, folder), *schemas.MESSAGE_ID, "ts", "ingested_at")
     delays = messages.select(
-        F.to_date("ts").alias("day"), tf.seconds_between("ingested_at", "ts").alias("delay")
+        tf.utc_date("ts").alias("day"), tf.seconds_between("ingested_at", "ts").alias("delay")
     )
     q = F.percentile_approx("delay", [0.5, 0.99], QUANTILE_ACCURACY)
     out = delays.groupBy("day").agg(

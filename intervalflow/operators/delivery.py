@@ -139,8 +139,12 @@ def _frame(pending: list, emit_rows: bool) -> pd.DataFrame:
 
 
 def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows: bool,
-            row_schema: T.StructType | None):
-    """The per-partition function: deliver each batch, emit receipts or rows."""
+            row_schema: T.StructType | None, zone: str = "UTC"):
+    """The per-partition function: deliver each batch, emit receipts or rows.
+
+    ``zone`` is the session time zone, in which Spark hands timestamps to
+    pandas without a zone attached.
+    """
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         identity = processor.connect(job_name)
@@ -157,7 +161,7 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
                 processor_name=first["processor_name"],
                 processor_version=first["processor_version"],
                 data_type=first["data_type"],
-                interval_start=(ts.tz_localize("UTC") if ts.tzinfo is None else ts).to_pydatetime(),
+                interval_start=(ts.tz_localize(zone) if ts.tzinfo is None else ts).tz_convert("UTC").to_pydatetime(),
                 attempt=int(first["attempt"]),
                 batch_no=int(first["batch_no"]),
             )
@@ -201,7 +205,8 @@ def deliver_batches(batches: DataFrame, processor: Processor, job_name: str, ord
     attempt, batch_no and the ``payload`` record columns). Write them with
     :func:`deliver` rather than acting on this DataFrame more than once."""
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
-    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None)
+    zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
+    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None, zone=zone)
     return _ordered(batches.select(*cols), order).mapInPandas(fn, schemas.BATCH_RECEIPTS)
 
 
@@ -221,7 +226,8 @@ def apply_processor(batches: DataFrame, processor: Processor, job_name: str, ord
     and version. ``row_schema`` starts with processor_name and
     processor_version, followed by the columns the processor's rows carry."""
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
-    fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema)
+    zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
+    fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema, zone=zone)
     return _ordered(batches.select(*cols), order).mapInPandas(fn, row_schema)
 
 

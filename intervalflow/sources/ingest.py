@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intervalflow import schemas
+from intervalflow.functions import time as tf
 
 DIRECTIONS = ("FIRST", "SECOND")
 
@@ -49,7 +50,7 @@ def _load(spark: SparkSession, raw: DataFrame, schema: T.StructType, id_cols: li
     new_bad.write.mode("append").parquet(quarantine_path)
 
     good = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(id_cols)
-    good = good.withColumn("day", F.to_date("ts"))
+    good = good.withColumn("day", tf.utc_date("ts"))
     new_good = good.join(existing.select("day", *id_cols), on=["day", *id_cols], how="left_anti")
     new_good.select(*[f.name for f in clean_schema.fields]).write.mode("append").partitionBy("day").parquet(table_path)
     return spark.read.schema(clean_schema).parquet(table_path)
