@@ -131,8 +131,22 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end_eff))
     )
     due = in_range.where(~F.col("processed"))
-    previous = log.read().join(keys, on=KEY, how="left_semi").groupBy(*INTERVAL).agg(
-        F.max("attempt").alias("_prev")
+    # The span of the due intervals (one small aggregate over the ledger)
+    # becomes literal time ranges on the receipt log and on the records, so a
+    # pass reads only the part of either that it can touch, however long the
+    # job has been running.
+    span = due.agg(
+        F.unix_micros(F.min("interval_start")).alias("lo"),
+        F.unix_micros(F.max("interval_start")).alias("last"),
+        F.unix_micros(F.max("interval_end")).alias("hi"),
+    ).collect()[0]
+    lo, last, hi = (span["lo"], span["last"], span["hi"]) if span["lo"] is not None else (0, -1, 0)
+    previous = (
+        log.read()
+        .where(F.col("interval_start").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(last))))
+        .join(keys, on=KEY, how="left_semi")
+        .groupBy(*INTERVAL)
+        .agg(F.max("attempt").alias("_prev"))
     )
     # Frozen with a reliable checkpoint: the attempt numbers are read from the
     # receipt log, which this pass is about to extend, and the ledger rows are
@@ -146,16 +160,9 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     )
     n_due = attempted.count()
 
-    typed = records.withColumn("data_type", F.lit(data_type))
-    if n_due > 0:
-        # The overall span of the due intervals becomes a literal time range on
-        # the records, so only that part of the table (or staged stream) is read.
-        span = attempted.agg(
-            F.unix_micros(F.min("interval_start")).alias("lo"), F.unix_micros(F.max("interval_end")).alias("hi")
-        ).collect()[0]
-        typed = typed.where(
-            (F.col("ts") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("ts") < F.timestamp_micros(F.lit(span["hi"])))
-        )
+    typed = records.withColumn("data_type", F.lit(data_type)).where(
+        (F.col("ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("ts") < F.timestamp_micros(F.lit(hi)))
+    )
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])
     if arrival_lag is not None:
         placed = placed.where(
