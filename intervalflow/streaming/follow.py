@@ -71,6 +71,7 @@ class Follower:
         for name, schema in (("staged", self.source_schema), ("late", self.late_schema), ("clock", "clock timestamp")):
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._folder(name, -1))
         self._done_until = None
+        self._clock_us: int | None = None
 
     # -- tables -----------------------------------------------------------
     def _folder(self, name: str, batch_id: int) -> str:
@@ -89,11 +90,17 @@ class Follower:
         return self._read("late", self.late_schema).dropDuplicates(self.ids)
 
     def clock(self) -> dt.datetime | None:
-        """The arrival clock: the largest ``ingested_at`` staged so far."""
-        rows = self._read("clock", "clock timestamp").agg(F.unix_micros(F.max("clock")).alias("c")).collect()
-        if not rows or rows[0]["c"] is None:
+        """The arrival clock: the largest ``ingested_at`` staged so far.
+
+        Kept in memory while the job runs; after a restart it is read once
+        from the stored per-micro-batch clock rows.
+        """
+        if self._clock_us is None:
+            rows = self._read("clock", "clock timestamp").agg(F.unix_micros(F.max("clock")).alias("c")).collect()
+            self._clock_us = rows[0]["c"] if rows else None
+        if self._clock_us is None:
             return None
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=rows[0]["c"])
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=self._clock_us)
 
     # -- micro-batches ----------------------------------------------------
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,11 +110,18 @@ class Follower:
         rows.persist()
         try:
             rows.write.mode("overwrite").parquet(self._folder("staged", batch_id))
-            stamp = rows.agg(F.max("ingested_at").alias("clock"))
+            latest = rows.agg(F.unix_micros(F.max("ingested_at")).alias("c")).collect()[0]["c"]
+            stamp = self.spark.createDataFrame([(latest,)], "c long").select(F.timestamp_micros("c").alias("clock"))
             stamp.write.mode("overwrite").parquet(self._folder("clock", batch_id))
             self._write_late(rows, batch_id)
         finally:
             rows.unpersist()
+        previous = self._clock_us
+        if previous is None:
+            self.clock()
+            previous = self._clock_us
+        if latest is not None:
+            self._clock_us = latest if previous is None else max(previous, latest)
         clock = self.clock()
         if clock is not None:
             self.settle_until(tf.as_utc(clock) - ONE_MICROSECOND)
