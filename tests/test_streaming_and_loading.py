@@ -141,3 +141,18 @@ def test_loading_twice_adds_nothing(spark, data_root):
     quarantine = spark.read.parquet(f"{run}/q")
     assert quarantine.count() > 0 and quarantine.where("ts IS NOT NULL").count() == 0
     assert {r["reason"] for r in quarantine.collect()} == {"null ts"}
+
+
+def test_idle_stream_settles_as_the_clock_passes(spark):
+    run = new_run_dir(spark, "test-follow-idle")
+    _write_chunks(spark, EVENTS, f"{run}/source", 4)
+    follower = _run(spark, f"{run}/job", f"{run}/source", f"{run}/cp")
+    follower.settle_until(follower.clock())
+    before = follower.interval_report(follower.clock()).count()
+    # No new rows arrive; three more hours pass on the clock.
+    later = follower.clock() + dt.timedelta(hours=3)
+    follower.settle_until(later)
+    report = {r["interval_start"]: (r["n_delivered"], r["n_missed"]) for r in follower.interval_report(later).collect()}
+    assert len(report) == before + 3
+    # e9 and e10 arrived in time for the 04:00 and 05:00 intervals; 06:00 is empty.
+    assert [report[at(m)] for m in (240, 300, 360)] == [(1, 0), (1, 0), (0, 0)]
