@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from intervalflow import schemas
 from intervalflow.functions import time as tf
@@ -183,26 +184,32 @@ def merge_session_checkpoints(current: DataFrame, checkpoints: DataFrame) -> Dat
     entry and ``n_sent``. An alias with a new entry is replaced; others keep
     their stored entry (the last one if the stored list repeats an alias). The
     list is sorted by alias.
+
+    The new entries are gathered once per interval (one aggregate over the
+    checkpoints, whose size is bounded by the sessions of an interval) and
+    merged into the stored list with array functions on that one row.
     """
-    open_msgs = current.where(~F.col("processed") & (F.col("data_type") == F.lit(schemas.MESSAGES)))
-    touched = checkpoints.select(*INTERVAL).distinct().join(open_msgs.select(*INTERVAL), on=INTERVAL, how="inner")
-    stored = (
-        open_msgs.join(touched, on=INTERVAL, how="left_semi")
-        .select(*INTERVAL, F.posexplode("last_messages").alias("_pos", "_e"))
-        .groupBy(*INTERVAL, F.col("_e.session_alias").alias("session_alias"))
-        .agg(F.max_by("_e", "_pos").alias("_old"))
+    open_msgs = current.where(~F.col("processed") & (F.col("data_type") == F.lit(schemas.MESSAGES))).select(
+        *INTERVAL, "last_messages"
     )
-    fresh = checkpoints.join(touched, on=INTERVAL, how="left_semi").select(
-        *INTERVAL,
-        "session_alias",
-        F.struct("session_alias", "message_id", "ts", "direction", "sequence").alias("_new"),
+    fresh = checkpoints.groupBy(*INTERVAL).agg(
+        F.collect_list(F.struct("session_alias", "message_id", "ts", "direction", "sequence")).alias("_new"),
+        F.max("n_sent").alias("n_sent"),
     )
-    merged = fresh.join(stored, on=[*INTERVAL, "session_alias"], how="full_outer").select(
-        *INTERVAL, F.coalesce("_new", "_old").alias("_entry")
+    joined = fresh.join(open_msgs, on=INTERVAL, how="inner")
+    old = F.coalesce(F.col("last_messages"), F.array().cast(T.ArrayType(schemas.SESSION_CHECKPOINT)))
+    # Of a stored list that repeats an alias, the last element counts.
+    last_of_alias = F.filter(
+        old,
+        lambda x, i: ~F.exists(
+            F.slice(old, i + 2, F.greatest(F.size(old), F.lit(1))),
+            lambda y: y["session_alias"] == x["session_alias"],
+        ),
     )
-    lists = merged.groupBy(*INTERVAL).agg(F.sort_array(F.collect_list("_entry")).alias("last_messages"))
-    sent = checkpoints.groupBy(*INTERVAL).agg(F.max("n_sent").alias("n_sent"))
-    return lists.join(sent, on=INTERVAL, how="inner")
+    new_aliases = F.transform("_new", lambda x: x["session_alias"])
+    kept = F.filter(last_of_alias, lambda x: ~F.array_contains(new_aliases, x["session_alias"]))
+    merged = F.array_sort(F.concat(kept, F.col("_new")))
+    return joined.select(*INTERVAL, merged.alias("last_messages"), "n_sent")
 
 
 def resume_events(records: DataFrame, current: DataFrame) -> DataFrame:
