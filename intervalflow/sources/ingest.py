@@ -51,7 +51,12 @@ def _load(spark: SparkSession, raw: DataFrame, schema: T.StructType, id_cols: li
 
     good = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(id_cols)
     good = good.withColumn("day", tf.utc_date("ts"))
-    new_good = good.join(existing.select("day", *id_cols), on=["day", *id_cols], how="left_anti")
+    # Only the clean table's partitions for the days in this load can hold a
+    # row of it. The day list is bounded by the calendar, not by the rows, and
+    # naming it prunes the existing table to those partitions.
+    days = [r["day"] for r in good.select("day").distinct().collect()]
+    held_days = existing.where(F.col("day").isin(days)) if days else existing.limit(0)
+    new_good = good.join(held_days.select("day", *id_cols), on=["day", *id_cols], how="left_anti")
     new_good.select(*[f.name for f in clean_schema.fields]).write.mode("append").partitionBy("day").parquet(table_path)
     return spark.read.schema(clean_schema).parquet(table_path)
 
