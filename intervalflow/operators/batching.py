@@ -26,11 +26,16 @@ DEFAULT_SLICE = dt.timedelta(minutes=1)
 
 
 def with_positions(records: DataFrame, group: list[str], order: list[str],
-                   position_col: str = "position", slice_width: dt.timedelta = DEFAULT_SLICE) -> DataFrame:
+                   position_col: str = "position", slice_width: dt.timedelta = DEFAULT_SLICE,
+                   broadcast_offsets: bool = False) -> DataFrame:
     """Add the 1-based position of each record within its group in ``order``.
 
     ``order`` must start with the record time and, with ``group``, identify a
-    record; the time must not be null.
+    record; the time must not be null. ``broadcast_offsets`` asks for the
+    per-slice offsets to be broadcast; callers set it only when they have
+    bounded the number of (group, slice) pairs. A broadcast join keeps the
+    records' partitioning, so records already hash-partitioned by ``group``
+    are numbered without another shuffle and stay co-located.
     """
     slice_us = tf.duration_micros(slice_width)
     sliced = records.withColumn("_slice", F.floor(tf.micros(order[0]) / F.lit(slice_us)).cast("long"))
@@ -44,6 +49,8 @@ def with_positions(records: DataFrame, group: list[str], order: list[str],
     # scan and shuffle below them.
     keys = [*group, "_slice"]
     right = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
+    if broadcast_offsets:
+        right = F.broadcast(right)
     cond = [numbered[k].eqNullSafe(right[f"_o_{k}"]) for k in keys]
     joined = numbered.join(right, on=cond, how="inner")
     return joined.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop(
@@ -51,11 +58,12 @@ def with_positions(records: DataFrame, group: list[str], order: list[str],
     )
 
 
-def number_batches(records: DataFrame, batch_size: int, group: list[str], order: list[str]) -> DataFrame:
+def number_batches(records: DataFrame, batch_size: int, group: list[str], order: list[str],
+                   broadcast_offsets: bool = False) -> DataFrame:
     """Add ``position`` and ``batch_no = (position - 1) div batch_size`` per group."""
     if batch_size <= 0:
         raise ValueError(f"batch_size must be positive, got {batch_size}")
-    ranked = with_positions(records, group, order)
+    ranked = with_positions(records, group, order, broadcast_offsets=broadcast_offsets)
     return ranked.withColumn("batch_no", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("long"))
 
 

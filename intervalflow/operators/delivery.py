@@ -194,27 +194,39 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
     return run
 
 
-def _ordered(batches: DataFrame, order: list[str]) -> DataFrame:
+def co_locate(records: DataFrame) -> DataFrame:
+    """Hash-partition records by interval, as delivery needs them.
+
+    Numbering batches of records partitioned this way (with broadcast offsets)
+    needs no further shuffle, so the payload is shuffled once for both.
+    """
+    return records.repartition(*INTERVAL)
+
+
+def _ordered(batches: DataFrame, order: list[str], co_located: bool) -> DataFrame:
     """Co-locate each interval in one task and sort it into delivery order."""
-    return batches.repartition(*INTERVAL).sortWithinPartitions(*BATCH, *order)
+    placed = batches if co_located else co_locate(batches)
+    return placed.sortWithinPartitions(*BATCH, *order)
 
 
 def deliver_batches(batches: DataFrame, processor: Processor, job_name: str, order: list[str],
-                    payload: list[str]) -> DataFrame:
+                    payload: list[str], co_located: bool = False) -> DataFrame:
     """Lazy receipts of delivering ``batches`` (rows with key, interval_start,
     attempt, batch_no and the ``payload`` record columns). Write them with
-    :func:`deliver` rather than acting on this DataFrame more than once."""
+    :func:`deliver` rather than acting on this DataFrame more than once.
+    ``co_located`` states that ``batches`` still carry the partitioning of
+    :func:`co_locate`."""
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
     zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
     fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None, zone=zone)
-    return _ordered(batches.select(*cols), order).mapInPandas(fn, schemas.BATCH_RECEIPTS)
+    return _ordered(batches.select(*cols), order, co_located).mapInPandas(fn, schemas.BATCH_RECEIPTS)
 
 
 def deliver(batches: DataFrame, processor: Processor, job_name: str, order: list[str], payload: list[str],
-            receipts_path: str) -> DataFrame:
+            receipts_path: str, co_located: bool = False) -> DataFrame:
     """Deliver the batches, write their receipts once to ``receipts_path`` and
     return the written receipts (reading them never calls the processor)."""
-    receipts = deliver_batches(batches, processor, job_name, order, payload)
+    receipts = deliver_batches(batches, processor, job_name, order, payload, co_located)
     receipts.write.mode("errorifexists").parquet(receipts_path)
     spark = batches.sparkSession
     return spark.read.schema(schemas.BATCH_RECEIPTS).parquet(receipts_path)
@@ -228,7 +240,7 @@ def apply_processor(batches: DataFrame, processor: Processor, job_name: str, ord
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
     zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
     fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema, zone=zone)
-    return _ordered(batches.select(*cols), order).mapInPandas(fn, row_schema)
+    return _ordered(batches.select(*cols), order, co_located=False).mapInPandas(fn, row_schema)
 
 
 def with_attempt(batches: DataFrame, attempt: int | str = 1) -> DataFrame:

@@ -139,8 +139,10 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         F.unix_micros(F.min("interval_start")).alias("lo"),
         F.unix_micros(F.max("interval_start")).alias("last"),
         F.unix_micros(F.max("interval_end")).alias("hi"),
+        F.max(tf.micros("interval_end") - tf.micros("interval_start")).alias("longest"),
     ).collect()[0]
     lo, last, hi = (span["lo"], span["last"], span["hi"]) if span["lo"] is not None else (0, -1, 0)
+    longest_us = span["longest"] or 0
     previous = (
         log.read()
         .where(F.col("interval_start").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(last))))
@@ -177,13 +179,22 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         )
     else:
         placed_to_send = placed
-    numbered = batching.number_batches(placed_to_send, batch_size, INTERVAL, order)
+    # The per-slice offsets have at most (due intervals) x (slices per longest
+    # interval) rows. When that bound is small they are broadcast, the records
+    # are partitioned by interval once, and numbering and delivery share that
+    # single shuffle of the payload; otherwise each step shuffles on its own.
+    slice_us = tf.duration_micros(batching.DEFAULT_SLICE)
+    offsets_bound = n_due * (longest_us // slice_us + 2)
+    co_located = offsets_bound <= intervals.BROADCAST_INTERVAL_ROWS
+    to_number = delivery.co_locate(placed_to_send) if co_located else placed_to_send
+    numbered = batching.number_batches(to_number, batch_size, INTERVAL, order, broadcast_offsets=co_located)
     if n_due == 0:
         empty = spark.createDataFrame([], schemas.BATCH_RECEIPTS)
         return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
                           delivered=numbered.limit(0), revisions=store.appended(), n_due=0)
 
-    receipts = delivery.deliver(numbered, processor, job_name, order, payload, log.new_pass_path())
+    receipts = delivery.deliver(numbered, processor, job_name, order, payload, log.new_pass_path(),
+                                co_located=co_located)
 
     delivered = numbered.join(receipts.select(*ATTEMPT, "batch_no"), on=[*ATTEMPT, "batch_no"], how="left_semi")
     revisions = _revisions(data_type, attempted, placed, numbered, receipts, ids, now)
