@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from intervalflow.functions import time as tf
 
-# Width of the time buckets used to range-join records to stored intervals.
+# Width of the time buckets used to range-join records to stored intervals:
+# hours when the interval side is broadcast, minutes when it must be shuffled.
 DEFAULT_BUCKET = dt.timedelta(hours=1)
+FALLBACK_BUCKET = dt.timedelta(minutes=1)
 
 # Largest interval-side row count that is broadcast to every task. Interval
 # rows are narrow (a key, two times, a bucket), so this stays far below the
@@ -149,7 +151,9 @@ def clip_to_interval(records: DataFrame, intervals: DataFrame, ts_col: str = "ts
 
 
 def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str = "ts",
-                          bucket: dt.timedelta = DEFAULT_BUCKET, on: list[str] | tuple = ()) -> DataFrame:
+                          bucket: dt.timedelta = DEFAULT_BUCKET, on: list[str] | tuple = (),
+                          max_broadcast_rows: int | None = None,
+                          fallback_bucket: dt.timedelta = FALLBACK_BUCKET) -> DataFrame:
     """Range join: each record with every interval of ``intervals`` holding it.
 
     Intervals may have any length, overlap or leave gaps. Each interval is
@@ -160,9 +164,30 @@ def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str
     interval side grows with the number of intervals, not with the records.
     Other columns of ``intervals`` are carried along; ``on`` names further
     columns both sides must agree on (such as the data type).
+
+    A proven-small interval side is broadcast, so the records are not
+    shuffled. A larger one is joined by shuffle on ``fallback_bucket``-wide
+    buckets instead: finer buckets give the record side many more join keys
+    (parallelism), and adaptive execution splits any bucket that is still hot.
     """
+    limit = BROADCAST_INTERVAL_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    ivl = _bucketed(intervals, bucket)
+    if _fits(ivl, limit):
+        chosen, width = F.broadcast(ivl), bucket
+    else:
+        chosen, width = _bucketed(intervals, fallback_bucket), fallback_bucket
+    width_us = tf.duration_micros(width)
+    rec = records.withColumn("_bucket", F.floor(tf.micros(ts_col) / width_us).cast("long"))
+    joined = rec.join(chosen, on=["_bucket", *on], how="inner").where(
+        (F.col(ts_col) >= F.col("interval_start")) & (F.col(ts_col) < F.col("interval_end"))
+    )
+    return joined.drop("_bucket")
+
+
+def _bucketed(intervals: DataFrame, bucket: dt.timedelta) -> DataFrame:
+    """One row per interval and time bucket it touches."""
     bucket_us = tf.duration_micros(bucket)
-    ivl = intervals.withColumn(
+    return intervals.withColumn(
         "_bucket",
         F.explode(
             F.sequence(
@@ -171,11 +196,10 @@ def records_for_intervals(records: DataFrame, intervals: DataFrame, ts_col: str
             )
         ),
     ).where(F.col("interval_end") > F.col("interval_start"))
-    rec = records.withColumn("_bucket", F.floor(tf.micros(ts_col) / bucket_us).cast("long"))
-    joined = rec.join(broadcast_if_small(ivl), on=["_bucket", *on], how="inner").where(
-        (F.col(ts_col) >= F.col("interval_start")) & (F.col(ts_col) < F.col("interval_end"))
-    )
-    return joined.drop("_bucket")
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def interval_summary(records: DataFrame, intervals: DataFrame, batch_size: int,

@@ -253,3 +253,20 @@ def test_backfill_second_call_delivers_nothing(spark, boundary_events):
         (at(0), 5), (at(1), 0), (at(2), 2)]
     with pytest.raises(ValueError):
         bf.backfill(boundary_events, store, log, _Recorder(), **{**settings, "data_type": "OTHER"})
+
+
+def test_range_join_shuffled_fallback_matches_broadcast(spark):
+    # Made-up stored intervals of uneven lengths, one overlapping another.
+    stored = spark.createDataFrame(
+        [("a", at(0), at(1)), ("b", at(0, 30), at(3)), ("c", at(2), at(2, 5))],
+        "name string, interval_start timestamp, interval_end timestamp",
+    )
+    records = spark.createDataFrame([(f"r{i}", at(0, 7 * i)) for i in range(30)], "event_id string, ts timestamp")
+    wide = intervals.records_for_intervals(records, stored)
+    narrow = intervals.records_for_intervals(records, stored, max_broadcast_rows=0)
+    expected = sorted(
+        (name, f"r{i}") for i in range(30) for name, s, e in (("a", 0, 60), ("b", 30, 180), ("c", 120, 125))
+        if s <= 7 * i < e
+    )
+    assert sorted((r["name"], r["event_id"]) for r in wide.collect()) == expected
+    assert sorted((r["name"], r["event_id"]) for r in narrow.collect()) == expected
