@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intervalflow import schemas
+from intervalflow.session import ship_package
 
 KEY = schemas.KEY
 INTERVAL = [*KEY, "interval_start"]
@@ -217,6 +218,7 @@ def deliver_batches(batches: DataFrame, processor: Processor, job_name: str, ord
     ``co_located`` states that ``batches`` still carry the partitioning of
     :func:`co_locate`."""
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
+    ship_package(batches.sparkSession)
     zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
     fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None, zone=zone)
     return _ordered(batches.select(*cols), order, co_located).mapInPandas(fn, schemas.BATCH_RECEIPTS)
@@ -238,6 +240,7 @@ def apply_processor(batches: DataFrame, processor: Processor, job_name: str, ord
     and version. ``row_schema`` starts with processor_name and
     processor_version, followed by the columns the processor's rows carry."""
     cols = list(dict.fromkeys([*BATCH, *order, *payload]))
+    ship_package(batches.sparkSession)
     zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
     fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema, zone=zone)
     return _ordered(batches.select(*cols), order, co_located=False).mapInPandas(fn, row_schema)

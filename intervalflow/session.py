@@ -72,6 +72,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Processors run inside ``mapInPandas`` on the executors, whose Python
+    workers import this package. When the checkpoint folder is on the local
+    file system (a local session), the package is zipped there once per
+    application and added with ``addPyFile``; on a cluster it is expected to be
+    shipped with the application (``--py-files`` or an installed wheel).
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local_root = root.removeprefix("file:")
+    if "://" in local_root or not os.path.isdir(local_root):
+        _SHIPPED.add(sc.applicationId)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(local_root, f"intervalflow-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark)
