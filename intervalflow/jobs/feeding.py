@@ -269,7 +269,8 @@ HOUR = dt.timedelta(hours=1)
 
 class KeyEchoProcessor:
     """Stand-in processor for many keys: acknowledges every batch's last record
-    and reports the identity of the key it serves."""
+    and never asks for a handshake. The keys come from the ledger rows, so the
+    identity it reports on connecting is not used to key the work."""
 
     def connect(self, job_name: str) -> ProcessorInfo:
         return ProcessorInfo(job_name, "")
