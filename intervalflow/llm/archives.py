@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intervalflow.llm.common import python_ready, small_side, stored
+from intervalflow.session import new_run_dir
 
 RECORD_END = "\r\n\r\n"
 VERSION = "WARC/1.0\r\n"
@@ -70,10 +71,14 @@ def warc_record(path: str, number: int, header: dict[str, str], block: bytes) ->
         "http_header": head + gap,
         "payload": payload,
         "payload_bytes": len(payload),
-        "payload_digest": hashlib.sha1(payload).hexdigest(),
+        "payload_digest": digest_of(payload),
     }
 
 
+def digest_of(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def arc_records(archives: DataFrame) -> DataFrame:
     """All records of the archives in ``path`` and ``content``; an archive must fit into a task's memory."""
 
@@ -110,18 +115,19 @@ def write_warc(records: DataFrame, path: str, *, newest: Column, least_bytes: in
     kept = small_side(stored(kept, "kept-responses"), 200_000)
     joined = records.join(kept, repeatable & (F.col("payload_digest") == F.col("digest")), "left")
     revisit = F.coalesce(F.col("kept.record_id") != F.col("record_id"), F.lit(False))
-    digest = F.udf(lambda hexed: base64.b32encode(bytes.fromhex(hexed)).decode(), "string")
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
 
     def field(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
-    of_kept = lambda value: F.when(revisit, value)
+    def of_kept(value: Column) -> Column:
+        return F.when(revisit, value)
+
     head = F.concat(
         F.lit(VERSION), field("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.col("record_type"))),
         field("WARC-Record-ID", F.col("record_id")), field("WARC-Date", F.col("captured_at")),
         field("WARC-Target-URI", F.col("url")), field("WARC-IP-Address", F.col("ip")),
-        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest("payload_digest"))),
+        field("WARC-Payload-Digest", F.col("payload_digest")),
         field("WARC-Profile", of_kept(F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"))),
         field("WARC-Refers-To", of_kept(F.col("kept.record_id"))),
         field("WARC-Refers-To-Target-URI", of_kept(F.col("kept.url"))), field("WARC-Refers-To-Date", of_kept(F.col("kept.captured_at"))),
@@ -148,28 +154,52 @@ def parse_warc(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of gzipped WARC files: type, ids, HTTP header, payload size and digest as read."""
+    """Records of gzipped WARC files, without their payloads.
+
+    ``payload_digest`` is the declared digest in hexadecimal; ``intact`` tells whether the
+    stored payload has it (null for revisits, whose payload is stored elsewhere).
+    """
+    texts = ("record_id", "record_type", "url", "refers_to", "http_header", "payload_digest")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece.as_py() for batch in batches for piece in batch.column(0))
+        schema = pa.schema([(n, pa.string()) for n in texts] + [("payload_bytes", pa.int64()), ("intact", pa.bool_())])
         held = []
-        for fields, block in parse_warc(pieces):
+        for fields, block in parse_warc(piece.as_py() for batch in batches for piece in batch.column(0)):
             is_http = fields.get("Content-Type", "").startswith("application/http")
-            head, gap, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+            head, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+            digest, revisit = fields["WARC-Payload-Digest"], fields["WARC-Type"] == "revisit"
             held.append({
                 "record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"], "url": fields.get("WARC-Target-URI"),
-                "refers_to": fields.get("WARC-Refers-To"), "http_header": head.decode("latin-1"), "payload_bytes": len(payload),
-                "payload_digest": hashlib.sha1(payload).hexdigest(),
-                "declared_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+                "refers_to": fields.get("WARC-Refers-To"), "http_header": head.decode("latin-1"),
+                "payload_digest": base64.b32decode(digest.removeprefix("sha1:")).hex(),
+                "payload_bytes": None if revisit else len(payload), "intact": None if revisit else digest_of(payload) == digest,
             })
             if len(held) == 1000:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held = []
-        if held:
-            yield pa.RecordBatch.from_pylist(held, schema)
+        yield pa.RecordBatch.from_pylist(held, schema)
 
-    names = ("record_id", "record_type", "url", "refers_to", "http_header", "payload_bytes", "payload_digest", "declared_digest")
-    schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
     python_ready(spark)
     lines = spark.read.option("lineSep", RECORD_END + VERSION).text(path).select(F.col("value").cast("binary"))
-    return lines.mapInArrow(records, ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'string'}" for n in names))
+    return lines.mapInArrow(records, ", ".join(f"{n} string" for n in texts) + ", payload_bytes long, intact boolean")
+
+
+def converted_captures(archives: DataFrame, *, key_header: str) -> DataFrame:
+    """Convert ARC archives to WARC files in the checkpoint folder and list what these hold.
+
+    The crawler's number of a capture stands in the HTTP header field ``key_header``; the
+    largest number among equal payloads keeps its payload. Returns one row per
+    response: its key, payload size and digest, record type and the key it refers to.
+    """
+    spark = archives.sparkSession
+    path = f"{new_run_dir(spark, 'warc')}/files"
+    pattern = rf"(?im)^{key_header}: *(\d+)"
+    write_warc(arc_records(archives), path, newest=F.regexp_extract(F.col("http_header").cast("string"), pattern, 1).cast("long"))
+    read = stored(read_warc(spark, path).where("record_type IN ('response', 'revisit')").withColumn("key", F.regexp_extract("http_header", pattern, 1).cast("long")), "captures")
+    targets = stored(read.where("refers_to IS NOT NULL").select(F.col("refers_to").alias("target")).distinct(), "targets")
+    originals = read.join(small_side(targets, 200_000), F.col("record_id") == F.col("target"), "left_semi").select(
+        F.col("record_id").alias("original"), F.col("key").alias("original_key"), F.col("payload_bytes").alias("original_bytes")
+    )
+    return read.join(originals, F.col("refers_to") == F.col("original"), "left").select(
+        "key", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("original_key").alias("refers_to")
+    )

@@ -8,12 +8,24 @@ number of rounds grows with the logarithm of the component size.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intervalflow.llm.common import stored
 
 
+def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of ``a[i]`` and ``b[i]``; every entry points at its set's first row."""
+    while len(a):
+        a, b = parent[a], parent[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := parent[parent], parent):
+            parent[:] = above
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of every node at its smallest neighbour."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))

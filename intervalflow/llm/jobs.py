@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intervalflow.llm import decontamination, lines, mixing, sharding, simhash, toxicity
+from intervalflow.llm import decontamination, embeddings, language, lines, mixing, sharding, simhash, text_classes, token_files, toxicity
 from intervalflow.llm.common import read_table
+from intervalflow.session import new_run_dir
 
 SHARDS = 8
 #: Wanted parts of all tokens by language.
@@ -57,3 +60,26 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     members, mix = mixing.mix_to_targets(read_table(spark, folder, "documents"), LANGUAGE_SHARES, class_column="lang")
     rate = mix.rate(F.col("p"))
     return members.select(F.col("id").alias("doc_id"), "tokens", F.col("p").alias("domain_probabilities"), rate.alias("rate"), mixing.copies_of(rate, F.col("id")).alias("copies"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, with letter statistics learned from documents of known language."""
+    classes = text_classes.train_classes(read_table(spark, folder, "documents"), class_column="lang")
+    return language.identify_languages(read_table(spark, folder, "pages"), classes)
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of every document in freshly written token files.
+
+    The tokenizer's file is looked for in the folder that TOKENIZER_DIR names.
+    """
+    target = new_run_dir(spark, "token-files")
+    found = token_files.tokenized_documents(
+        read_table(spark, folder, "documents"), target, tokenizer_path=os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2
+    )
+    return found.withColumnRenamed("id", "doc_id")

@@ -36,6 +36,9 @@ class Mix:
             rate = F.greatest(F.lit(0.0), F.least(F.lit(self.most), rate - step))
         return rate
 
+    def rate_of_text(self, text: Column) -> Column:
+        return self.rate(text_memberships(self.classes, text)["by_class"])
+
 
 def domain_tokens(members: DataFrame, rate: Column, size: int) -> np.ndarray:
     """Expected tokens of each domain at the given rates."""

@@ -27,34 +27,49 @@ def first_shard(id_column: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int")
 
 
+def admitted_parts(load: list[float], asked: list[int], leaving: list[int], quota: float) -> list[float]:
+    """Part of the wishes for each shard that it can take, given that others leave it."""
+    part = [1.0] * len(load)
+    for _ in range(20):
+        mean = sum(a * p for a, p in zip(asked, part)) / max(1, sum(asked))
+        part = [min(1.0, max(0.0, quota - has + out * mean) / max(1, a)) for has, out, a in zip(load, leaving, asked)]
+    return part
+
+
 def propagate(links: DataFrame, documents: int, shards: int, rounds: int) -> DataFrame:
     """``(id, shard)`` of the linked documents after moving towards their groups.
 
     ``links`` has ``id`` and ``group``; a document may be in several groups. Members of a
     group and shard are counted before they are joined, so that large groups cost one
-    row per shard. Whole groups are admitted to a shard or wait for the next round.
+    row per shard. Full shards attract nobody, and whole groups are admitted to a shard
+    or wait for the next round.
     """
     placed = stored(links.select("id").distinct().withColumn("shard", first_shard(F.col("id"), shards)), "placed")
-    linked = placed.count()
-    room = (documents - linked) / shards
+    room = (documents - placed.count()) / shards
+    quota = (1 + SLACK) * documents / shards
     for turn in range(rounds):
+        counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
+        load = [room + counts.get(s, 0) for s in range(shards)]
         votes = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("members"))
-        best = votes.groupBy("group").agg(
-            F.max(F.struct("members", share_of("group", "shard").alias("draw"), "shard")).alias("best")
+        choice = F.struct("members", share_of("group", "shard").alias("draw"), "shard")
+        of_group = votes.groupBy("group").agg(
+            F.max(F.when(F.col("shard").isin([s for s in range(shards) if load[s] < quota]), choice)).alias("best"),
+            F.map_from_entries(F.collect_list(F.struct("shard", "members"))).alias("members"),
         )
-        pulls = links.join(best, "group").groupBy("id").agg(F.max(F.struct("best.members", "group", "best.shard")).alias("pull"))
-        wishes = stored(
-            placed.join(pulls, "id").select("id", "shard", F.col("pull.group").alias("group"), F.col("pull.shard").alias("target")), "wishes"
+        gain = F.col("best.members") - F.coalesce(F.col("members")[F.col("shard")], F.lit(0))
+        pulls = (
+            links.join(placed, "id").join(of_group, "group").where((gain >= 0) & (F.col("best.shard") != F.col("shard")))
+            .groupBy("id").agg(F.max(F.struct(gain.alias("gain"), "group", F.col("best.shard").alias("target"))).alias("pull"))
         )
-        load = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-        asked = {r["target"]: r["count"] for r in wishes.where("shard <> target").groupBy("target").count().collect()}
+        wishes = stored(placed.join(pulls, "id", "left").select("id", "shard", "pull.group", "pull.target"), "wishes")
+        moving = wishes.where("target IS NOT NULL")
+        asked = {r["target"]: r["count"] for r in moving.groupBy("target").count().collect()}
         if not asked:
             break
-        quota = (1 + SLACK) * documents / shards
-        admitted = [min(1.0, max(0.0, quota - room - load.get(s, 0)) / max(1, asked.get(s, 0))) for s in range(shards)]
-        accept = F.array(*[F.lit(float(x)) for x in admitted])[F.col("target")]
-        moves = share_of("group", F.lit(turn)) < accept
-        placed = stored(wishes.select("id", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard")), "placed")
+        leaving = {r["shard"]: r["count"] for r in moving.groupBy("shard").count().collect()}
+        parts = admitted_parts(load, [asked.get(s, 0) for s in range(shards)], [leaving.get(s, 0) for s in range(shards)], quota)
+        accepted = share_of("group", F.lit(turn)) < F.get(F.array(*[F.lit(float(x)) for x in parts]), F.coalesce("target", F.lit(0)))
+        placed = stored(wishes.select("id", F.when(accepted, F.col("target")).otherwise(F.col("shard")).alias("shard")), "placed")
     return placed
 
 
@@ -74,7 +89,7 @@ def in_line(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def balanced_shards(
-    documents: DataFrame, shards: int, *, id_column: str = "doc_id", text_column: str = "text", rounds: int = 4
+    documents: DataFrame, shards: int, *, id_column: str = "doc_id", text_column: str = "text", rounds: int = 6
 ) -> DataFrame:
     """Put every document into one of ``shards`` shards whose counts differ by one at most.
 

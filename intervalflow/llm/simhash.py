@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intervalflow.llm.common import python_ready, small_side, stored
-from intervalflow.llm.components import connected_components
+from intervalflow.llm.components import connected_components, merge
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
@@ -131,17 +131,6 @@ def close_lanes(
     return ~over, positions
 
 
-def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of ``a[i]`` and ``b[i]``; every entry points at its set's first row."""
-    while len(a):
-        a, b = parent[a], parent[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := parent[parent], parent):
-            parent[:] = above
-
-
 def _link_side_by_side(groups: np.ndarray, values: np.ndarray, radius: int, parent: np.ndarray) -> None:
     """Compare row ``i`` with row ``i + shift`` for every shift within a group."""
     planes = bit_planes(values)
