@@ -68,7 +68,8 @@ def propagate(links: DataFrame, documents: int, shards: int, rounds: int) -> Dat
             break
         leaving = {r["shard"]: r["count"] for r in moving.groupBy("shard").count().collect()}
         parts = admitted_parts(load, [asked.get(s, 0) for s in range(shards)], [leaving.get(s, 0) for s in range(shards)], quota)
-        accepted = share_of("group", F.lit(turn)) < F.get(F.array(*[F.lit(float(x)) for x in parts]), F.coalesce("target", F.lit(0)))
+        part = F.get(F.array(*[F.lit(float(x)) for x in parts]), F.coalesce("target", F.lit(0)))
+        accepted = F.col("target").isNotNull() & (share_of("group", F.lit(turn)) < part)
         placed = stored(wishes.select("id", F.when(accepted, F.col("target")).otherwise(F.col("shard")).alias("shard")), "placed")
     return placed
 
