@@ -15,7 +15,8 @@ from pyspark.sql import Window
 
 from intervalflow.llm.common import small_side, stored
 
-SLACK = 0.02
+#: Part by which a shard may exceed its even share while documents move; the last pass evens it out.
+SLACK = 0.1
 
 
 def share_of(*values: Column | str) -> Column:
@@ -90,7 +91,7 @@ def in_line(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def balanced_shards(
-    documents: DataFrame, shards: int, *, id_column: str = "doc_id", text_column: str = "text", rounds: int = 6
+    documents: DataFrame, shards: int, *, id_column: str = "doc_id", text_column: str = "text", rounds: int = 8
 ) -> DataFrame:
     """Put every document into one of ``shards`` shards whose counts differ by one at most.
 
