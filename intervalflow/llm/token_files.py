@@ -15,6 +15,8 @@ last byte of an id, which is zero. So any store that Spark writes to will do.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,46 +29,79 @@ from pyspark.sql import Window
 from intervalflow.llm.common import python_ready, stored
 
 MAGIC = b"token-ids-1"
-KNOWN_WORDS = 1_000_000
+MARKS = ".,;:!?"
 TEXT_AT_ONCE = 1 << 24
 INDEX_KEYS = 200_000
 PLACES = "shard int, start long, length long"
 
 
-class WordIds(dict):
-    """Ids of the words seen by one worker process, as raw bytes.
+class WordEncoder:
+    """Encodes texts by their distinct words.
 
     No token of the tokenizer spans white space, so a text's ids are those of its
-    words in order. Words in a batch are numbered first, and each distinct one is looked up once.
+    words in order. Each distinct word of a batch is encoded once. If the tokenizer
+    proves to ignore case and to cut punctuation off words, both are evened out first, and
+    words of plain letters go straight to its model.
     """
 
     def __init__(self, path: str, width: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(f"<u{width}")
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.even = self.whole(upper + "".join(f" a{mark}" for mark in MARKS)) == self.whole(upper.lower() + "".join(f" a {mark}" for mark in MARKS))
+        self.pieces = self.plain_letters()
+        self.is_plain = re.compile("[{}]+".format("".join(map(chr, self.pieces)) or "^\\s\\S")).fullmatch
+
+    def plain_letters(self) -> dict[int, str]:
+        """Latin letters that the tokenizer keeps together in any order, as its model sees them."""
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not (before and cut):
+            return {}
+        latin = [chr(code) for code in range(ord("a"), 0x250) if chr(code).isalpha()]
+        kept = {c: cut.pre_tokenize_str(c) for c in latin if before.normalize_str(c) == c}
+        pieces = {ord(c): found[0][0] for c, found in kept.items() if len(found) == 1}
+        joined = "".join(map(chr, pieces))
+        together = [piece for piece, _ in cut.pre_tokenize_str(before.normalize_str(joined))] == ["".join(pieces.values())]
+        return pieces if together else {}
+
+    def whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def evened(self, texts: pa.Array) -> pa.Array:
+        """Lower-case texts with marks set apart; as they are if they might then hold a special token."""
+        lower = pc.ascii_lower(texts)
+        if not self.even or any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.special):
+            return texts
+        return pc.replace_substring_regex(lower, rf"([a-z0-9])([{MARKS}]+)(\s|$)", r"\1 \2\3")
+
+    def of_words(self, words: list[str]) -> list[bytes]:
+        found: list[bytes | None] = [None] * len(words)
+        tokenize, kind = self.tokenizer.model.tokenize, "H" if self.dtype.itemsize == 2 else "I"
+        for i, word in enumerate(words):
+            if self.is_plain(word):
+                piece = word if word.isascii() else word.translate(self.pieces)
+                found[i] = array(kind, [token.id for token in tokenize(piece)]).tobytes()
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoded in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = np.array(encoded.ids, dtype=self.dtype).tobytes()
+        return found
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(self.evened(texts))
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        found = list(map(self.get, distinct))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, encoded in zip(missing, self.tokenizer.encode_batch_fast([distinct[i] for i in missing], add_special_tokens=False)):
-            found[i] = self[distinct[i]] = np.array(encoded.ids, dtype=self.dtype).tobytes()
-        ids = pa.array(found, pa.binary()).take(numbered.indices)
+        ids = pa.array(self.of_words(numbered.dictionary.to_pylist()), pa.binary()).take(numbered.indices)
+        if not len(ids):
+            yield from [b""] * len(texts)
+            return
         ends = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1, ids.offset * 4)[words.offsets.to_numpy() - words.offsets[0].as_py()]
         raw = ids.buffers()[2]
         for start, end in zip(ends, ends[1:]):
             yield raw[start:end].to_pybytes() if end > start else b""
 
 
-_WORD_IDS: dict[tuple[str, int], WordIds] = {}
-
-
 def id_width(tokenizer_path: str, end_id: int) -> int:
     """Bytes per id: two if every id fits and the end id's last byte can be the row separator, else four."""
     from tokenizers import Tokenizer
@@ -86,14 +121,13 @@ def write_token_files(
     end = np.array([end_id], dtype=f"<u{width}").tobytes()[:-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WORD_IDS.setdefault((tokenizer_path, width), None) or WordIds(tokenizer_path, width)
-        _WORD_IDS[tokenizer_path, width] = known
+        encoder = WordEncoder(tokenizer_path, width)
         keys, lengths = [], []
         for batch in batches:
             rows = max(1, batch.num_rows * TEXT_AT_ONCE // max(1, batch.nbytes))
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                values = [ids + end for ids in known.encode(part.column(1))]
+                values = [ids + end for ids in encoder.encode(part.column(1))]
                 keys.append(part.column(0).to_numpy())
                 lengths.append(np.array([(len(v) + 1) // width for v in values], dtype="<i8"))
                 yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], names=["value"])

@@ -274,3 +274,13 @@ def test_perfect_hash_is_minimal():
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    """Made-up texts around the places where words and marks are cut."""
+    import pyarrow as pa
+
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    texts = ["It's o'clock.,' A.b.C! ?", "<|endoftext|>. Word", "éa. ÉA! İx ΣΑΣ. ﬁ.", "a b. ́c é.", "1,000.5. x)..", "I'LL!! 'S", " a.\x1cb.", "", " . "]
+    for part in (texts, texts[2:], ["<|ENDOFTEXT|> x"]):
+        assert list(encoder.encode(pa.array(part))) == [np.array(encoder.whole(t), "<u2").tobytes() for t in part]
