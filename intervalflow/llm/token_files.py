@@ -30,7 +30,7 @@ from intervalflow.llm.common import python_ready, stored
 
 MAGIC = b"token-ids-1"
 MARKS = ".,;:!?"
-TEXT_AT_ONCE = 1 << 24
+TEXT_AT_ONCE = 3 << 22
 INDEX_KEYS = 200_000
 PLACES = "shard int, start long, length long"
 
@@ -131,6 +131,8 @@ def write_token_files(
                 keys.append(part.column(0).to_numpy())
                 lengths.append(np.array([(len(v) + 1) // width for v in values], dtype="<i8"))
                 yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], names=["value"])
+                del values, part
+                pa.default_memory_pool().release_unused()  # the worker lives on and shares its executor's memory
         if keys:
             count = np.array([sum(map(len, keys))], dtype="<i8").tobytes()
             directory = np.concatenate(keys).astype("<i8").tobytes() + np.concatenate(lengths).tobytes() + count
@@ -142,12 +144,13 @@ def write_token_files(
     ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\0").text(f"{folder}/shards")
 
 
-def documents_in(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def documents_in(content: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of a shard, and the keys and lengths of its documents."""
     tail = len(MAGIC) + 2
-    if content[-tail + 1 : -1] != MAGIC:
+    end = content[len(content) - tail :].to_pybytes()
+    if end[1:-1] != MAGIC:
         raise ValueError("not a token file")
-    width, count = content[-tail], int(np.frombuffer(content, "<i8", 1, len(content) - tail - 8)[0])
+    width, count = end[0], int(np.frombuffer(content, "<i8", 1, len(content) - tail - 8)[0])
     directory = len(content) - tail - 8 - 16 * count
     keys = np.frombuffer(content, "<i8", count, directory)
     lengths = np.frombuffer(content, "<i8", count, directory + 8 * count)
@@ -171,7 +174,7 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, keys, lengths = documents_in(batch.column(1)[row].as_buffer().to_pybytes())
+                ids, keys, lengths = documents_in(batch.column(1)[row].as_buffer())
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(ids[e - n : e].astype("<u4")) for e, n in zip(ends, lengths)]
                 columns = [keys, np.full(len(keys), batch.column(0)[row].as_py(), np.int32), ends - lengths, lengths, np.array(sums, np.int64)]
