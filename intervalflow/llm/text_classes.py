@@ -7,13 +7,13 @@ of a text is the mean over its words, counted for ``FULL_WORDS`` words at most.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +23,9 @@ BUCKETS = 1 << 14
 FULL_WORDS = 12
 #: Letter sequences of a word that count as independent.
 WORD_SEQUENCES = 2
-KNOWN_WORDS = 300_000
 MOST_CLASSES = 100
-
-
-def letter_buckets(word: str) -> list[int]:
-    """Hashed sequences of three letters of a word between blanks."""
-    padded = f" {word.lower()} "
-    return [zlib.crc32(padded[i : i + 3].encode("utf-8", "replace")) % BUCKETS for i in range(len(padded) - 2)]
+BYTES_AT_ONCE = 1 << 22
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 @dataclass
@@ -42,26 +37,25 @@ class Classes:
     logs: np.ndarray
 
 
-class WordTable(dict):
-    """Row numbers of known words in a table with one value per class."""
-
-    def __init__(self, classes: Classes, value: Callable[[np.ndarray], np.ndarray]):
-        super().__init__()
-        self.classes, self.value, self.table = classes, value, np.zeros((1024, len(classes.names)))
+def letter_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket of the three bytes around every byte of a word, where words start among these, and words per text."""
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+    offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1, spaced.offset * 4)
+    raw = np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    blank = BLANK[raw]
+    around = np.pad(np.where(blank, 32, raw).astype(np.uint32), 1, constant_values=32)
+    inside = np.flatnonzero(~blank)
+    mixed = around[inside] * np.uint32(2654435761) + around[inside + 1] * np.uint32(2246822519) + around[inside + 2] * np.uint32(3266489917)
+    first = np.flatnonzero(np.r_[True, blank][inside])
+    ends = np.searchsorted(inside[first], offsets - offsets[0])
+    return (mixed >> np.uint32(32 - 14)).astype(np.int32), first, np.diff(ends)
 
-    def __missing__(self, word: str) -> int:
-        at = len(self)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[at] = self.value(self.classes.logs[letter_buckets(word)].mean(axis=0))
-        self[word] = at
-        return at
 
-    def mean_of(self, words: list[str]) -> np.ndarray:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        return self.table[rows].mean(axis=0)
+def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of a few megabytes."""
+    rows = max(1, len(texts) * BYTES_AT_ONCE // max(1, texts.nbytes))
+    for start in range(0, len(texts), rows):
+        yield texts.slice(start, rows)
 
 
 def train_classes(
@@ -84,9 +78,9 @@ def train_classes(
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(names), BUCKETS), dtype=np.int64)
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for word in (text or "").split():
-                    np.add.at(counts[names.index(name)], letter_buckets(word), 1)
+            for at, name in enumerate(names):
+                for texts in parts_of(batch.column(1).filter(pc.equal(batch.column(0), name))):
+                    counts[at] += np.bincount(letter_sequences(pc.fill_null(texts, ""))[0], minlength=BUCKETS)
         row, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (row, bucket, counts[row, bucket])], names=["class", "bucket", "seen"]
@@ -104,8 +98,8 @@ def train_classes(
 def text_evidence(classes: Classes, text: Column) -> Column:
     """``words`` of a text and its log-likelihood ``by_class``, in the order of the names; zeros without words."""
 
-    def evidence(known: WordTable, words: list[str]) -> np.ndarray:
-        return known.mean_of(words) * min(len(words), FULL_WORDS) if words else np.zeros(len(classes.names))
+    def evidence(means: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return means * np.minimum(words, FULL_WORDS)[:, None]
 
     return _by_class(classes, text, lambda logs: logs, evidence)
 
@@ -119,23 +113,35 @@ def text_memberships(classes: Classes, text: Column) -> Column:
     prior = np.log(classes.shares)
 
     def probabilities(logs: np.ndarray) -> np.ndarray:
-        weights = np.exp(logs * WORD_SEQUENCES + prior - (logs * WORD_SEQUENCES + prior).max())
-        return weights / weights.sum()
+        weights = logs * WORD_SEQUENCES + prior
+        weights = np.exp(weights - weights.max(axis=1, keepdims=True))
+        return weights / weights.sum(axis=1, keepdims=True)
 
-    def parts(known: WordTable, words: list[str]) -> np.ndarray:
-        return known.mean_of(words) if words else classes.shares
-
-    return _by_class(classes, text, probabilities, parts)
+    return _by_class(classes, text, probabilities, lambda means, words: np.where(words[:, None] > 0, means, classes.shares))
 
 
 def _by_class(
-    classes: Classes, text: Column, of_word: Callable[[np.ndarray], np.ndarray], of_text: Callable[[WordTable, list[str]], np.ndarray]
+    classes: Classes, text: Column, of_words: Callable[[np.ndarray], np.ndarray], of_texts: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> Column:
-    def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = WordTable(classes, of_word)
-        for batch in texts:
-            split = [text.split() for text in batch]
-            yield pd.DataFrame({"words": [len(x) for x in split], "by_class": [of_text(known, x) for x in split]})
+    """Mean over a text's words of ``of_words``, applied to the words' mean log-probabilities."""
+    size = len(classes.names)
+
+    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        columns = np.ascontiguousarray(classes.logs.T, dtype=np.float32)
+        for batch in batches:
+            counts, found = [np.zeros(0, np.int64)], [np.zeros((0, size))]
+            for texts in parts_of(pa.array(batch, pa.string())):
+                buckets, first, words = letter_sequences(texts)
+                text_of = np.repeat(np.arange(len(texts)), words)
+                means = np.zeros((len(texts), size))
+                if len(first):
+                    lengths = np.diff(np.r_[first, len(buckets)])
+                    logs = np.stack([np.add.reduceat(column[buckets], first) / lengths for column in columns], axis=1)
+                    values = of_words(logs)
+                    means = np.stack([np.bincount(text_of, values[:, i], len(texts)) for i in range(size)], axis=1) / np.maximum(words, 1)[:, None]
+                counts.append(words)
+                found.append(of_texts(means, words))
+            yield pd.DataFrame({"words": np.concatenate(counts), "by_class": list(np.concatenate(found))})
 
     return F.pandas_udf(classify, "words long, by_class array<double>")(F.coalesce(text.cast("string"), F.lit("")))
 

@@ -133,7 +133,7 @@ def fit(
 
 def train(
     documents: DataFrame, labels: DataFrame, *,
-    id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = 16_000,
+    id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = 12_000,
 ) -> Model:
     """Fit on at most ``sample_rows`` labelled documents, half of them toxic if there are so many.
 
@@ -161,8 +161,8 @@ def train(
     if not len(toxic):
         return Model(np.zeros(0, int), float(np.log(1e-4)), np.zeros(0), np.zeros((0, 1)))
     lists = table.column("terms").combine_chunks()
-    rows = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    terms = lists.flatten().to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    terms = lists.flatten().to_numpy()
     share = {m: totals.get(m, 0) / max(1, (toxic == m).sum()) for m in (0, 1)}
     return fit(rows, terms, toxic, np.where(toxic == 1, share[1], share[0]))
 
