@@ -31,7 +31,7 @@ FIELD_STARTS = (0, 11, 22, 33, 44, 54, 64)
 GROUP_ROWS = 25_000
 #: Groups up to this size are compared side by side, larger ones from pivots.
 SIDE_BY_SIDE_ROWS = 256
-ROWS_AT_ONCE = 400_000
+ROWS_AT_ONCE = 150_000
 EVERY_LANE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 

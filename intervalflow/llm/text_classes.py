@@ -24,7 +24,7 @@ FULL_WORDS = 12
 #: Letter sequences of a word that count as independent.
 WORD_SEQUENCES = 2
 MOST_CLASSES = 100
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -141,6 +141,7 @@ def _by_class(
                     means = np.stack([np.bincount(text_of, values[:, i], len(texts)) for i in range(size)], axis=1) / np.maximum(words, 1)[:, None]
                 counts.append(words)
                 found.append(of_texts(means, words))
+            pa.default_memory_pool().release_unused()  # the worker lives on and shares its executor's memory
             yield pd.DataFrame({"words": np.concatenate(counts), "by_class": list(np.concatenate(found))})
 
     return F.pandas_udf(classify, "words long, by_class array<double>")(F.coalesce(text.cast("string"), F.lit("")))

@@ -23,7 +23,7 @@ from intervalflow.llm.common import python_ready
 TERM_BITS = 18
 BEGINNING_LETTERS = 5
 PUNCTUATION = ".,;:!?\"'()[]{}<>%&$*#|-_/\\=+~^`@"
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 
 def word_terms(word: str) -> tuple[int, ...]:
