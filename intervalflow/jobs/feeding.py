@@ -240,14 +240,15 @@ def backfill_until_done(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder)
     proc = HandshakeOnceProcessor(*BENCH_KEY, every=5, at=3, origin=SPAN_START, length=SIX_HOURS)
     keys = spark.createDataFrame([(*BENCH_KEY, schemas.EVENTS)], KEY)
-    attempted = None
-    for _ in range(100):
+    attempted, before, idle = None, None, 0
+    while True:
         result = bf.run_pass(events, schemas.EVENTS, keys, store, log, proc, job_name=JOB_NAME, start=SPAN_START,
                              end=SPAN_END, length=SIX_HOURS, batch_size=25, now=BACKFILL_NOW, lag=LAG,
                              recheck_after=RECHECK)
         if result.n_due == 0:
             break
         attempted = result.attempted if attempted is None else attempted.unionByName(result.attempted)
+        before, idle = bf.progress_since(before, store, idle)
     passes = attempted.groupBy("interval_start").agg(F.count(F.lit(1)).alias("passes"))
     sent = log.read().groupBy("interval_start").agg(F.sum("n_records").alias("n_sent_total"))
     state = ledger.read_ledger(store.read(), SPAN_START, SPAN_END, (*BENCH_KEY, schemas.EVENTS))
@@ -284,7 +285,7 @@ def backfill_every_key(spark: SparkSession, folder: str) -> DataFrame:
     the ledger's current state afterwards."""
     run = new_run_dir(spark, "backfill-all")
     store = LedgerStore(spark, f"{run}/ledger", (tables.table_path(folder, "interval_ledger"),))
-    log = bf.ReceiptLog(spark, f"{run}/receipts")
+    log = bf.ReceiptLog(spark, f"{run}/receipts", (tables.table_path(folder, "batch_receipts"),))
     keys = ledger.keys_of(store.read())
     sources = {schemas.EVENTS: _events(spark, folder), schemas.MESSAGES: _messages(spark, folder)}
     for data_type, records in sources.items():

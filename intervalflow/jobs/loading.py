@@ -44,7 +44,7 @@ def validate_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _groups() -> str:
     return ", ".join(
-        f"regexp_extract(len_txt, '{config.DURATION_PATTERN}', {i}) AS g{i}" for i in range(1, 7)
+        f"regexp_extract(len_txt, '{config.DURATION_PATTERN}', {i}) AS g{i}" for i in range(1, 6)
     )
 
 
@@ -62,10 +62,10 @@ WITH s AS (
 g AS (SELECT *, {_groups()}, regexp_full_match(len_txt, '{config.DURATION_PATTERN}') AS ok FROM s),
 l AS (
   SELECT *,
-    CASE WHEN ok AND (g2 <> '' OR g4 <> '' OR g5 <> '' OR g6 <> '') AND (g3 = '' OR g4 <> '' OR g5 <> '' OR g6 <> '')
+    CASE WHEN ok AND regexp_matches(len_txt, '{config.ENDS_WITH_UNIT}')
       THEN (CASE WHEN g1 = '-' THEN -1 ELSE 1 END) *
-           (coalesce(TRY_CAST(nullif(g2, '') AS BIGINT), 0) * 86400 + coalesce(TRY_CAST(nullif(g4, '') AS BIGINT), 0) * 3600
-            + coalesce(TRY_CAST(nullif(g5, '') AS BIGINT), 0) * 60 + coalesce(TRY_CAST(nullif(g6, '') AS BIGINT), 0))
+           (coalesce(TRY_CAST(nullif(g2, '') AS BIGINT), 0) * 86400 + coalesce(TRY_CAST(nullif(g3, '') AS BIGINT), 0) * 3600
+            + coalesce(TRY_CAST(nullif(g4, '') AS BIGINT), 0) * 60 + coalesce(TRY_CAST(nullif(g5, '') AS BIGINT), 0))
     END AS length_seconds
   FROM g
 ),

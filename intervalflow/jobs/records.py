@@ -97,7 +97,7 @@ FROM provider_frames WHERE message IS NOT NULL
 
 def assign_message_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of two weeks labelled with its aligned 6-hour interval."""
-    messages = tables.placeable_messages(tables.read_messages(spark, folder))
+    messages = tables.placeable_messages(tables.read_messages(spark, folder), "ts")
     placed = intervals.assign_intervals(messages.select(*schemas.MESSAGE_ID, "ts"), SPAN_START, SPAN_END, SIX_HOURS)
     return placed.select(*schemas.MESSAGE_ID, "interval_start", "interval_end")
 
@@ -116,7 +116,7 @@ MESSAGE_BATCH = 300
 
 def message_interval_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per 6-hour interval of two weeks: messages, batches of 300, last message id."""
-    messages = tables.placeable_messages(tables.read_messages(spark, folder))
+    messages = tables.placeable_messages(tables.read_messages(spark, folder), "ts")
     placed = intervals.assign_intervals(messages.select(*schemas.MESSAGE_ID, "ts"), SPAN_START, SPAN_END, SIX_HOURS)
     grid = intervals.tile_range(spark, SPAN_START, SPAN_END, SIX_HOURS)
     summary = intervals.interval_summary(placed, grid, MESSAGE_BATCH, schemas.MESSAGE_ORDER, tables.message_id())

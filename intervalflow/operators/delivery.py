@@ -36,11 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intervalflow import schemas
-from intervalflow.session import ship_package
+from intervalflow.session import new_run_dir, ship_package
 
 KEY = schemas.KEY
 INTERVAL = [*KEY, "interval_start"]
 BATCH = [*INTERVAL, "attempt", "batch_no"]
+START_MICROS = "interval_start_micros"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -83,8 +85,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _receipt(ctx: BatchContext, n: int, reply: Reply | None, info: ProcessorInfo | None, error: str | None) -> dict:
-    ack = reply.ack if reply is not None and not reply.handshake_required else None
+def _acknowledged(ack: Any, data_type: str) -> dict:
+    """Receipt columns of an acknowledged record; raises if it doesn't name one."""
+    if ack is None:
+        return {}
+    if data_type == schemas.EVENTS:
+        return {"ack_event_id": str(ack)}
+    alias, direction, sequence = ack
+    return {"ack_session_alias": str(alias), "ack_direction": str(direction), "ack_sequence": int(sequence)}
+
+
+def _receipt(ctx: BatchContext, n: int, acknowledged: dict, handshake: bool, info: ProcessorInfo | None, error: str | None) -> dict:
     row = {
         "processor_name": ctx.processor_name,
         "processor_version": ctx.processor_version,
@@ -97,19 +108,13 @@ def _receipt(ctx: BatchContext, n: int, reply: Reply | None, info: ProcessorInfo
         "ack_session_alias": None,
         "ack_direction": None,
         "ack_sequence": None,
-        "handshake_required": bool(reply is not None and reply.handshake_required),
+        "handshake_required": handshake,
         "reply_name": info.name if info is not None else None,
         "reply_version": info.version if info is not None else None,
         "error": error,
         "received_at": _now(),
     }
-    if ack is not None:
-        if ctx.data_type == schemas.EVENTS:
-            row["ack_event_id"] = str(ack)
-        else:
-            alias, direction, sequence = ack
-            row.update(ack_session_alias=alias, ack_direction=direction, ack_sequence=int(sequence))
-    return row
+    return row | acknowledged
 
 
 def _batches(chunks: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -136,15 +141,21 @@ FLUSH_EVERY = 256
 
 
 def _frame(pending: list, emit_rows: bool) -> pd.DataFrame:
-    return pd.concat(pending, ignore_index=True) if emit_rows else pd.DataFrame(pending)
+    if emit_rows:
+        return pd.concat(pending, ignore_index=True)
+    frame = pd.DataFrame(pending)
+    # Beside nulls, whole numbers would turn into doubles, which are exact up to 2^53 only.
+    frame["ack_sequence"] = pd.array([row["ack_sequence"] for row in pending], dtype="Int64")
+    return frame
 
 
 def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows: bool,
-            row_schema: T.StructType | None, zone: str = "UTC"):
+            row_schema: T.StructType | None):
     """The per-partition function: deliver each batch, emit receipts or rows.
 
-    ``zone`` is the session time zone, in which Spark hands timestamps to
-    pandas without a zone attached.
+    Rows carry the interval's start in microseconds too: pandas gets timestamps in
+    the session's time zone, where an hour can occur twice. When rows are
+    emitted, there is no receipt that could tell of a failed batch, so it fails the task.
     """
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,36 +167,42 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
             interval = tuple(first[c] for c in INTERVAL) + (first["attempt"],)
             if interval == stopped:
                 continue
-            ts = pd.Timestamp(first["interval_start"])
             ctx = BatchContext(
                 job_name=job_name,
                 processor_name=first["processor_name"],
                 processor_version=first["processor_version"],
                 data_type=first["data_type"],
-                interval_start=(ts.tz_localize(zone) if ts.tzinfo is None else ts).tz_convert("UTC").to_pydatetime(),
+                interval_start=EPOCH + dt.timedelta(microseconds=int(first[START_MICROS])),
                 attempt=int(first["attempt"]),
                 batch_no=int(first["batch_no"]),
             )
             records = batch[payload]
-            reply, info, error = None, None, None
-            try:
-                reply = processor.process(records, ctx)
-                if reply is None:
-                    reply = Reply()
-                if reply.handshake_required:
-                    info = processor.connect(job_name)
-            except Exception as exc:  # a failing batch becomes an error receipt
-                error = f"{type(exc).__name__}: {exc}"
-            if error is not None or reply.handshake_required:
-                stopped = interval
             if emit_rows:
-                if reply is not None and reply.rows is not None and len(reply.rows):
+                reply = processor.process(records, ctx) or Reply()
+                if reply.handshake_required:
+                    identity = processor.connect(job_name)
+                    reply = processor.process(records, ctx) or Reply()
+                    if reply.handshake_required:
+                        raise RuntimeError(f"batch {ctx.batch_no} of the interval at {ctx.interval_start} asks for a handshake again")
+                if reply.rows is not None and len(reply.rows):
                     out = reply.rows.copy()
                     out.insert(0, "processor_version", identity.version)
                     out.insert(0, "processor_name", identity.name)
                     pending.append(out[[f.name for f in row_schema.fields]])
             else:
-                pending.append(_receipt(ctx, len(batch), reply, info, error))
+                handshake, acknowledged, info, error = False, {}, None, None
+                try:
+                    reply = processor.process(records, ctx) or Reply()
+                    handshake = bool(reply.handshake_required)
+                    if handshake:
+                        info = processor.connect(job_name)
+                    else:
+                        acknowledged = _acknowledged(reply.ack, ctx.data_type)
+                except Exception as exc:  # a failing batch becomes an error receipt
+                    error = f"{type(exc).__name__}: {exc}"
+                if error is not None or handshake:
+                    stopped = interval
+                pending.append(_receipt(ctx, len(batch), acknowledged, handshake, info, error))
             if len(pending) >= FLUSH_EVERY:
                 yield _frame(pending, emit_rows)
                 pending = []
@@ -195,6 +212,12 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
     return run
 
 
+def _columns(batches: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
+    """What the runner needs of the batches."""
+    cols = list(dict.fromkeys([*BATCH, *order, *payload]))
+    return batches.select(*cols, F.unix_micros("interval_start").alias(START_MICROS))
+
+
 def co_locate(records: DataFrame) -> DataFrame:
     """Hash-partition records by interval, as delivery needs them.
 
@@ -217,11 +240,9 @@ def deliver_batches(batches: DataFrame, processor: Processor, job_name: str, ord
     :func:`deliver` rather than acting on this DataFrame more than once.
     ``co_located`` states that ``batches`` still carry the partitioning of
     :func:`co_locate`."""
-    cols = list(dict.fromkeys([*BATCH, *order, *payload]))
     ship_package(batches.sparkSession)
-    zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
-    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None, zone=zone)
-    return _ordered(batches.select(*cols), order, co_located).mapInPandas(fn, schemas.BATCH_RECEIPTS)
+    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None)
+    return _ordered(_columns(batches, order, payload), order, co_located).mapInPandas(fn, schemas.BATCH_RECEIPTS)
 
 
 def deliver(batches: DataFrame, processor: Processor, job_name: str, order: list[str], payload: list[str],
@@ -238,12 +259,19 @@ def apply_processor(batches: DataFrame, processor: Processor, job_name: str, ord
                     payload: list[str], row_schema: T.StructType) -> DataFrame:
     """Rows the processor emits for each batch, tagged with its reported name
     and version. ``row_schema`` starts with processor_name and
-    processor_version, followed by the columns the processor's rows carry."""
-    cols = list(dict.fromkeys([*BATCH, *order, *payload]))
-    ship_package(batches.sparkSession)
-    zone = batches.sparkSession.conf.get("spark.sql.session.timeZone")
-    fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema, zone=zone)
-    return _ordered(batches.select(*cols), order, co_located=False).mapInPandas(fn, row_schema)
+    processor_version, followed by the columns the processor's rows carry.
+
+    The rows are written once and read back, so using the result again doesn't
+    call the processor again. Batches are independent here and spread over all
+    tasks, a hot interval's too. A batch that fails is retried with its task and in
+    the end fails the job: the result is whole or there is none."""
+    spark = batches.sparkSession
+    ship_package(spark)
+    fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema)
+    placed = _columns(batches, order, payload).repartition(*BATCH).sortWithinPartitions(*BATCH, *order)
+    path = f"{new_run_dir(spark, 'processor-rows')}/rows"
+    placed.mapInPandas(fn, row_schema).write.parquet(path)
+    return spark.read.schema(row_schema).parquet(path)
 
 
 def with_attempt(batches: DataFrame, attempt: int | str = 1) -> DataFrame:

@@ -50,21 +50,41 @@ class PassResult:
 
 
 class ReceiptLog:
-    """Receipts of all passes: one write-once folder per pass under ``root``."""
+    """Receipts of all passes: one write-once folder per pass under ``root``,
+    layered over the receipts in ``base``, which are only read."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: tuple[str, ...] = ()):
+        self.base = base
         self.spark = spark
         self.root = root.rstrip("/")
         spark.createDataFrame([], schemas.BATCH_RECEIPTS).write.mode("append").parquet(f"{self.root}/pass-init")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.BATCH_RECEIPTS).parquet(f"{self.root}/pass-*")
+        return self.spark.read.schema(schemas.BATCH_RECEIPTS).parquet(*self.base, f"{self.root}/pass-*")
 
     def new_pass_path(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/pass-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+IDLE_PASSES = 3
+
+
+def progress_since(before: tuple | None, store: LedgerStore, idle: int) -> tuple[tuple, int]:
+    """Current progress of the open intervals and the number of passes without any.
+
+    Raises an error that names the earliest open interval after ``IDLE_PASSES`` passes in
+    a row that completed nothing and moved no checkpoint: its processor doesn't accept it.
+    """
+    opened = store.current().where(~F.col("processed"))
+    state = F.xxhash64(*KEY, "interval_start", "last_event", "last_messages")
+    now = tuple(opened.agg(F.count("*"), F.bit_xor(state), F.min("interval_start")).first())
+    idle = idle + 1 if now == before and now[0] else 0
+    if idle >= IDLE_PASSES:
+        raise RuntimeError(f"the processor does not accept the interval that starts at {now[2]}")
+    return now, idle
+
+
 def check_job(data_type: str, start, end, length: dt.timedelta, batch_size: int) -> None:
     """Reject an unknown data type, a bad batch size or a range shorter than one interval."""
     if data_type not in schemas.DATA_TYPES:

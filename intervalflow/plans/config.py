@@ -27,12 +27,14 @@ DEFAULT_BATCH_SIZE = 300
 # Seconds per accepted unit name.
 UNIT_SECONDS = {"SECONDS": 1, "MINUTES": 60, "HOURS": 3600, "DAYS": 86400}
 
-# ISO-8601 duration of days, hours, minutes and seconds with optional signs,
-# such as PT1H, P1D, PT30M or -PT1H; years and months are not accepted.
+# PnDTnHnMnS in either case, with signs: a sign, then days, hours, minutes and seconds.
+# The last letter must be a unit, so neither P nor T can stand without a part.
+_PART = r"(?:([+-]?\d+){unit})?"
 DURATION_PATTERN = (
-    r"^([-+]?)[Pp](?:([-+]?[0-9]+)[Dd])?"
-    r"(?:([Tt])(?:([-+]?[0-9]+)[Hh])?(?:([-+]?[0-9]+)[Mm])?(?:([-+]?[0-9]+)(?:[.,]([0-9]{0,9}))?[Ss])?)?$"
+    r"(?i)^([+-]?)P" + _PART.format(unit="D") + r"(?:T" + _PART.format(unit="H") + _PART.format(unit="M")
+    + _PART.format(unit=r"(?:[.,]\d{0,9})?S") + r")?$"
 )
+ENDS_WITH_UNIT = r"(?i)[DHMS]$"
 # ISO-8601 UTC instant such as 2025-02-17T12:00:00.00Z.
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
@@ -43,20 +45,14 @@ def parse_instant(text: Column) -> Column:
 
 
 def duration_seconds(text: Column) -> Column:
-    """Seconds of an ISO-8601 day-time duration, null when unparsable."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DURATION_PATTERN, i)
-
-    def number(i: int) -> Column:
-        return F.coalesce(F.when(part(i) != "", part(i).try_cast("long")), F.lit(0).cast("long"))
-
-    has_time = part(3) != ""
-    time_parts = (part(4) != "") | (part(5) != "") | (part(6) != "")
-    valid = text.rlike(DURATION_PATTERN) & ((part(2) != "") | time_parts) & (~has_time | time_parts)
-    total = number(2) * 86400 + number(4) * 3600 + number(5) * 60 + number(6)
-    signed = F.when(part(1) == "-", -total).otherwise(total)
-    return F.when(valid, signed)
+    """Seconds of an ISO-8601 day-time duration, null when unparsable or beyond a long."""
+    total = F.lit(0).cast("long")
+    for i, seconds in ((2, 86400), (3, 3600), (4, 60), (5, 1)):
+        part = F.regexp_extract(text, DURATION_PATTERN, i)
+        number = F.when(part == "", F.lit(0).cast("long")).otherwise(part.try_cast("long"))
+        total = F.try_add(total, F.try_multiply(number, F.lit(seconds).cast("long")))
+    signed = F.when(F.regexp_extract(text, DURATION_PATTERN, 1) == "-", F.try_subtract(F.lit(0).cast("long"), total)).otherwise(total)
+    return F.when(text.rlike(DURATION_PATTERN) & text.rlike(ENDS_WITH_UNIT), signed)
 
 
 def unit_seconds(unit: Column) -> Column:
