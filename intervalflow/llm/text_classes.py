@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -126,11 +125,11 @@ def _by_class(
     """Mean over a text's words of ``of_words``, applied to the words' mean log-probabilities."""
     size = len(classes.names)
 
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         columns = np.ascontiguousarray(classes.logs.T, dtype=np.float32)
         for batch in batches:
             counts, found = [np.zeros(0, np.int64)], [np.zeros((0, size))]
-            for texts in parts_of(pa.array(batch, pa.string())):
+            for texts in parts_of(batch):
                 buckets, first, words = letter_sequences(texts)
                 text_of = np.repeat(np.arange(len(texts)), words)
                 means = np.zeros((len(texts), size))
@@ -142,9 +141,11 @@ def _by_class(
                 counts.append(words)
                 found.append(of_texts(means, words))
             pa.default_memory_pool().release_unused()  # the worker lives on and shares its executor's memory
-            yield pd.DataFrame({"words": np.concatenate(counts), "by_class": list(np.concatenate(found))})
+            values = pa.array(np.concatenate(found).ravel(), pa.float64())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size), pa.int32()), values)
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()), lists], names=["words", "by_class"])
 
-    return F.pandas_udf(classify, "words long, by_class array<double>")(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(classify, "words long, by_class array<double>")(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def normalised(logs: Column, size: int) -> Column:
