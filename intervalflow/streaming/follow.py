@@ -133,7 +133,11 @@ class Follower:
         late.drop("interval_end").write.mode("overwrite").parquet(self._folder("late", batch_id))
 
     def settle_until(self, clock) -> bf.PassResult | None:
-        """Settle every full interval whose settling time is at or before ``clock``."""
+        """Settle every full interval whose settling time is at or before ``clock``.
+
+        Intervals that a processor left open are tried again at every call, also
+        when no further interval has settled since.
+        """
         horizon = tf.as_utc(clock) - self.lag
         first = tf.as_utc(self.start)
         if horizon < first + self.length:
@@ -142,12 +146,14 @@ class Follower:
         if self._done_until is not None and settled_end <= self._done_until:
             return None
         keys = self.spark.createDataFrame([self.key], KEY)
-        self._done_until = settled_end
-        return bf.run_pass(
+        result = bf.run_pass(
             self.staged(), self.data_type, keys, self.store, self.log, self.processor, job_name=self.job_name,
             start=self.start, end=None, length=self.length, batch_size=self.batch_size, now=clock, lag=self.lag,
             recheck_after=None, arrival_lag=self.lag,
         )
+        if self.store.current().where(~F.col("processed")).isEmpty():
+            self._done_until = settled_end
+        return result
 
     def start_stream(self, stream: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:
         """Run the job on ``stream`` with the given trigger (e.g. ``availableNow=True``
@@ -159,9 +165,9 @@ class Follower:
 
     # -- results ----------------------------------------------------------
     def interval_report(self, until) -> DataFrame:
-        """Per settled interval up to ``until``: records delivered and records missed."""
+        """Per finished interval up to ``until``: records delivered and records missed."""
         state = ledger.read_ledger(self.store.read(), key=self.key).where(
-            F.col("interval_end") <= tf.ts_lit(tf.as_utc(until) - self.lag)
+            F.col("processed") & (F.col("interval_end") <= tf.ts_lit(tf.as_utc(until) - self.lag))
         )
         missed = self.late().groupBy("interval_start").agg(F.count(F.lit(1)).alias("n_missed"))
         return state.join(missed, on="interval_start", how="left").select(

@@ -96,3 +96,37 @@ def test_durations_beyond_a_long_are_no_duration(spark):
     texts = {"PT9999999999999999H": None, "PT99999999999999999999S": None, "P1DT2H": 93600, "-PT1H": -3600, "PT": None, "P": None, "P1DT": None, "pt1m1.5s": 61}
     found = spark.createDataFrame(pd.DataFrame({"t": list(texts)})).select("t", duration_seconds(F.col("t")).alias("s")).collect()
     assert {r["t"]: r["s"] for r in found} == texts
+
+
+class DownOnce:
+    """Fails while the file named at construction doesn't exist, as a processor that is down for a while."""
+
+    def __init__(self, up_marker):
+        self.up_marker = up_marker
+
+    def connect(self, job_name):
+        return ProcessorInfo("p", "1")
+
+    def process(self, batch, context):
+        import os
+
+        if not os.path.exists(self.up_marker):
+            raise ConnectionError("down")
+        return Reply(ack=batch["event_id"].iloc[-1])
+
+
+def test_open_interval_is_tried_again_without_new_data(spark, tmp_path):
+    from intervalflow.streaming.follow import Follower
+
+    start = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    follower = Follower(spark, new_run_dir(spark, "down-once") + "/f", DownOnce(str(tmp_path / "up")), job_name="j", data_type="EVENTS", start=start)
+    rows = [{f.name: None for f in schemas.TEST_EVENTS.fields} | {
+        "event_id": f"e{i}", "ts": start + dt.timedelta(minutes=i), "ingested_at": start + dt.timedelta(minutes=i), "attached_message_ids": []} for i in range(5)]
+    follower.foreach_batch(spark.createDataFrame(rows, schemas.TEST_EVENTS), 0)
+    later = start + dt.timedelta(hours=2)
+    follower.settle_until(later)
+    assert follower.interval_report(later).count() == 0
+    (tmp_path / "up").touch()
+    follower.settle_until(later)
+    assert [r["n_delivered"] for r in follower.interval_report(later).collect()] == [5]
+    assert follower.settle_until(later) is None
