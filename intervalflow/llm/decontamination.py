@@ -16,7 +16,7 @@ from intervalflow.llm.common import small_side, stored
 
 WINDOW_WORDS = 5
 #: Private-use characters that stand for a number, a name and a unit.
-NUMBER, NAME, UNIT = "", "", ""
+NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"
 SLOTS = f"[{NUMBER}{NAME}{UNIT}]"
 UNITS = (
     "mm|cm|m|km|mg|g|kg|t|ml|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|"
