@@ -132,31 +132,28 @@ class EchoProcessor:
         return Reply(ack=batch["event_id"].iloc[-1], rows=rows)
 
 
-def _keyed_batches(records: DataFrame, key: tuple[str, str, str], batch_size: int, order: list[str]) -> DataFrame:
+def _keyed(records: DataFrame, key: tuple[str, str, str]) -> DataFrame:
+    """The records of two weeks in their 6-hour intervals, for the first attempt of one processor."""
     placed = intervals.assign_intervals(records, SPAN_START, SPAN_END, SIX_HOURS)
     keyed = placed.select(*[F.lit(v).alias(k) for k, v in zip(KEY, key)], *placed.columns)
-    numbered = batching.number_batches(keyed, batch_size, INTERVAL, order)
-    return delivery.with_attempt(numbered, 1)
+    return delivery.with_attempt(keyed, 1)
 
 
 def deliver_event_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver two weeks of events in batches of 25 per 6-hour interval; the receipts."""
-    events = tables.placeable_events(tables.read_events(spark, folder))
-    key = (*BENCH_KEY, schemas.EVENTS)
-    batches = _keyed_batches(events, key, 25, schemas.EVENT_ORDER)
+    events = tables.read_events(spark, folder)
     proc = EvenAckProcessor(*BENCH_KEY, handshake_every=7)
-    receipts = delivery.deliver(batches, proc, JOB_NAME, schemas.EVENT_ORDER, events.columns,
-                                new_run_dir(spark, "deliver-events") + "/receipts")
+    receipts = delivery.deliver(_keyed(events, (*BENCH_KEY, schemas.EVENTS)), proc, JOB_NAME, 25, schemas.EVENT_ORDER,
+                                events.columns, new_run_dir(spark, "deliver-events") + "/receipts")
     return receipts.select("interval_start", "attempt", "batch_no", "n_records", "ack_event_id", "handshake_required")
 
 
 def deliver_message_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver two weeks of messages in batches of 300 per 6-hour interval; the receipts."""
-    messages = tables.placeable_messages(tables.read_messages(spark, folder))
-    key = (*BENCH_KEY, schemas.MESSAGES)
-    batches = _keyed_batches(messages, key, 300, schemas.MESSAGE_ORDER)
+    messages = tables.read_messages(spark, folder)
     proc = EvenAckProcessor(*BENCH_KEY)
-    receipts = delivery.deliver(batches, proc, JOB_NAME, schemas.MESSAGE_ORDER, messages.columns,
+    receipts = delivery.deliver(_keyed(messages, (*BENCH_KEY, schemas.MESSAGES)), proc, JOB_NAME, 300,
+                                schemas.MESSAGE_ORDER, messages.columns,
                                 new_run_dir(spark, "deliver-messages") + "/receipts")
     return receipts.select(
         "interval_start", "attempt", "batch_no", "n_records", "ack_session_alias", "ack_direction", "ack_sequence",
@@ -182,18 +179,10 @@ def echo_event_batches(spark: SparkSession, folder: str) -> DataFrame:
     events = tables.placeable_events(tables.read_events(spark, folder))
     proc = EchoProcessor()
     key = (proc.info.name, proc.info.version, schemas.EVENTS)
-    batches = _keyed_batches(events, key, 25, schemas.EVENT_ORDER)
+    batches = batching.number_batches(_keyed(events, key), 25, INTERVAL, schemas.EVENT_ORDER)
     return delivery.apply_processor(batches, proc, JOB_NAME, schemas.EVENT_ORDER, events.columns, ECHO_ROWS)
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.placeable_events(tables.read_events(spark, folder))
-
-
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.placeable_messages(tables.read_messages(spark, folder))
-
-
 def _stores(spark: SparkSession, label: str) -> tuple[LedgerStore, bf.ReceiptLog]:
     run = new_run_dir(spark, label)
     return LedgerStore(spark, f"{run}/ledger"), bf.ReceiptLog(spark, f"{run}/receipts")
@@ -202,7 +191,7 @@ def _stores(spark: SparkSession, label: str) -> tuple[LedgerStore, bf.ReceiptLog
 def backfill_event_range(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill two weeks of events for one processor; the resulting ledger state."""
     store, log = _stores(spark, "backfill-events")
-    state = bf.backfill(_events(spark, folder), store, log, AckLastProcessor(*BENCH_KEY), job_name=JOB_NAME,
+    state = bf.backfill(tables.read_events(spark, folder), store, log, AckLastProcessor(*BENCH_KEY), job_name=JOB_NAME,
                         data_type=schemas.EVENTS, start=SPAN_START, end=SPAN_END, length=SIX_HOURS,
                         batch_size=300, now=BACKFILL_NOW, lag=LAG, recheck_after=RECHECK)
     return state.select(*KEY, "interval_start", "interval_end", "processed", "last_event", "n_records", "n_sent")
@@ -211,7 +200,7 @@ def backfill_event_range(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_message_range(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill two weeks of messages for one processor; the resulting ledger state."""
     store, log = _stores(spark, "backfill-messages")
-    state = bf.backfill(_messages(spark, folder), store, log, AckLastProcessor(*BENCH_KEY), job_name=JOB_NAME,
+    state = bf.backfill(tables.read_messages(spark, folder), store, log, AckLastProcessor(*BENCH_KEY), job_name=JOB_NAME,
                         data_type=schemas.MESSAGES, start=SPAN_START, end=SPAN_END, length=SIX_HOURS,
                         batch_size=300, now=BACKFILL_NOW, lag=LAG, recheck_after=RECHECK)
     return state.select(
@@ -223,7 +212,7 @@ def resume_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill events in batches of 10 with a processor that fails on batch 2 of each
     interval's first attempt, then call again; the events the second call delivers."""
     store, log = _stores(spark, "backfill-resume")
-    events = _events(spark, folder)
+    events = tables.read_events(spark, folder)
     proc = FailOnceProcessor(*BENCH_KEY, fail_batch=2)
     keys = spark.createDataFrame([(*BENCH_KEY, schemas.EVENTS)], KEY)
     settings = dict(job_name=JOB_NAME, start=SPAN_START, end=SPAN_END, length=SIX_HOURS, batch_size=10,
@@ -237,7 +226,7 @@ def backfill_until_done(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat event backfill passes (batches of 25) until nothing is due; per interval
     the passes that attempted it, its records, and the records sent over all passes."""
     store, log = _stores(spark, "backfill-repeat")
-    events = _events(spark, folder)
+    events = tables.read_events(spark, folder)
     proc = HandshakeOnceProcessor(*BENCH_KEY, every=5, at=3, origin=SPAN_START, length=SIX_HOURS)
     keys = spark.createDataFrame([(*BENCH_KEY, schemas.EVENTS)], KEY)
     attempted, before, idle = None, None, 0
@@ -287,7 +276,7 @@ def backfill_every_key(spark: SparkSession, folder: str) -> DataFrame:
     store = LedgerStore(spark, f"{run}/ledger", (tables.table_path(folder, "interval_ledger"),))
     log = bf.ReceiptLog(spark, f"{run}/receipts", (tables.table_path(folder, "batch_receipts"),))
     keys = ledger.keys_of(store.read())
-    sources = {schemas.EVENTS: _events(spark, folder), schemas.MESSAGES: _messages(spark, folder)}
+    sources = {schemas.EVENTS: tables.read_events(spark, folder), schemas.MESSAGES: tables.read_messages(spark, folder)}
     for data_type, records in sources.items():
         typed_keys = keys.where(F.col("data_type") == F.lit(data_type))
         bf.run_pass(records, data_type, typed_keys, store, log, KeyEchoProcessor(), job_name=JOB_NAME,
@@ -411,4 +400,4 @@ def run_first_valid_config(spark: SparkSession, folder: str) -> DataFrame:
     settings = config.load_settings(config.validate_job_settings(tables.read_job_settings(spark, folder)))
     store, log = _stores(spark, "configured")
     processor = AckLastProcessor(settings.job_name, "1")
-    return bf.run_configured(settings, _events(spark, folder), _messages(spark, folder), store, log, processor)
+    return bf.run_configured(settings, tables.read_events(spark, folder), tables.read_messages(spark, folder), store, log, processor)

@@ -8,12 +8,15 @@ the runner ask the processor for its identity again), and carry output rows.
 An exception from the processor becomes an error receipt and also stops the
 interval, so progress made before it survives.
 
-Delivery is one ``mapInPandas`` stage. Rows are hash-partitioned by interval
-and sorted by (interval, attempt, batch, record order), so each task streams
-whole intervals in order; Arrow chunks do not line up with batches, so the
-runner carries the tail of a chunk over to the next one and only ever holds a
-single batch. Intervals run in parallel; the batches of one interval run in
-sequence, as a handshake or an error must stop the rest of the interval.
+Delivery is one ``mapInPandas`` stage behind one shuffle. A window over each
+interval drops copies of a record, numbers the batches and leaves the interval
+whole and in record order in one task. Arrow chunks do not line up with
+batches, so the runner carries the tail of a chunk over to the next one and
+only ever holds a single batch. Intervals run in parallel; the batches of one
+interval run in sequence, as a handshake or an error must stop the rest of the
+interval. The runner looks up each acknowledged record in the batch that it
+holds and stores the record's time in the receipt, so that checkpoints come
+from receipts alone.
 
 Calling the processor is a side effect, so receipts must be written once and
 read back: every action on an unwritten receipts DataFrame would call the
@@ -31,7 +34,7 @@ from collections.abc import Iterator
 from typing import Any, Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +43,10 @@ from intervalflow.session import new_run_dir, ship_package
 
 KEY = schemas.KEY
 INTERVAL = [*KEY, "interval_start"]
-BATCH = [*INTERVAL, "attempt", "batch_no"]
+ATTEMPT = [*INTERVAL, "attempt"]
+BATCH = [*ATTEMPT, "batch_no"]
 START_MICROS = "interval_start_micros"
+RECORD_MICROS = "record_time_micros"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -85,14 +90,27 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _acknowledged(ack: Any, data_type: str) -> dict:
-    """Receipt columns of an acknowledged record; raises if it doesn't name one."""
+def _acknowledged(ack: Any, batch: pd.DataFrame, data_type: str) -> dict:
+    """Receipt columns of an acknowledged record, with its time if the batch holds it.
+
+    Raises if the acknowledgement doesn't name a record."""
     if ack is None:
         return {}
     if data_type == schemas.EVENTS:
-        return {"ack_event_id": str(ack)}
-    alias, direction, sequence = ack
-    return {"ack_session_alias": str(alias), "ack_direction": str(direction), "ack_sequence": int(sequence)}
+        named = {"event_id": str(ack)}
+    else:
+        alias, direction, sequence = ack
+        named = {
+            "session_alias": str(alias),
+            "direction": None if pd.isna(direction) else str(direction),
+            "sequence": int(sequence),
+        }
+    found = pd.Series(True, index=batch.index)
+    for column, value in named.items():
+        found &= batch[column].isna() if value is None else batch[column] == value
+    times = batch.loc[found, RECORD_MICROS]
+    ack_ts = EPOCH + dt.timedelta(microseconds=int(times.iloc[0])) if len(times) else None
+    return {f"ack_{column}": value for column, value in named.items()} | {"ack_ts": ack_ts}
 
 
 def _receipt(ctx: BatchContext, n: int, acknowledged: dict, handshake: bool, info: ProcessorInfo | None, error: str | None) -> dict:
@@ -113,6 +131,7 @@ def _receipt(ctx: BatchContext, n: int, acknowledged: dict, handshake: bool, inf
         "reply_version": info.version if info is not None else None,
         "error": error,
         "received_at": _now(),
+        "ack_ts": None,
     }
     return row | acknowledged
 
@@ -146,6 +165,7 @@ def _frame(pending: list, emit_rows: bool) -> pd.DataFrame:
     frame = pd.DataFrame(pending)
     # Beside nulls, whole numbers would turn into doubles, which are exact up to 2^53 only.
     frame["ack_sequence"] = pd.array([row["ack_sequence"] for row in pending], dtype="Int64")
+    frame["ack_ts"] = pd.to_datetime(frame["ack_ts"], utc=True)
     return frame
 
 
@@ -197,7 +217,7 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
                     if handshake:
                         info = processor.connect(job_name)
                     else:
-                        acknowledged = _acknowledged(reply.ack, ctx.data_type)
+                        acknowledged = _acknowledged(reply.ack, batch, ctx.data_type)
                 except Exception as exc:  # a failing batch becomes an error receipt
                     error = f"{type(exc).__name__}: {exc}"
                 if error is not None or handshake:
@@ -212,47 +232,49 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
     return run
 
 
-def _columns(batches: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
-    """What the runner needs of the batches."""
-    cols = list(dict.fromkeys([*BATCH, *order, *payload]))
-    return batches.select(*cols, F.unix_micros("interval_start").alias(START_MICROS))
+def _columns(records: DataFrame, order: list[str], payload: list[str], keys: list[str]) -> DataFrame:
+    """What the runner needs of the records."""
+    cols = list(dict.fromkeys([*keys, *order, *payload]))
+    return records.select(*cols, F.unix_micros("interval_start").alias(START_MICROS))
 
 
-def co_locate(records: DataFrame) -> DataFrame:
-    """Hash-partition records by interval, as delivery needs them.
+def in_batches(records: DataFrame, batch_size: int, order: list[str]) -> DataFrame:
+    """Number each attempt's records into batches by ``batch_no``, copies of a record once.
 
-    Numbering batches of records partitioned this way (with broadcast offsets)
-    needs no further shuffle, so the payload is shuffled once for both.
+    Records that agree in all ``order`` columns are copies. The window brings
+    every interval whole into one task, in record order.
     """
-    return records.repartition(*INTERVAL)
-
-
-def _ordered(batches: DataFrame, order: list[str], co_located: bool) -> DataFrame:
-    """Co-locate each interval in one task and sort it into delivery order."""
-    placed = batches if co_located else co_locate(batches)
-    return placed.sortWithinPartitions(*BATCH, *order)
-
-
-def deliver_batches(batches: DataFrame, processor: Processor, job_name: str, order: list[str],
-                    payload: list[str], co_located: bool = False) -> DataFrame:
-    """Lazy receipts of delivering ``batches`` (rows with key, interval_start,
-    attempt, batch_no and the ``payload`` record columns). Write them with
-    :func:`deliver` rather than acting on this DataFrame more than once.
-    ``co_located`` states that ``batches`` still carry the partitioning of
-    :func:`co_locate`."""
-    ship_package(batches.sparkSession)
+    if batch_size <= 0:
+        raise ValueError(f"batch_size must be positive, got {batch_size}")
+    interval = Window.partitionBy(*ATTEMPT).orderBy(*order)
+    ranked = records.withColumns(
+        {
+            "_row": F.row_number().over(interval),
+            "_rank": F.rank().over(interval),
+            "_place": F.dense_rank().over(interval),
+        }
+    )
+    first_copies = ranked.where(F.col("_row") == F.col("_rank"))
+    return first_copies.withColumn("batch_no", F.floor((F.col("_place") - 1) / F.lit(batch_size)).cast("long")).drop(
+        "_row", "_rank", "_place"
+    )
+
+
+def deliver(records: DataFrame, processor: Processor, job_name: str, batch_size: int, order: list[str],
+            payload: list[str], receipts_path: str) -> DataFrame:
+    """Deliver records in batches, write the receipts once to ``receipts_path``
+    and return the written receipts (reading them never calls the processor).
+
+    ``records`` carry key, interval_start and attempt, their ``ts`` and the
+    ``payload`` columns, which the processor gets."""
+    spark = records.sparkSession
+    ship_package(spark)
     fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None)
-    return _ordered(_columns(batches, order, payload), order, co_located).mapInPandas(fn, schemas.BATCH_RECEIPTS)
-
-
-def deliver(batches: DataFrame, processor: Processor, job_name: str, order: list[str], payload: list[str],
-            receipts_path: str, co_located: bool = False) -> DataFrame:
-    """Deliver the batches, write their receipts once to ``receipts_path`` and
-    return the written receipts (reading them never calls the processor)."""
-    receipts = deliver_batches(batches, processor, job_name, order, payload, co_located)
-    receipts.write.mode("errorifexists").parquet(receipts_path)
-    spark = batches.sparkSession
-    return spark.read.schema(schemas.BATCH_RECEIPTS).parquet(receipts_path)
+    needed = _columns(records, order, payload, ATTEMPT).withColumn(RECORD_MICROS, F.unix_micros("ts"))
+    # The window sorts this way already, so the sort costs nothing; it states what the runner relies on.
+    batches = in_batches(needed, batch_size, order).sortWithinPartitions(*ATTEMPT, *order)
+    batches.mapInPandas(fn, schemas.DELIVERY_RECEIPTS).write.mode("errorifexists").parquet(receipts_path)
+    return spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(receipts_path)
 
 
 def apply_processor(batches: DataFrame, processor: Processor, job_name: str, order: list[str],
@@ -268,7 +290,7 @@ def apply_processor(batches: DataFrame, processor: Processor, job_name: str, ord
     spark = batches.sparkSession
     ship_package(spark)
     fn = _runner(processor, job_name, payload, emit_rows=True, row_schema=row_schema)
-    placed = _columns(batches, order, payload).repartition(*BATCH).sortWithinPartitions(*BATCH, *order)
+    placed = _columns(batches, order, payload, BATCH).repartition(*BATCH).sortWithinPartitions(*BATCH, *order)
     path = f"{new_run_dir(spark, 'processor-rows')}/rows"
     placed.mapInPandas(fn, row_schema).write.parquet(path)
     return spark.read.schema(row_schema).parquet(path)

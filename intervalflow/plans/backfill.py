@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from intervalflow import schemas
 from intervalflow.functions import time as tf
-from intervalflow.operators import batching, checkpoints, delivery, intervals, ledger
+from intervalflow.operators import checkpoints, delivery, intervals, ledger
 from intervalflow.plans.ledger_store import LedgerStore
 from intervalflow.session import checkpoint_root
 
@@ -98,10 +98,6 @@ def _order(data_type: str) -> list[str]:
     return schemas.EVENT_ORDER if data_type == schemas.EVENTS else schemas.MESSAGE_ORDER
 
 
-def _ids(data_type: str) -> list[str]:
-    return schemas.EVENT_ID if data_type == schemas.EVENTS else schemas.MESSAGE_ID
-
-
 def prepare_intervals(store: LedgerStore, keys: DataFrame, *, start, end, length: dt.timedelta, now,
                       lag: dt.timedelta, recheck_after: dt.timedelta | None) -> None:
     """Reopen stale intervals (when ``recheck_after`` is set) and register new ones."""
@@ -126,14 +122,14 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
              arrival_lag: dt.timedelta | None = None) -> PassResult:
     """One backfill pass for every key of ``keys`` (all of ``data_type``).
 
-    ``records`` are the records of that type, one row per id, all with a time.
+    ``records`` are the records of that type. Copies are sent once; records without a time belong nowhere.
     ``recheck_after`` None means open-ended mode: finished intervals are never
     reopened. ``end`` None means intervals run up to the horizon only.
     ``arrival_lag`` set means an interval takes only the records that arrived
     (``ingested_at``) by its settling time ``interval_end + arrival_lag``.
     """
     spark = records.sparkSession
-    order, ids = _order(data_type), _ids(data_type)
+    order = _order(data_type)
     payload = payload or records.columns
     keys = keys.select(*KEY).distinct()
 
@@ -159,10 +155,9 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         F.unix_micros(F.min("interval_start")).alias("lo"),
         F.unix_micros(F.max("interval_start")).alias("last"),
         F.unix_micros(F.max("interval_end")).alias("hi"),
-        F.max(tf.micros("interval_end") - tf.micros("interval_start")).alias("longest"),
+        F.count("last_event").alias("resumed"),
     ).collect()[0]
     lo, last, hi = (span["lo"], span["last"], span["hi"]) if span["lo"] is not None else (0, -1, 0)
-    longest_us = span["longest"] or 0
     previous = (
         log.read()
         .where(F.col("interval_start").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(last))))
@@ -182,43 +177,37 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     )
     n_due = attempted.count()
 
-    typed = records.withColumn("data_type", F.lit(data_type)).where(
-        (F.col("ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("ts") < F.timestamp_micros(F.lit(hi)))
-    )
+    due_span = (F.col("ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("ts") < F.timestamp_micros(F.lit(hi)))
+    typed = records.where(due_span).withColumn("data_type", F.lit(data_type))
     placed = intervals.records_for_intervals(typed, attempted, on=["data_type"])
     if arrival_lag is not None:
         placed = placed.where(
             F.col("ingested_at") <= tf.add_micros("interval_end", tf.duration_micros(arrival_lag))
         )
+    to_send = placed
     if data_type == schemas.EVENTS:
         cp = F.col("last_event")
-        placed_to_send = placed.where(
+        to_send = placed.where(
             cp.isNull()
             | (F.col("ts") > cp.getField("ts"))
             | ((F.col("ts") == cp.getField("ts")) & (F.col("event_id") > cp.getField("event_id")))
         )
-    else:
-        placed_to_send = placed
-    # The per-slice offsets have at most (due intervals) x (slices per longest
-    # interval) rows. When that bound is small they are broadcast, the records
-    # are partitioned by interval once, and numbering and delivery share that
-    # single shuffle of the payload; otherwise each step shuffles on its own.
-    slice_us = tf.duration_micros(batching.DEFAULT_SLICE)
-    offsets_bound = n_due * (longest_us // slice_us + 2)
-    co_located = offsets_bound <= intervals.BROADCAST_INTERVAL_ROWS
-    to_number = delivery.co_locate(placed_to_send) if co_located else placed_to_send
-    numbered = batching.number_batches(to_number, batch_size, INTERVAL, order, broadcast_offsets=co_located)
+    # Only used by callers that ask which records went out; the columns that they don't select are not read.
+    numbered = delivery.in_batches(to_send, batch_size, order)
     if n_due == 0:
-        empty = spark.createDataFrame([], schemas.BATCH_RECEIPTS)
+        empty = spark.createDataFrame([], schemas.DELIVERY_RECEIPTS)
         return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
                           delivered=numbered.limit(0), revisions=store.appended(), n_due=0)
 
-    receipts = delivery.deliver(numbered, processor, job_name, order, payload, log.new_pass_path(),
-                                co_located=co_located)
-
+    receipts = delivery.deliver(to_send, processor, job_name, batch_size, order, payload, log.new_pass_path())
     delivered = numbered.join(receipts.select(*ATTEMPT, "batch_no"), on=[*ATTEMPT, "batch_no"], how="left_semi")
-    revisions = _revisions(data_type, attempted, placed, numbered, receipts, ids, now)
-    store.append(revisions)
+    # An interval that was sent from its start has as many records as its receipts say.
+    # Only resumed ones are counted again, by their ids.
+    resumed = None
+    if span["resumed"]:
+        whole = placed.where(F.col("last_event").isNotNull()).select(*INTERVAL, *order).distinct()
+        resumed = whole.groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("_count"))
+    store.append(_revisions(data_type, attempted, resumed, receipts, now))
     stored = store.appended()
 
     if raise_on_change:
@@ -232,27 +221,22 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
                       revisions=stored, n_due=n_due)
 
 
-def _revisions(data_type: str, attempted: DataFrame, placed: DataFrame, numbered: DataFrame, receipts: DataFrame,
-               ids: list[str], now) -> DataFrame:
-    """New ledger rows for every attempted interval, from the stored receipts."""
+def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None, receipts: DataFrame, now) -> DataFrame:
+    """New ledger rows for every attempted interval, from the stored receipts.
+
+    ``resumed`` has the record counts of intervals that were not sent from their start.
+    """
     offsets = checkpoints.with_batch_offsets(receipts)
-    acks = offsets.where(~F.col("handshake_required"))
-    if data_type == schemas.EVENTS:
-        acks = acks.where(F.col("ack_event_id").isNotNull()).withColumnRenamed("ack_event_id", "event_id")
-    else:
-        acks = acks.where(F.col("ack_session_alias").isNotNull() & F.col("ack_sequence").isNotNull())
-        acks = acks.withColumnsRenamed(
-            {"ack_session_alias": "session_alias", "ack_direction": "direction", "ack_sequence": "sequence"}
-        )
-    acks = acks.select(*ATTEMPT, "batch_no", "n_sent", *ids)
-    batch_rows = numbered.select(*ATTEMPT, "batch_no", *ids, "ts")
-    cond = [acks[c] == batch_rows[c] for c in [*ATTEMPT, "batch_no"]] + [acks[c].eqNullSafe(batch_rows[c]) for c in ids]
-    matched = acks.join(batch_rows, on=cond, how="inner").select(
-        *[acks[c] for c in ATTEMPT], acks["batch_no"], acks["n_sent"], *[acks[c] for c in ids], batch_rows["ts"]
+    matched = offsets.where(F.col("ack_ts").isNotNull()).select(
+        *ATTEMPT, "batch_no", "n_sent", F.col("ack_ts").alias("ts"), F.col("ack_event_id").alias("event_id"),
+        F.col("ack_session_alias").alias("session_alias"), F.col("ack_direction").alias("direction"),
+        F.col("ack_sequence").alias("sequence"),
     )
-
     outcome = checkpoints.delivery_outcomes(receipts).select(*ATTEMPT, "outcome")
-    counts = placed.groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("_count"))
+    counts = receipts.groupBy(*INTERVAL).agg(F.sum("n_records").alias("_count"))
+    if resumed is not None:
+        started = attempted.where(F.col("last_event").isNull()).select(*INTERVAL)
+        counts = counts.join(started, on=INTERVAL, how="left_semi").unionByName(resumed)
 
     if data_type == schemas.EVENTS:
         last = matched.groupBy(*ATTEMPT).agg(

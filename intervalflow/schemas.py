@@ -134,6 +134,8 @@ BATCH_RECEIPTS = T.StructType(
     ]
 )
 RECEIPT_COLUMNS = [f.name for f in BATCH_RECEIPTS.fields]
+#: A delivery also stores the time of the acknowledged record if the batch held it.
+DELIVERY_RECEIPTS = T.StructType([*BATCH_RECEIPTS.fields, T.StructField("ack_ts", T.TimestampType())])
 
 JOB_SETTINGS = T.StructType(
     [

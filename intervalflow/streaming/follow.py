@@ -147,7 +147,7 @@ class Follower:
             return None
         keys = self.spark.createDataFrame([self.key], KEY)
         result = bf.run_pass(
-            self.staged(), self.data_type, keys, self.store, self.log, self.processor, job_name=self.job_name,
+            self._read("staged", self.source_schema), self.data_type, keys, self.store, self.log, self.processor, job_name=self.job_name,
             start=self.start, end=None, length=self.length, batch_size=self.batch_size, now=clock, lag=self.lag,
             recheck_after=None, arrival_lag=self.lag,
         )

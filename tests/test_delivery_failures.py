@@ -40,7 +40,7 @@ def message_batches(spark, start="2025-02-03 00:00:00"):
         F.lit("p").alias("processor_name"), F.lit("1").alias("processor_version"), F.lit("MESSAGES").alias("data_type"),
         F.timestamp_micros(F.unix_micros(F.to_timestamp(F.lit(start + "+00:00")))).alias("interval_start"), F.lit(1).cast("long").alias("attempt"),
         F.expr("id div 2").alias("batch_no"), F.lit("a").alias("session_alias"), F.lit("FIRST").alias("direction"),
-        (F.col("id") + FIRST).alias("sequence"),
+        (F.col("id") + FIRST).alias("sequence"), F.timestamp_seconds(F.col("id")).alias("ts"),
     )
     return rows
 
@@ -48,7 +48,7 @@ def message_batches(spark, start="2025-02-03 00:00:00"):
 def receipts(spark, processor, **kwargs):
     path = new_run_dir(spark, "receipts") + "/r"
     columns = ["session_alias", "direction", "sequence"]
-    found = delivery.deliver(message_batches(spark, **kwargs), processor, "job", ["sequence"], columns, path)
+    found = delivery.deliver(message_batches(spark, **kwargs), processor, "job", 2, ["ts", "sequence"], columns, path)
     return {r["batch_no"]: r for r in found.collect()}
 
 
