@@ -190,12 +190,9 @@ WHERE least(f + (i + 1) * INTERVAL 1 HOUR, {sql.ts("2025-03-03 00:00:00")})
 def replay_unfinished_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per EVENTS key, the month's events outside that key's processed intervals."""
     events = tables.placeable_events(tables.read_events(spark, folder), "event_id", "ts")
-    from intervalflow.functions import time as tf
-
-    in_range = events.where((F.col("ts") >= tf.ts_lit(MONTH_START)) & (F.col("ts") < tf.ts_lit(MONTH_END)))
     ledger_rows = _ledger(spark, folder)
     current = ledger.current_state(ledger_rows)
-    missing = ledger.replay_for_version(in_range, current, ledger.keys_of(ledger_rows), schemas.EVENTS)
+    missing = ledger.replay_for_version(events, current, ledger.keys_of(ledger_rows), schemas.EVENTS, MONTH_START, MONTH_END)
     return missing.select(*KEY, "event_id", "ts")
 
 

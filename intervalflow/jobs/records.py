@@ -186,28 +186,42 @@ PAGE_CURSOR_RANK = 10
 PAGE_SIZE = 25
 
 
-def next_event_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The page of 25 events of one interval after its 10th event, oldest first.
+def _next_page(records: DataFrame, ids: list[str], order: list[str], size: int) -> DataFrame:
+    """The page of ``size`` records of one interval after its 10th record, oldest first.
 
-    The cursor is looked up with a top-k of ``PAGE_CURSOR_RANK`` rows; the page
-    is a keyset filter on (ts, event_id) followed by another top-k, so neither
-    step sorts the interval.
+    The 10th record is found with a top-k and the page starts after its id, as a
+    provider is asked for it. A second top-k takes the page, so neither step sorts the interval.
     """
-    events = tables.placeable_events(tables.read_events(spark, folder), "event_id", "ts")
-    in_interval = events.where((F.col("ts") >= tf.ts_lit(PAGE_START)) & (F.col("ts") < tf.ts_lit(PAGE_END)))
-    head = (
-        in_interval.orderBy(*schemas.EVENT_ORDER)
-        .limit(PAGE_CURSOR_RANK)
-        .select(F.unix_micros("ts").alias("ts_us"), "event_id")
-        .collect()
-    )
+    in_interval = records.where((F.col("ts") >= tf.ts_lit(PAGE_START)) & (F.col("ts") < tf.ts_lit(PAGE_END)))
+    head = in_interval.orderBy(*order).limit(PAGE_CURSOR_RANK).select(*ids).collect()
     if len(head) == PAGE_CURSOR_RANK:
-        cursor = head[-1]
-        cursor_ts = F.timestamp_micros(F.lit(cursor["ts_us"]))
-        in_interval = batching.after_cursor(in_interval, cursor_ts, F.lit(cursor["event_id"]))
-    return batching.page(in_interval, PAGE_SIZE, schemas.EVENT_ORDER).select("position", "event_id", "ts")
+        in_interval = batching.after_cursor(in_interval, batching.cursor_of(in_interval, head[-1].asDict(), order))
+    return batching.page(in_interval, size, order).select("position", *ids, "ts")
+
+
+def next_event_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The page of 25 events of one interval after its 10th event, oldest first."""
+    events = tables.placeable_events(tables.read_events(spark, folder), "event_id", "ts")
+    return _next_page(events, schemas.EVENT_ID, schemas.EVENT_ORDER, PAGE_SIZE)
 
 
+def next_message_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The page of 300 messages, of all sessions, after an interval's 10th message."""
+    messages = tables.placeable_messages(tables.read_messages(spark, folder), "ts")
+    return _next_page(messages, schemas.MESSAGE_ID, schemas.MESSAGE_ORDER, MESSAGE_BATCH)
+
+
+NEXT_MESSAGE_PAGE_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT session_alias, direction, sequence, ts FROM session_messages
+  WHERE ts >= {sql.ts("2025-02-10 06:00:00")} AND ts < {sql.ts("2025-02-10 12:00:00")}
+),
+r AS (SELECT *, row_number() OVER (ORDER BY {sql.MESSAGE_ORDER}) AS rk FROM m),
+c AS (SELECT CASE WHEN count(*) >= 10 THEN 10 ELSE 0 END AS skip FROM m)
+SELECT CAST(rk - skip AS BIGINT) AS position, session_alias, direction, sequence, ts
+FROM r, c WHERE rk > skip AND rk <= skip + 300
+"""
+
 NEXT_EVENT_PAGE_SQL = f"""
 WITH ev AS (
   SELECT DISTINCT event_id, ts FROM test_events

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intervalflow.functions import time as tf
@@ -81,13 +81,30 @@ def batch_progress(batches: DataFrame, group: list[str], order: list[str], last_
     return per_batch.withColumn("n_sent", F.sum("n_records").over(running).cast("long"))
 
 
-def after_cursor(records: DataFrame, cursor_ts, cursor_id, ts_col: str = "ts", id_col: str = "event_id"):
-    """Records strictly after ``(cursor_ts, cursor_id)`` in (ts, id) order.
+def after_cursor(records: DataFrame, cursor: dict[str, Column]) -> DataFrame:
+    """Records strictly after a cursor that gives a value for each order column.
 
-    Written in ``OR`` form so the time bound is pushed to the scan.
+    The columns count in the order of ``cursor``, nulls first. The bound on the
+    first one, the record time, is stated by itself so that it reaches the scan.
     """
-    ts, rid = F.col(ts_col), F.col(id_col)
-    return records.where((ts > cursor_ts) | ((ts == cursor_ts) & (rid > cursor_id)))
+    after, equal = F.lit(False), F.lit(True)
+    for name, value in cursor.items():
+        greater = F.coalesce(F.col(name) > value, value.isNull() & F.col(name).isNotNull())
+        after = after | (equal & greater)
+        equal = equal & F.col(name).eqNullSafe(value)
+    first = next(iter(cursor))
+    return records.where(F.col(first) >= cursor[first]).where(after)
+
+
+def cursor_of(records: DataFrame, record_id: dict, order: list[str]) -> dict[str, Column] | None:
+    """The cursor of the record with this id, whose time is looked up; None if there is none."""
+    named = F.lit(True)
+    for name, value in record_id.items():
+        named = named & F.col(name).eqNullSafe(F.lit(value))
+    found = records.where(named).select(F.unix_micros(order[0]).alias("micros")).first()
+    if found is None:
+        return None
+    return {order[0]: F.timestamp_micros(F.lit(found["micros"]))} | {name: F.lit(record_id[name]) for name in order[1:]}
 
 
 def page(records: DataFrame, batch_size: int, order: list[str]) -> DataFrame:

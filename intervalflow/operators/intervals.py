@@ -34,19 +34,6 @@ FALLBACK_BUCKET = dt.timedelta(minutes=1)
 BROADCAST_INTERVAL_ROWS = 2_000_000
 
 
-def broadcast_if_small(intervals: DataFrame, max_rows: int = BROADCAST_INTERVAL_ROWS) -> DataFrame:
-    """Mark an interval-side table for broadcast when a count proves it small.
-
-    The interval side is derived from the ledger or a tiling, so counting it is
-    cheap next to the records; a proven-small side is broadcast, which keeps
-    the records from being shuffled at all. A larger side is left to a
-    shuffled join on the bucket, where adaptive execution splits skewed
-    buckets.
-    """
-    n = intervals.limit(max_rows + 1).count()
-    return F.broadcast(intervals) if n <= max_rows else intervals
-
-
 def check_range(start, end, length: dt.timedelta) -> None:
     """Reject a bounded range that is inverted or shorter than one interval."""
     if length <= dt.timedelta(0):
@@ -94,16 +81,6 @@ def _tiles(spark: SparkSession, start_us: int, n: int, length: dt.timedelta, end
     )
 
 
-def settled_intervals(intervals: DataFrame, now, lag: dt.timedelta) -> DataFrame:
-    """Intervals whose end is at or before the horizon ``now - lag``.
-
-    This is the feeder's watermark: it follows the clock, not the largest
-    record time seen, so empty intervals settle too.
-    """
-    horizon = tf.as_utc(now) - lag
-    return intervals.where(F.col("interval_end") <= tf.ts_lit(horizon))
-
-
 def scan_range(records: DataFrame, start, end, ids: list[str], ts_col: str = "ts") -> DataFrame:
     """Records with ``start <= ts < end``, full payloads, each record once.
 

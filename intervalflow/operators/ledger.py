@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from intervalflow import schemas
 from intervalflow.functions import time as tf
+from intervalflow.operators.intervals import check_range, interval_count, records_for_intervals
 
 KEY = schemas.KEY
 INTERVAL = [*KEY, "interval_start"]
@@ -98,8 +99,6 @@ def tile_keys(keys: DataFrame, start, end, length: dt.timedelta) -> DataFrame:
 
     Generated per key with ``sequence`` + ``explode``, not by a join.
     """
-    from intervalflow.operators.intervals import check_range, interval_count
-
     check_range(start, end, length)
     n = interval_count(start, end, length)
     length_us = tf.duration_micros(length)
@@ -276,70 +275,41 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.INTERVAL_LEDGER)
 
 
-# Above this many keys the per-key copy of the records is made with a join on
-# the data type instead of an inline list of keys.
-INLINE_KEYS_LIMIT = 10_000
-
-
 def keys_of(ledger: DataFrame, data_type: str | None = None) -> DataFrame:
     rows = ledger if data_type is None else ledger.where(F.col("data_type") == F.lit(data_type))
     return rows.select(*KEY).distinct()
 
 
-def per_key(records: DataFrame, keys: DataFrame, data_type: str) -> DataFrame:
-    """One copy of each record for every key of ``data_type``.
+def unfinished_ranges(current: DataFrame, keys: DataFrame, start, end) -> DataFrame:
+    """The parts of ``[start, end)`` that no processed interval of a key covers.
 
-    A small key list (checked by count) is inlined as a literal array and
-    exploded, which needs no join; a larger one is joined on the data type.
+    Returned as ``interval_start`` and ``interval_end`` per key; a key's ranges
+    don't overlap. Works on ledger rows only.
     """
-    keys = keys.where(F.col("data_type") == F.lit(data_type)).select(*KEY).distinct()
-    listed = keys.limit(INLINE_KEYS_LIMIT + 1).collect()
-    if len(listed) <= INLINE_KEYS_LIMIT:
-        literal = F.array(*[F.struct(*[F.lit(r[k]).alias(k) for k in KEY]) for r in listed]) if listed else None
-        if literal is None:
-            return records.select(*[F.lit(None).cast("string").alias(k) for k in KEY], "*").limit(0)
-        return records.select(F.explode(literal).alias("_key"), "*").select(
-            *[F.col(f"_key.{k}").alias(k) for k in KEY], *records.columns
-        )
-    return records.withColumn("data_type", F.lit(data_type)).join(keys, on="data_type", how="inner")
+    lo, hi = tf.ts_lit(start), tf.ts_lit(end)
+    done = current.where(F.col("processed") & (F.col("interval_start") < hi)).select(
+        *KEY, "interval_start", "interval_end"
+    )
+    # An empty interval at the end of the range closes each key's last free part.
+    closed = done.unionByName(keys.select(*KEY, hi.alias("interval_start"), hi.alias("interval_end")).distinct())
+    earlier = Window.partitionBy(*KEY).orderBy("interval_start").rowsBetween(Window.unboundedPreceding, -1)
+    free_from = F.greatest(lo, F.max("interval_end").over(earlier))
+    free = closed.select(*KEY, free_from.alias("_from"), F.col("interval_start").alias("interval_end"))
+    return free.where(F.col("_from") < F.col("interval_end")).select(
+        *KEY, F.col("_from").alias("interval_start"), "interval_end"
+    )
 
 
-def replay_for_version(records: DataFrame, current: DataFrame, keys: DataFrame, data_type: str,
-                       bucket: dt.timedelta = dt.timedelta(hours=1), ts_col: str = "ts") -> DataFrame:
-    """Per key, the records that lie in no processed interval of that key.
+def replay_for_version(records: DataFrame, current: DataFrame, keys: DataFrame, data_type: str, start, end) -> DataFrame:
+    """Per key, the records of ``[start, end)`` that lie in no processed interval of that key.
 
     A new processor name or version has no intervals, so all records come back
     and history is replayed from the start; other keys' progress never counts.
-    Records in gaps between stored intervals are returned. The test against
-    processed intervals is an anti join on (key, time bucket) plus the exact
-    range predicate, so no record is compared with every interval.
+    Records in gaps between stored intervals are returned. Records are joined
+    to the unfinished ranges, so the work follows what is left to do.
     """
-    bucket_us = tf.duration_micros(bucket)
-    done = current.where(F.col("processed") & (F.col("data_type") == F.lit(data_type))).select(
-        *[F.col(k).alias(f"_d_{k}") for k in KEY],
-        F.col("interval_start").alias("_d_start"),
-        F.col("interval_end").alias("_d_end"),
-        F.explode(
-            F.sequence(
-                F.floor(tf.micros("interval_start") / bucket_us).cast("long"),
-                F.floor((tf.micros("interval_end") - 1) / bucket_us).cast("long"),
-            )
-        ).alias("_d_bucket"),
-    ).where(F.col("_d_end") > F.col("_d_start"))
-    keyed = per_key(records, keys, data_type).withColumn(
-        "_bucket", F.floor(tf.micros(ts_col) / bucket_us).cast("long")
-    )
-    cond = [keyed[k] == done[f"_d_{k}"] for k in KEY] + [
-        keyed["_bucket"] == done["_d_bucket"],
-        keyed[ts_col] >= done["_d_start"],
-        keyed[ts_col] < done["_d_end"],
-    ]
-    from intervalflow.operators.intervals import broadcast_if_small
-
-    done = broadcast_if_small(done)
-    cond = [keyed[k] == done[f"_d_{k}"] for k in KEY] + [
-        keyed["_bucket"] == done["_d_bucket"],
-        keyed[ts_col] >= done["_d_start"],
-        keyed[ts_col] < done["_d_end"],
-    ]
-    return keyed.join(done, on=cond, how="left_anti").drop("_bucket")
+    typed = keys.where(F.col("data_type") == F.lit(data_type))
+    mine = current.where(F.col("data_type") == F.lit(data_type))
+    in_range = records.where((F.col("ts") >= tf.ts_lit(start)) & (F.col("ts") < tf.ts_lit(end)))
+    placed = records_for_intervals(in_range, unfinished_ranges(mine, typed, start, end))
+    return placed.select(*KEY, *records.columns)

@@ -212,11 +212,9 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
 
     if raise_on_change:
         changed = checkpoints.delivery_outcomes(receipts).where(F.col("outcome") == F.lit("superseded"))
-        first = changed.select("new_name", "new_version").limit(1).collect()
+        first = changed.select("processor_name", "processor_version", "new_name", "new_version").first()
         if first:
-            raise ProcessorChanged(
-                f"processor now reports {first[0]['new_name']!r} {first[0]['new_version']!r}; ledger saved"
-            )
+            raise ProcessorChanged("processor {!r} {!r} now reports {!r} {!r}; ledger saved".format(*first))
     return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=receipts, delivered=delivered,
                       revisions=stored, n_due=n_due)
 

@@ -67,19 +67,6 @@ def placeable_messages(messages: DataFrame, *columns: str) -> DataFrame:
     return messages.where(F.col("ts").isNotNull()).select(*cols).distinct()
 
 
-def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Drop exact repeats of rows whose ``key`` columns identify them."""
-    return df.dropDuplicates(key)
-
-
 def message_id(alias="session_alias", direction="direction", sequence="sequence"):
     """Text id of a message: ``alias:direction:sequence``; null if a part is null."""
     return F.concat(F.col(alias), F.lit(":"), F.col(direction), F.lit(":"), F.col(sequence).cast("string"))
-
-
-def record_order(data_type: str) -> list[str]:
-    return schemas.EVENT_ORDER if data_type == schemas.EVENTS else schemas.MESSAGE_ORDER
-
-
-def record_id_columns(data_type: str) -> list[str]:
-    return schemas.EVENT_ID if data_type == schemas.EVENTS else schemas.MESSAGE_ID

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from intervalflow.jobs import coverage, feeding, loading, progress, receipts, records
+from intervalflow.jobs import coverage, feeding, loading, progress, receipts, records, reruns
 from tests import compare
 
 CASES = {
@@ -18,6 +18,11 @@ CASES = {
     "number_event_batches": (records.number_event_batches, records.NUMBER_EVENT_BATCHES_SQL),
     "event_batch_progress": (records.event_batch_progress, records.EVENT_BATCH_PROGRESS_SQL),
     "next_event_page": (records.next_event_page, records.NEXT_EVENT_PAGE_SQL),
+    "next_message_page": (records.next_message_page, records.NEXT_MESSAGE_PAGE_SQL),
+    "replay_for_new_version": (reruns.replay_for_new_version, reruns.REPLAY_FOR_NEW_VERSION_SQL),
+    "restart_after_upgrade": (reruns.restart_after_upgrade, reruns.RESTART_AFTER_UPGRADE_SQL),
+    "repeated_deliveries": (reruns.repeated_deliveries, reruns.REPEATED_DELIVERIES_SQL),
+    "report_with_rechecks": (reruns.report_with_rechecks, reruns.REPORT_WITH_RECHECKS_SQL),
     "ledger_interval_events": (records.ledger_interval_events, records.LEDGER_INTERVAL_EVENTS_SQL),
     "read_ledger_range": (progress.read_ledger_range, progress.READ_LEDGER_RANGE_SQL),
     "compact_ledger": (progress.compact_ledger, progress.COMPACT_LEDGER_SQL),
