@@ -21,6 +21,7 @@ from intervalflow.plans import backfill as bf
 from intervalflow.plans.ledger_store import LedgerStore
 from intervalflow.session import new_run_dir
 from intervalflow.sources import tables
+from intervalflow.streaming.follow import Follower
 
 KEY = schemas.KEY
 MONTH_START = "2025-02-03T00:00:00Z"
@@ -204,6 +205,50 @@ SELECT g.interval_start, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_deliveries, co
 FROM grid g LEFT JOIN per_event USING (interval_start) GROUP BY g.interval_start
 """
 
+INDEXER = ("msg-index-00", "1.1.0")
+CATCH_UP_CLOCK = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+
+
+def continue_with_new_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart an open-ended messages job from its stored ledger with intervals of 5 hours.
+
+    Intervals left open are delivered within their stored bounds, then full new ones follow
+    the last stored one up to the lagged clock. Returns each delivered interval.
+    """
+    root = new_run_dir(spark, "continued")
+    follower = Follower(spark, f"{root}/job", feeding.AckLastProcessor(*INDEXER), job_name=feeding.JOB_NAME,
+                        data_type=schemas.MESSAGES, start=MONTH_START, length=dt.timedelta(hours=5), lag=feeding.LAG,
+                        batch_size=300, clock=lambda: CATCH_UP_CLOCK,
+                        stored_ledgers=(tables.table_path(folder, "interval_ledger"),))
+    stream = tables.stream_table(spark, folder, "session_messages")
+    follower.start_stream(stream, f"{root}/checkpoint", availableNow=True).awaitTermination()
+    stored = ledger.read_ledger(tables.read_ledger_table(spark, folder), key=follower.key)
+    known = stored.select("interval_start", F.lit(False).alias("is_new"))
+    finished = follower.store.appended().where("processed")
+    return finished.join(known, on="interval_start", how="left").select(
+        "interval_start", "interval_end", F.coalesce("is_new", F.lit(True)).alias("is_new"), F.col("n_records").alias("n_delivered")
+    )
+
+
+CONTINUE_WITH_NEW_LENGTH_SQL = f"""
+WITH mine AS (
+  SELECT * FROM ({sql.CURRENT_LEDGER})
+  WHERE processor_name = 'msg-index-00' AND processor_version = '1.1.0' AND data_type = 'MESSAGES'
+    AND interval_start >= {sql.ts("2025-02-03 00:00:00")} AND interval_start < {sql.ts("2025-03-04 23:00:00")}
+),
+o AS (SELECT coalesce(max_by(interval_end, interval_start), {sql.ts("2025-02-03 00:00:00")}) AS f FROM mine),
+due AS (
+  SELECT interval_start, interval_end, false AS is_new FROM mine WHERE NOT processed
+  UNION ALL
+  SELECT f + i * INTERVAL 5 HOUR, f + (i + 1) * INTERVAL 5 HOUR, true
+  FROM o, range(0, 200) r(i) WHERE f + (i + 1) * INTERVAL 5 HOUR <= {sql.ts("2025-03-04 23:00:00")}
+),
+m AS (SELECT DISTINCT session_alias, direction, sequence, ts FROM session_messages
+      WHERE ts IS NOT NULL AND ingested_at <= {sql.ts("2025-03-05 00:00:00")})
+SELECT interval_start, interval_end, is_new, count(m.ts) AS n_delivered
+FROM due LEFT JOIN m ON ts >= interval_start AND ts < interval_end GROUP BY ALL
+"""
+
 REPORT_KEY = ("report-proc", "1")
 REPORT_CLOCKS = ("2025-02-17T01:00:00Z", "2025-02-21T01:00:00Z")
 

@@ -165,15 +165,18 @@ def extend_intervals(ledger: DataFrame, keys: DataFrame, start, end, length: dt.
     ``[start, end)``, processed or not; a key without one starts at ``start``.
     New intervals follow in steps of ``length`` (a new length applies from
     there on), the last is cut short at ``end``, and none ends after the
-    horizon ``now - lag``. Earlier gaps are not filled.
+    horizon ``now - lag``. Without an ``end`` there are only full intervals.
+    Earlier gaps are not filled.
     """
     if length <= dt.timedelta(0):
         raise ValueError(f"interval length must be positive, got {length}")
-    start_us, end_us = tf.to_micros(start), tf.to_micros(end)
+    start_us = tf.to_micros(start)
     horizon_us = tf.to_micros(now) - tf.duration_micros(lag)
     length_us = tf.duration_micros(length)
+    # A full interval that ends by the horizon is never cut at this end.
+    end_us = tf.to_micros(end) if end is not None else max(start_us, horizon_us) + length_us
     in_range = ledger.where(
-        (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end))
+        (tf.micros("interval_start") >= F.lit(start_us)) & (tf.micros("interval_start") < F.lit(end_us))
     )
     last = in_range.groupBy(*KEY).agg(
         F.max_by("interval_end", F.struct("interval_start", "revision")).alias("_last_end")

@@ -98,17 +98,18 @@ def _order(data_type: str) -> list[str]:
     return schemas.EVENT_ORDER if data_type == schemas.EVENTS else schemas.MESSAGE_ORDER
 
 
+def _starts_in(start, end):
+    return (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end))
+
+
 def prepare_intervals(store: LedgerStore, keys: DataFrame, *, start, end, length: dt.timedelta, now,
                       lag: dt.timedelta, recheck_after: dt.timedelta | None) -> None:
     """Reopen stale intervals (when ``recheck_after`` is set) and register new ones."""
     rows = store.read().join(keys, on=KEY, how="left_semi")
-    current = ledger.current_state(rows)
-    in_range = current.where(
-        (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end))
-    )
     fresh = ledger.extend_intervals(rows, keys, start, end, length, now, lag)
     changes = ledger.register_intervals(rows, fresh, now)
     if recheck_after is not None:
+        in_range = ledger.current_state(rows).where(_starts_in(start, end))
         changes = ledger.reopen_stale(in_range, now, recheck_after).unionByName(changes)
     # One write for both kinds of revision: reopened intervals already have
     # rows, registered ones have none, so the two sets never share an interval.
@@ -124,7 +125,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
 
     ``records`` are the records of that type. Copies are sent once; records without a time belong nowhere.
     ``recheck_after`` None means open-ended mode: finished intervals are never
-    reopened. ``end`` None means intervals run up to the horizon only.
+    reopened. ``end`` None means full intervals up to the horizon ``now - lag``,
+    continued from the key's last stored one; it goes with ``recheck_after`` None.
     ``arrival_lag`` set means an interval takes only the records that arrived
     (``ingested_at``) by its settling time ``interval_end + arrival_lag``.
     """
@@ -133,20 +135,9 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     payload = payload or records.columns
     keys = keys.select(*KEY).distinct()
 
-    if end is None:
-        horizon = tf.as_utc(now) - lag
-        end_eff = tf.as_utc(start) + ((horizon - tf.as_utc(start)) // length) * length
-    else:
-        end_eff = end
-    if tf.as_utc(end_eff) > tf.as_utc(start):
-        prepare_intervals(store, keys, start=start, end=end_eff, length=length, now=now, lag=lag,
-                          recheck_after=recheck_after)
-
+    prepare_intervals(store, keys, start=start, end=end, length=length, now=now, lag=lag, recheck_after=recheck_after)
     current = ledger.current_state(store.read().join(keys, on=KEY, how="left_semi"))
-    in_range = current.where(
-        (F.col("interval_start") >= tf.ts_lit(start)) & (F.col("interval_start") < tf.ts_lit(end_eff))
-    )
-    due = in_range.where(~F.col("processed"))
+    due = current.where(_starts_in(start, end if end is not None else tf.as_utc(now) - lag) & ~F.col("processed"))
     # The span of the due intervals (one small aggregate over the ledger)
     # becomes literal time ranges on the receipt log and on the records, so a
     # pass reads only the part of either that it can touch, however long the

@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one of the feeder's tables as a stream of its files.
+
+    The path is given as a pattern, since a stream can't be read from the plain path of a single file."""
+    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "test_events")
 

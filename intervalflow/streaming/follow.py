@@ -16,8 +16,12 @@ Settling is the backfill pass in open-ended mode, so receipts are written once
 and the ledger gets one revision per completed interval. A stream restarted
 from its checkpoint replays at most the unfinished micro-batch; intervals
 already completed are not due again, and an interval that was being delivered
-resumes after its stored checkpoint. ``settle_until`` settles on an explicit
-clock, so an idle stream can still settle intervals as time passes.
+resumes after its stored checkpoint.
+
+In live use the job is given a ``clock``, such as the wall clock. An interval then
+takes all records that were read when it settles. ``with_heartbeat`` makes an idle
+stream trigger too, so that intervals settle as time passes. Without a ``clock`` the
+job replays arrival times.
 
 Inside a micro-batch only intervals whose settling time is strictly before the
 clock are settled, because rows with an arrival time equal to the clock may
@@ -28,6 +32,7 @@ drained or on a timer) includes the clock itself.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +47,15 @@ from intervalflow.plans.ledger_store import LedgerStore
 
 KEY = schemas.KEY
 ONE_MICROSECOND = dt.timedelta(microseconds=1)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The stream with an empty row a second, so that it triggers without new records.
+
+    The job ignores these rows, as they have no time."""
+    ticks = stream.sparkSession.readStream.format("rate").load()
+    return stream.unionByName(ticks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema]))
 
 
 class Follower:
@@ -49,7 +63,8 @@ class Follower:
 
     def __init__(self, spark: SparkSession, root: str, processor: delivery.Processor, *, job_name: str,
                  data_type: str, start, length: dt.timedelta = dt.timedelta(hours=1),
-                 lag: dt.timedelta = dt.timedelta(hours=1), batch_size: int = 300):
+                 lag: dt.timedelta = dt.timedelta(hours=1), batch_size: int = 300,
+                 clock: Callable[[], dt.datetime] | None = None, stored_ledgers: tuple[str, ...] = ()):
         bf.check_job(data_type, start, None, length, batch_size)
         self.spark = spark
         self.root = root.rstrip("/")
@@ -60,17 +75,18 @@ class Follower:
         self.length = length
         self.lag = lag
         self.batch_size = batch_size
+        self.now = clock
         self.ids = schemas.EVENT_ID if data_type == schemas.EVENTS else schemas.MESSAGE_ID
         info = processor.connect(job_name)
         self.key = (info.name, info.version, data_type)
-        self.store = LedgerStore(spark, f"{self.root}/ledger")
+        self.store = LedgerStore(spark, f"{self.root}/ledger", stored_ledgers)
         self.log = bf.ReceiptLog(spark, f"{self.root}/receipts")
         self.source_schema = schemas.TEST_EVENTS if data_type == schemas.EVENTS else schemas.SESSION_MESSAGES
         self.late_schema = T.StructType([*self.source_schema.fields, T.StructField("interval_start", T.TimestampType())])
         # Empty first folders keep every table readable before the first micro-batch.
         for name, schema in (("staged", self.source_schema), ("late", self.late_schema), ("clock", "clock timestamp")):
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._folder(name, -1))
-        self._done_until = None
+        self._next_end: dt.datetime | None = tf.as_utc(start) + length if not stored_ledgers else None
         self._clock_us: int | None = None
 
     # -- tables -----------------------------------------------------------
@@ -100,7 +116,7 @@ class Follower:
             self._clock_us = rows[0]["c"] if rows else None
         if self._clock_us is None:
             return None
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=self._clock_us)
+        return EPOCH + dt.timedelta(microseconds=self._clock_us)
 
     # -- micro-batches ----------------------------------------------------
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -116,6 +132,9 @@ class Follower:
             self._write_late(rows, batch_id)
         finally:
             rows.unpersist()
+        if self.now is not None:
+            self.settle_until(self.now())
+            return
         previous = self._clock_us
         if previous is None:
             self.clock()
@@ -127,10 +146,25 @@ class Follower:
             self.settle_until(tf.as_utc(clock) - ONE_MICROSECOND)
 
     def _write_late(self, rows: DataFrame, batch_id: int) -> None:
-        placed = intervals.assign_open_intervals(rows, self.start, self.length)
-        settle_us = tf.duration_micros(self.length) + tf.duration_micros(self.lag)
-        late = placed.where(F.col("ingested_at") > tf.add_micros("interval_start", settle_us))
-        late.drop("interval_end").write.mode("overwrite").parquet(self._folder("late", batch_id))
+        """Store the rows that can't be delivered any more: their interval is finished, or
+        they arrived after its settling time. A copy of a delivered record that is read
+        after its interval finished is listed too.
+
+        A micro-batch that is replayed after a restart keeps its first list, as the
+        intervals finished since then may hold its rows."""
+        folder = self._folder("late", batch_id)
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        if done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
+            return
+        finished = ledger.read_ledger(self.store.read(), key=self.key).where("processed")
+        late = intervals.records_for_intervals(rows, finished.select("interval_start", "interval_end"))
+        late = late.select(*rows.columns, "interval_start")
+        if self.now is None:
+            placed = intervals.assign_open_intervals(rows, self.start, self.length)
+            settle_us = tf.duration_micros(self.length) + tf.duration_micros(self.lag)
+            overdue = placed.where(F.col("ingested_at") > tf.add_micros("interval_start", settle_us))
+            late = late.unionByName(overdue.drop("interval_end"))
+        late.write.mode("overwrite").parquet(folder)
 
     def settle_until(self, clock) -> bf.PassResult | None:
         """Settle every full interval whose settling time is at or before ``clock``.
@@ -139,20 +173,20 @@ class Follower:
         when no further interval has settled since.
         """
         horizon = tf.as_utc(clock) - self.lag
-        first = tf.as_utc(self.start)
-        if horizon < first + self.length:
-            return None
-        settled_end = first + ((horizon - first) // self.length) * self.length
-        if self._done_until is not None and settled_end <= self._done_until:
+        if self._next_end is not None and horizon < self._next_end:
             return None
         keys = self.spark.createDataFrame([self.key], KEY)
+        arrived = self._read("staged", self.source_schema).where(F.col("ingested_at") <= tf.ts_lit(clock))
         result = bf.run_pass(
-            self._read("staged", self.source_schema), self.data_type, keys, self.store, self.log, self.processor, job_name=self.job_name,
+            arrived, self.data_type, keys, self.store, self.log, self.processor, job_name=self.job_name,
             start=self.start, end=None, length=self.length, batch_size=self.batch_size, now=clock, lag=self.lag,
-            recheck_after=None, arrival_lag=self.lag,
+            recheck_after=None, arrival_lag=self.lag if self.now is None else None,
         )
-        if self.store.current().where(~F.col("processed")).isEmpty():
-            self._done_until = settled_end
+        state = ledger.read_ledger(self.store.read(), key=self.key)
+        last = state.agg(F.unix_micros(F.max_by("interval_end", "interval_start")).alias("end"),
+                         F.count_if(~F.col("processed")).alias("n_open")).first()
+        last_end = tf.as_utc(self.start) if last["end"] is None else EPOCH + dt.timedelta(microseconds=last["end"])
+        self._next_end = None if last["n_open"] else last_end + self.length
         return result
 
     def start_stream(self, stream: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:

@@ -22,6 +22,7 @@ CASES = {
     "replay_for_new_version": (reruns.replay_for_new_version, reruns.REPLAY_FOR_NEW_VERSION_SQL),
     "restart_after_upgrade": (reruns.restart_after_upgrade, reruns.RESTART_AFTER_UPGRADE_SQL),
     "repeated_deliveries": (reruns.repeated_deliveries, reruns.REPEATED_DELIVERIES_SQL),
+    "continue_with_new_length": (reruns.continue_with_new_length, reruns.CONTINUE_WITH_NEW_LENGTH_SQL),
     "report_with_rechecks": (reruns.report_with_rechecks, reruns.REPORT_WITH_RECHECKS_SQL),
     "ledger_interval_events": (records.ledger_interval_events, records.LEDGER_INTERVAL_EVENTS_SQL),
     "read_ledger_range": (progress.read_ledger_range, progress.READ_LEDGER_RANGE_SQL),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intervalflow import schemas
+from intervalflow.jobs import feeding
 from intervalflow.operators import delivery
 from intervalflow.session import new_run_dir
 from intervalflow.sources import ingest
@@ -156,3 +157,41 @@ def test_idle_stream_settles_as_the_clock_passes(spark):
     assert len(report) == before + 3
     # e9 and e10 arrived in time for the 04:00 and 05:00 intervals; 06:00 is empty.
     assert [report[at(m)] for m in (240, 300, 360)] == [(1, 0), (1, 0), (0, 0)]
+
+
+def test_idle_stream_settles_on_the_given_clock_and_lists_rows_read_too_late(spark):
+    """A heartbeat alone settles intervals; a row that is read after that, though it arrived in time, is listed."""
+    import time
+
+    from intervalflow.streaming.follow import with_heartbeat
+
+    root = new_run_dir(spark, "idle")
+    start = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(hours=1)]
+
+    def write(name, minutes):
+        rows = [{f.name: None for f in schemas.TEST_EVENTS.fields} | {
+            "event_id": f"{name}{m}", "ts": start + dt.timedelta(minutes=m), "ingested_at": start + dt.timedelta(minutes=m),
+            "attached_message_ids": []} for m in minutes]
+        spark.createDataFrame(rows, schemas.TEST_EVENTS).coalesce(1).write.mode("append").parquet(f"{root}/in")
+
+    def wait_until(found):
+        deadline = time.time() + 90
+        while not found() and time.time() < deadline:
+            time.sleep(0.5)
+        assert found()
+
+    write("a", [1, 2, 3])
+    follower = Follower(spark, f"{root}/job", feeding.AckLastProcessor("p", "1"), job_name="j", data_type="EVENTS", start=start,
+                        clock=lambda: times[-1])
+    stream = with_heartbeat(spark.readStream.schema(schemas.TEST_EVENTS).parquet(f"{root}/in"))
+    query = follower.start_stream(stream, f"{root}/checkpoint", processingTime="1 second")
+    try:
+        wait_until(lambda: follower.staged().count() == 3)
+        times.append(start + dt.timedelta(hours=2))
+        wait_until(lambda: not follower.store.current().where("processed").isEmpty())
+        write("b", [4])
+        wait_until(lambda: follower.late().count() == 1)
+    finally:
+        query.stop()
+    assert [(r["n_delivered"], r["n_missed"]) for r in follower.interval_report(times[-1]).collect()] == [(3, 1)]
