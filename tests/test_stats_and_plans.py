@@ -4,8 +4,12 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from intervalflow import schemas
 from intervalflow.jobs import feeding, progress, receipts, records, stats
+from intervalflow.operators import delivery
+from intervalflow.sources import tables
 from tests import compare
 
 
@@ -106,3 +110,12 @@ def test_positions_have_no_window_over_a_whole_interval(spark, folder):
 def test_receipts_are_read_back_not_recomputed(spark, folder):
     plan = _plan(feeding.deliver_event_batches(spark, folder))
     assert "MapInPandas" not in plan and "FileScan parquet" in plan
+
+
+def test_numbering_batches_shuffles_records_once(spark, folder):
+    """Delivery runs behind this plan without moving the records again."""
+    events = tables.read_events(spark, folder).select(
+        *[F.lit("x").alias(c) for c in schemas.KEY], F.date_trunc("hour", "ts").alias("interval_start"), F.lit(1).alias("attempt"), "*"
+    )
+    plan = _plan(delivery.in_batches(events, 25, schemas.EVENT_ORDER).sortWithinPartitions(*delivery.ATTEMPT, *schemas.EVENT_ORDER))
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
