@@ -1,9 +1,12 @@
-"""Removal of passages of three lines or more that stand elsewhere before.
+"""Removal of passages that stand elsewhere before: three lines or more, or about fifty words anywhere.
 
 Every window of three consecutive lines is hashed. Windows found more than once in
 the corpus keep their first occurrence, by document id and line; the lines covered
-by later ones are removed. A removed line always has an equal line further up, so
-no text disappears from the corpus altogether.
+by later ones are removed. What is left is compared again in windows of words, which
+finds passages inside long lines or across line ends. These windows begin at words
+chosen by the text around them, so that equal passages have equal windows wherever
+they stand. A removed line or word always has an equal one further up, so no text
+disappears from the corpus altogether.
 """
 
 from __future__ import annotations
@@ -14,50 +17,109 @@ from pyspark.sql import functions as F
 from intervalflow.llm.common import small_side, stored
 
 WINDOW_LINES = 3
+#: Repeated passages of so many words are always found.
+PASSAGE_WORDS = 50
+#: A window begins at one at least of so many neighbouring words, so up to one less can stay at either end of a passage.
+NEIGHBOURS = 8
+WINDOW_WORDS = PASSAGE_WORDS - NEIGHBOURS + 1
+SPACE = " \t\n\x0b\f\r"
+
+
+def hashed_windows(units: DataFrame, starts: Column, length: int) -> DataFrame:
+    """``(doc_id, at, high, low)``: the 128-bit hash of the ``length`` ``units`` from each start (from 0)."""
+
+    def hashed(at: Column) -> Column:
+        window = F.slice("units", at + 1, length)
+        return F.struct(at.alias("at"), F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+
+    hashes = F.when(F.size("units") >= length, F.transform(starts, hashed))
+    return units.select("doc_id", F.explode(hashes).alias("window")).select("doc_id", "window.*")
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """``(doc_id, at, high, low)``: the 128-bit hash of the lines from ``at`` (from 0)."""
-    lines = F.split("text", "\n")
-    starts = F.sequence(F.lit(1), F.size(lines) - (WINDOW_LINES - 1))
+    """The hashed windows of all runs of ``WINDOW_LINES`` lines."""
+    units = documents.select("doc_id", F.split("text", "\n").alias("units"))
+    return hashed_windows(units, F.sequence(F.lit(0), F.size("units") - WINDOW_LINES), WINDOW_LINES)
+
+
+def word_windows(documents: DataFrame) -> DataFrame:
+    """The hashed windows of ``WINDOW_WORDS`` words that begin at the lowest word hash among ``NEIGHBOURS`` words."""
+    words = documents.select("doc_id", F.split(F.rtrim("text", F.lit(SPACE)), r"\s+").alias("units")).where(F.size("units") >= WINDOW_WORDS)
+    units = words.select("doc_id", "units", F.transform("units", lambda word: F.xxhash64(word)).alias("hashes"))
+
+    def lowest(start: Column) -> Column:
+        near = F.slice("hashes", start, NEIGHBOURS)
+        return (start + F.array_position(near, F.array_min(near)) - 2).cast("int")
 
-    def both_hashes(start: Column) -> Column:
-        window = F.slice(lines, start, WINDOW_LINES)
-        return F.struct(F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+    chosen = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("hashes") - (NEIGHBOURS - 1)), lowest))
+    return hashed_windows(units, F.filter(chosen, lambda at: at <= F.size("hashes") - WINDOW_WORDS), WINDOW_WORDS)
 
-    hashes = F.transform(starts, both_hashes)
-    return documents.select(
-        "doc_id", F.posexplode(F.when(F.size(lines) >= WINDOW_LINES, hashes)).alias("at", "hash")
-    ).select("doc_id", "at", "hash.high", "hash.low")
+
+def later_windows(windows: DataFrame, label: str) -> DataFrame:
+    """``(covered_id, starts)``: where each document repeats a window that stands further up, in order."""
+    windows = stored(windows, f"{label}-windows")
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    repeated = stored(windows.groupBy("high", "low").agg(first, F.count("*").alias("times")).where("times > 1").drop("times"), f"repeated-{label}")
+    later = windows.join(small_side(repeated), ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
+    covered = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), f"covered-{label}")
+    return small_side(covered.withColumnRenamed("doc_id", "covered_id"), 100_000)
 
 
 def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, text, removed_lines)`` of every document, without its repeated passages.
 
-    Null texts stay null; texts of fewer than three lines, and rows without an id, stay
-    as they are. Of rows that share an id, each loses the lines of repeated windows.
+    ``removed_lines`` is the number of lines that the text has lost. Words are what
+    white space separates. Null texts and rows without an id stay as they are. Of rows
+    that share an id, each loses the places of repeated windows.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    windows = stored(line_windows(texts.where("doc_id IS NOT NULL")), "line-windows")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    repeated = stored(windows.groupBy("high", "low").agg(first, F.count("*").alias("times")).where("times > 1").drop("times"), "repeated-windows")
-    later = windows.join(small_side(repeated), ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
-    covered = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), "covered-lines")
-    return remove_covered(texts, small_side(covered.withColumnRenamed("doc_id", "covered_id"), 100_000))
-
-
-def remove_covered(texts: DataFrame, covered: DataFrame) -> DataFrame:
-    """Keep the lines between the merged windows that begin at ``starts``."""
-    lines, starts = F.split("text", "\n"), F.col("starts")
-    ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda at: at + WINDOW_LINES))
-    gaps = F.arrays_zip(ends.alias("begin"), F.concat(starts, F.array(F.size(lines))).alias("end"))
-    kept = F.flatten(F.transform(gaps, lambda gap: F.slice(lines, gap["begin"] + 1, F.greatest(F.lit(0), gap["end"] - gap["begin"]))))
-    return (
-        texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left")
-        .select("doc_id", "text", F.when(starts.isNotNull(), kept).alias("kept"), F.size(lines).alias("lines"))
-        .select(
-            "doc_id",
-            F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.concat_ws("\n", "kept")).alias("text"),
-            F.when(F.col("kept").isNull(), F.lit(0)).otherwise(F.col("lines") - F.size("kept")).alias("removed_lines"),
-        )
+    by_line = without_lines(texts, later_windows(line_windows(texts.where("doc_id IS NOT NULL")), "line"))
+    return without_words(by_line, later_windows(word_windows(by_line.where("doc_id IS NOT NULL")), "word"))
+
+
+def kept_runs(starts: Column, length: int, size: Column) -> Column:
+    """``begin`` and ``end`` of the runs of units between the merged windows that begin at ``starts``."""
+    ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda at: at + length))
+    return F.filter(F.arrays_zip(ends.alias("begin"), F.concat(starts, F.array(size)).alias("end")), lambda run: run["begin"] < run["end"])
+
+
+def run_of(units: Column, begin: Column, end: Column) -> Column:
+    return F.slice(units, begin + 1, end - begin)
+
+
+def opened(texts: DataFrame, covered: DataFrame, pattern: str, length: int) -> DataFrame:
+    """Add the ``units`` and the kept ``runs`` of covered documents; both are null for others."""
+    units = F.when(F.col("starts").isNotNull(), F.split("text", pattern))
+    joined = texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left").withColumn("units", units)
+    return joined.withColumn("runs", kept_runs(F.col("starts"), length, F.size("units")))
+
+
+def without_lines(texts: DataFrame, covered: DataFrame) -> DataFrame:
+    """Remove the lines of the windows that begin at ``starts``."""
+    kept = F.flatten(F.transform("runs", lambda run: run_of(F.col("units"), run["begin"], run["end"])))
+    return opened(texts, covered, "\n", WINDOW_LINES).select("doc_id", "text", "units", kept.alias("kept")).select(
+        "doc_id",
+        F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.concat_ws("\n", "kept")).alias("text"),
+        F.when(F.col("kept").isNull(), F.lit(0)).otherwise(F.size("units") - F.size("kept")).alias("removed_lines"),
+    )
+
+
+def without_words(texts: DataFrame, covered: DataFrame) -> DataFrame:
+    """Remove the words of the windows that begin at ``starts``; others keep the white space after them.
+
+    Where a removed passage held a line end, the words around it stay on separate lines.
+    """
+    units, runs = F.col("units"), F.col("runs")
+
+    def with_line_end(run: Column, place: Column) -> Column:
+        text = F.array_join(run_of(units, run["begin"], run["end"]), "")
+        following = F.get(runs, place + 1)["begin"]
+        line_end = F.array_join(run_of(units, run["end"], following), "").contains("\n") & ~text.endswith("\n")
+        return F.when(line_end, F.concat(F.rtrim(text), F.lit("\n"))).otherwise(text)
+
+    left = F.array_join(F.transform(runs, with_line_end), "")
+    lines = [F.size(F.split(c, "\n")) for c in ("text", "left")]
+    return opened(texts, covered, r"(?<=\s)(?=\S)", WINDOW_WORDS).withColumn("left", left).select(
+        "doc_id", F.coalesce("left", "text").alias("text"),
+        F.when(F.col("left").isNull(), F.col("removed_lines")).otherwise(F.col("removed_lines") + lines[0] - lines[1]).alias("removed_lines"),
     )

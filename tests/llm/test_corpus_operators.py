@@ -151,6 +151,20 @@ def test_later_passages_are_removed(spark):
     assert found == wanted | {None: "a\nb\nc"}
 
 
+def test_passages_inside_long_lines_are_removed(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, 60)
+    heads, tails = [f"{sentence(rng, 20)} head{i}" for i in range(4)], [f"tail{i} {sentence(rng, 30)}" for i in range(4)]
+    broken = passage.replace(" ", "\n", 30).replace("\n", " ", 29)
+    texts = [(i, f"{heads[i]} {broken if i == 3 else passage}  {tails[i]}") for i in range(4)] + [(4, sentence(rng, 300)), (5, passage[:200])]
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert [found[i] for i in (0, 4, 5)] == [dict(texts)[i] for i in (0, 4, 5)]
+    for i in (1, 2, 3):
+        assert found[i].startswith(heads[i]) and found[i].endswith(tails[i])
+        assert len(found[i].split()) - len(f"{heads[i]} {tails[i]}".split()) <= 2 * (lines.NEIGHBOURS - 1)
+    assert "\n" in found[3]
+
+
 def test_toxicity_is_learned_from_pairs_of_terms(spark):
     rng = random.Random(4)
     texts, labels = [], []
