@@ -4,7 +4,7 @@ Texts are turned into templates: numbers, names (capitalised words) and units af
 number become typed placeholders. Windows of five template words are hashed and
 joined with those of the benchmark. A document that holds most windows of an item is
 then checked slot by slot: the value in an item's slot must stand for one value in
-the document, as in a re-parameterised question, and not for changing ones.
+one of the item's occurrences, as in a re-parameterised question, and not for changing ones.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def contaminated(
 
     ``share`` is the part of the item's distinct windows found in the document,
     ``consistency`` the part of its slots that follow the commonest value for the
-    item's value (1 without slots). Rows without an id, null and empty texts, and items
+    item's value, in the occurrence where most do (1 without slots). Rows without an id, null and empty texts, and items
     of fewer than five words or without plain words match nothing.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -77,26 +77,42 @@ def contaminated(
     candidates = stored(
         held.join(sizes, "item_id").select("doc_id", "item_id", share.alias("share")).where(share >= least_share), "candidates"
     )
-    return candidates.join(slot_consistency(texts, windows, candidates), ["doc_id", "item_id"], "left").select(
+    return candidates.join(slot_consistency(texts, windows, candidates, least_share), ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency")
     ).where(F.col("consistency") >= least_consistency)
 
 
-def slot_consistency(texts: DataFrame, windows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, consistency)`` of the candidates whose items have slots."""
+def slot_consistency(texts: DataFrame, windows: DataFrame, candidates: DataFrame, least_share: float) -> DataFrame:
+    """``(doc_id, item_id, consistency)`` of the candidates whose items have slots: the best of all occurrences.
+
+    Windows of one occurrence lie about as far from each other as in the item, so
+    they are grouped by their distance from the item's own places. Groups are half an
+    item wide and overlap, which allows for added or missing words and keeps
+    neighbouring occurrences apart. A group counts if it holds ``least_share`` of the item's
+    windows; the document as a whole counts as well.
+    """
     chosen = texts.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     opened = with_words(chosen, "text").select("doc_id", "words", F.posexplode(windows_of(F.col("templates"))).alias("at", "window"))
-    slots = small_side(
-        windows.where(F.exists("templates", lambda word: word.rlike(SLOTS))).select(
-            "item_id", "window", F.col("words").alias("item_words"), "templates"
-        )
+    lengths = windows.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), (F.max("start") + WINDOW_WORDS).alias("length"))
+    items = stored(windows.withColumnRenamed("words", "item_words").join(lengths, "item_id"), "item-places")
+    distance = 2 * (F.col("at") - F.col("start")) / F.col("length")
+    groups = F.array(F.lit(None).cast("long"), 2 * F.floor(distance), 2 * F.floor(distance + 0.5) + 1)
+    own = F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("own")
+    found = stored(
+        opened.join(small_side(items), "window").join(candidates.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
+        .select("doc_id", "item_id", "window", "windows", F.arrays_zip("item_words", own, "templates").alias("slots"), F.explode(groups).alias("occurrence")),
+        "item-occurrences",
+    )
+    key = ["doc_id", "item_id", "occurrence"]
+    whole = found.groupBy(*key).agg((F.countDistinct("window") / F.first("windows")).alias("held"))
+    by_value = (
+        found.select(*key, F.explode("slots").alias("slot")).where(F.col("slot.templates").rlike(SLOTS))
+        .groupBy(*key, F.col("slot.item_words").alias("value"), F.col("slot.own").alias("own")).count()
+        .groupBy(*key, "value").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
     )
-    pairs = (
-        opened.join(slots, "window")
-        .select("doc_id", "item_id", F.explode(F.arrays_zip("item_words", F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("own"), "templates")).alias("slot"))
-        .where(F.col("slot.templates").rlike(SLOTS))
-        .groupBy("doc_id", "item_id", F.col("slot.item_words").alias("value"), F.col("slot.own").alias("own")).count()
-        .join(candidates.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
+    consistency = by_value.groupBy(*key).agg((F.sum("most") / F.sum("all")).alias("consistency"))
+    same = [consistency[c].eqNullSafe(whole[c]) for c in key]
+    return (
+        consistency.join(whole, same).where(consistency["occurrence"].isNull() | (F.col("held") >= least_share))
+        .groupBy(consistency["doc_id"], consistency["item_id"]).agg(F.max("consistency").alias("consistency"))
     )
-    by_value = pairs.groupBy("doc_id", "item_id", "value").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    return by_value.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"))

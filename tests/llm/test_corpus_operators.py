@@ -135,6 +135,16 @@ def test_slots_that_change_values_are_not_the_same_question(spark):
     assert [r["doc_id"] for r in found] == [2]
 
 
+def test_versions_of_a_question_in_one_document_are_checked_apart(spark):
+    item = "A farmer named Mary sells 12 red apples and then 7 green pears to her old neighbour who pays 30 dollars"
+    names = [("Mary", "12", "7", "30"), ("Peter", "95", "8", "41"), ("Ada", "13", "9", "52"), ("Tom", "44", "5", "63")]
+    versions = [item.replace("Mary", a).replace("12", b).replace(" 7 ", f" {c} ").replace("30", d) for a, b, c, d in names]
+    texts = [(n, ". ".join(versions[:n])) for n in range(1, 5)]
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows_of(texts), SCHEMA), benchmark).collect()
+    assert {r["doc_id"]: r["consistency"] for r in found} == {n: 1.0 for n in range(1, 5)}
+
+
 def test_later_passages_are_removed(spark):
     rng = random.Random(9)
     texts = [(i, "\n".join(rng.choice("abcd") for _ in range(rng.randint(0, 9)))) for i in range(60)] + [(70, None), (None, "a\nb\nc")]
