@@ -33,7 +33,8 @@ def hashed_windows(units: DataFrame, starts: Column, length: int) -> DataFrame:
         return F.struct(at.alias("at"), F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
 
     hashes = F.when(F.size("units") >= length, F.transform(starts, hashed))
-    return units.select("doc_id", F.explode(hashes).alias("window")).select("doc_id", "window.*")
+    # A plain explode would first filter by the array's size, and so hash all windows again.
+    return units.select("doc_id", F.explode_outer(hashes).alias("window")).where("window IS NOT NULL").select("doc_id", "window.*")
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
@@ -45,14 +46,16 @@ def line_windows(documents: DataFrame) -> DataFrame:
 def word_windows(documents: DataFrame) -> DataFrame:
     """The hashed windows of ``WINDOW_WORDS`` words that begin at the lowest word hash among ``NEIGHBOURS`` words."""
     words = documents.select("doc_id", F.split(F.rtrim("text", F.lit(SPACE)), r"\s+").alias("units")).where(F.size("units") >= WINDOW_WORDS)
-    units = words.select("doc_id", "units", F.transform("units", lambda word: F.xxhash64(word)).alias("hashes"))
+    # The upper half of a hash and the word's place in one number: the lowest of some neighbours names its own place.
+    marked = F.transform("units", lambda word, at: F.shiftleft(F.shiftright(F.xxhash64(word), 32), 32).bitwiseOR(at.cast("long")))
+    units = words.select("doc_id", F.transform("units", lambda word: F.xxhash64(word)).alias("units"), marked.alias("marked"))
 
     def lowest(start: Column) -> Column:
-        near = F.slice("hashes", start, NEIGHBOURS)
-        return (start + F.array_position(near, F.array_min(near)) - 2).cast("int")
+        near = F.least(*[F.get("marked", start + n) for n in range(NEIGHBOURS)])
+        return near.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("hashes") - (NEIGHBOURS - 1)), lowest))
-    return hashed_windows(units, F.filter(chosen, lambda at: at <= F.size("hashes") - WINDOW_WORDS), WINDOW_WORDS)
+    chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("units") - NEIGHBOURS), lowest))
+    return hashed_windows(units, F.filter(chosen, lambda at: at <= F.size("units") - WINDOW_WORDS), WINDOW_WORDS)
 
 
 def later_windows(windows: DataFrame, label: str) -> DataFrame:
