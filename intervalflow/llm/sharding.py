@@ -1,22 +1,25 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents that share a group are linked. They start in shards drawn from their ids;
-in every round each one moves towards the shard where most of its groups' members
-are, as far as that shard's quota allows. A last pass lays all documents in one
-line, shard after shard and group after group, and cuts it into equal counts, so
-that sizes are exactly even and at most one group is cut at each boundary.
+Documents that share a group are linked. Large groups are placed first, each in the
+fewest shards that hold it, and small ones fill the room left. Documents of several
+groups then move, round by round, towards the shard where most of their groups' members
+are, as far as that shard's quota allows. A last pass lays all documents in one line,
+shard after shard with the smallest groups at both ends, and cuts it into equal counts,
+so that sizes are exactly even and a boundary cuts the smallest group around, if any.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from intervalflow.llm.common import small_side, stored
 
-#: Part by which a shard may exceed its even share while documents move; the last pass evens it out.
-SLACK = 0.1
+#: Groups larger than an even shard's share divided by this are placed one by one.
+PLACED_PARTS = 1000
 
 
 def share_of(*values: Column | str) -> Column:
@@ -24,8 +27,55 @@ def share_of(*values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 40)) / float(1 << 40)
 
 
-def first_shard(id_column: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int")
+def drawn_shard(draw: Column, room: list[float]) -> Column:
+    """The shard that a number from 0 to 1 falls in when each has a part as large as its room."""
+    room = [max(0.0, x) for x in room]
+    bounds = [sum(room[: s + 1]) / (sum(room) or 1.0) for s in range(len(room) - 1)]
+    return sum(((draw >= bound).cast("int") for bound in bounds), F.lit(0))
+
+
+def pack(sizes: list[tuple[int, int]], room: list[float]) -> list[tuple[int, int, int, int]]:
+    """``(group, shard, begin, end)``: the members of each group that a shard takes; ``room`` is used up.
+
+    The largest groups come first. One that fits a shard goes where it leaves least
+    room; others fill the emptiest shards until the rest fits one.
+    """
+    places = []
+    for group, size in sorted(sizes, key=lambda x: (-x[1], x[0])):
+        left = size
+        while left > 0:
+            fitting = [s for s in range(len(room)) if room[s] >= left]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            taken = left if fitting or room[shard] < 1 else int(room[shard])
+            places.append((group, shard, size - left, size - left + taken))
+            room[shard] -= taken
+            left -= taken
+    return places
+
+
+def first_places(links: DataFrame, documents: int, shards: int) -> tuple[DataFrame, list[int]]:
+    """``(id, shard)`` by the largest group of each document, and the groups that no single shard could take."""
+    members = links.groupBy("group").agg(F.count("*").alias("members"))
+    homes = stored(links.join(members, "group").groupBy("id").agg(F.max(F.struct("members", "group")).alias("home")).select("id", "home.group"), "homes")
+    large = homes.groupBy("group").count().where(F.col("count") * shards * PLACED_PARTS > documents)
+    room = [float((s + 1) * documents // shards - s * documents // shards) for s in range(shards)]
+    places = pack([(r["group"], r["count"]) for r in large.collect()], room)
+    divided = sorted({group for group, _, begin, _ in places if begin > 0})
+    before, table = 0, []
+    for group, shard, begin, end in sorted(places, key=lambda x: (x[0], x[2])):
+        if group in divided:
+            table.append((group, shard, before, before + end - begin))
+            before += end - begin
+        else:
+            table.append((group, shard, None, None))
+    targets = F.broadcast(links.sparkSession.createDataFrame(table, "`group` long, shard int, begin long, end long"))
+    inside = F.col("group").isin(divided)
+    whole = homes.where(~inside).join(targets, "group", "left")
+    placed = whole.select("id", F.coalesce("shard", drawn_shard(share_of("group"), room)).alias("shard"))
+    if divided:
+        ranked = in_line(homes.where(inside), "group", "id").join(targets, "group")
+        placed = placed.unionByName(ranked.where("position >= begin AND position < end").select("id", "shard"))
+    return stored(placed, "placed"), divided
 
 
 def admitted_parts(load: list[float], asked: list[int], leaving: list[int], quota: float) -> list[float]:
@@ -37,22 +87,32 @@ def admitted_parts(load: list[float], asked: list[int], leaving: list[int], quot
     return part
 
 
-def propagate(links: DataFrame, documents: int, shards: int, rounds: int) -> DataFrame:
+def propagate(links: DataFrame, documents: int, shards: int, patience: int) -> DataFrame:
     """``(id, shard)`` of the linked documents after moving towards their groups.
 
     ``links`` has ``id`` and ``group``; a document may be in several groups. Members of a
     group and shard are counted before they are joined, so that large groups cost one
     row per shard. Full shards attract nobody, and whole groups are admitted to a shard
-    or wait for the next round.
+    or wait for the next round. Rounds end when no document wants to move, or when
+    ``patience`` of them in a row have cut no fewer links than the best before.
     """
-    placed = stored(links.select("id").distinct().withColumn("shard", first_shard(F.col("id"), shards)), "placed")
-    room = (documents - placed.count()) / shards
-    quota = (1 + SLACK) * documents / shards
-    for turn in range(rounds):
+    placed, divided = first_places(links, documents, shards)
+    links = links.where(~F.col("group").isin(divided)) if divided else links
+    quota = documents / shards
+    best, fewest, waited = placed, None, 0
+    for turn in count():
         counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-        load = [room + counts.get(s, 0) for s in range(shards)]
+        load = [counts.get(s, 0) for s in range(shards)]
         votes = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("members"))
         choice = F.struct("members", share_of("group", "shard").alias("draw"), "shard")
+        kept = votes.groupBy("group").agg((F.sum("members") - F.max("members")).alias("cut"))
+        cut = kept.agg(F.sum("cut")).first()[0] or 0
+        if fewest is None or cut < fewest:
+            best, fewest, waited = placed, cut, 0
+        else:
+            waited += 1
+        if not cut or waited >= patience:
+            break
         of_group = votes.groupBy("group").agg(
             F.max(F.when(F.col("shard").isin([s for s in range(shards) if load[s] < quota]), choice)).alias("best"),
             F.map_from_entries(F.collect_list(F.struct("shard", "members"))).alias("members"),
@@ -72,7 +132,7 @@ def propagate(links: DataFrame, documents: int, shards: int, rounds: int) -> Dat
         part = F.get(F.array(*[F.lit(float(x)) for x in parts]), F.coalesce("target", F.lit(0)))
         accepted = F.col("target").isNotNull() & (share_of("group", F.lit(turn)) < part)
         placed = stored(wishes.select("id", F.when(accepted, F.col("target")).otherwise(F.col("shard")).alias("shard")), "placed")
-    return placed
+    return best
 
 
 def in_line(rows: DataFrame, *order: str) -> DataFrame:
@@ -108,11 +168,21 @@ def balanced_shards(
         "documents-sized",
     )
     total = rows.count()
-    shared = stored(rows.groupBy("group").count().where("count > 1").select("group"), "shared-texts")
+    shared = stored(rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "shared-texts")
     links = stored(rows.where("id IS NOT NULL").join(small_side(shared), "group").select("id", "group").distinct(), "text-links")
     placed = propagate(links, total, shards, rounds)
-    start = rows.join(small_side(placed), "id", "left").withColumn("start", F.coalesce("shard", first_shard(F.col("id"), shards))).drop("shard")
-    line = in_line(start, "start", "group", "id")
+    joined = stored(rows.join(small_side(placed), "id", "left").join(small_side(shared), "group", "left"), "documents-placed")
+    counts = {r["shard"]: r["count"] for r in joined.where("shard IS NOT NULL").groupBy("shard").count().collect()}
+    free = [total / shards - counts.get(s, 0) for s in range(shards)]
+    # Full shards come first in the line: they have no single documents that could make up for uneven draws.
+    order = sorted(range(shards), key=free.__getitem__)
+    turn = F.get(F.array(*[F.lit(order.index(s)) for s in range(shards)]), F.coalesce("shard", drawn_shard(share_of("id", "group"), free)))
+    side = F.when(share_of(F.lit("side"), "group") < 0.5, -1.0).otherwise(1.0)
+    start = joined.select(
+        "id", "size", "text_crc32", "group", turn.alias("start"),
+        (side / F.coalesce("members", F.lit(1))).alias("place"),
+    )
+    line = in_line(start, "start", "place", "group", "id")
     return line.select(
         "id", "size", "text_crc32", F.expr(f"cast(position * {shards} div {max(total, 1)} as int)").alias("shard"), "position"
     ).select(

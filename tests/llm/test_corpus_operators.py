@@ -114,6 +114,18 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(r["size"] == len((dict(texts)[r["id"]] or "").encode()) + 1 for r in found)
 
 
+@pytest.mark.parametrize("sizes", [[400, 300, 300, 200, 100], [1400, 500, 90], [780] * 4])
+def test_large_groups_lie_in_the_fewest_shards(spark, sizes):
+    texts = [f"group {n}" for n, size in enumerate(sizes) for _ in range(size)]
+    texts += [f"single {i}" for i in range(8 * 500 - len(texts))]
+    random.Random(3).shuffle(texts)
+    groups = {}
+    for row in sharding.balanced_shards(spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA), 8).collect():
+        groups.setdefault(row["text_crc32"], set()).add(row["shard"])
+    for n, size in enumerate(sizes):
+        assert len(groups[zlib.crc32(f"group {n}".encode())]) == -(-size // 500)
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     rng = random.Random(2)
     item = "A farmer named Mary sells 12 red apples and then 7 green pears to her old neighbour who pays 30 dollars"
@@ -214,6 +226,21 @@ def test_rates_reach_the_wanted_shares(spark):
     assert mixing.mix_to_targets(empty, {"aa": 1.0}, class_column="lang")[0].count() == 0
 
 
+def test_rare_domains_reach_their_shares(spark):
+    rows = [(i, t, "aa" if i % 2 else "zz", "x", 7, 3, 1) for i, t in two_languages(random.Random(7), 600) if i % 2 or i % 60 == 0]
+    members, mix = mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA), {"aa": 0.5, "zz": 0.5}, class_column="lang")
+    taken = mixing.domain_tokens(members, mix.rate(F.col("p")), 2)
+    assert taken == pytest.approx(np.array([0.5, 0.5]) * taken.sum(), rel=0.01) and not mix.missing
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    members = spark.createDataFrame([(10, [1.0, 0.0]), (10, [0.5, 0.5])], "tokens long, p array<double>")
+    mix = mixing.Mix(text_classes.Classes(["aa", "zz"], np.ones(2), np.zeros((4, 2))))
+    with pytest.warns(UserWarning, match="missing by domain"):
+        mixing.fit_mix(members, mix, np.array([0.0, 20.0]))
+    assert sum(map(abs, mix.missing.values())) > 1
+
+
 def test_page_language_uses_text_declaration_and_host(spark):
     classes = text_classes.train_classes(spark.createDataFrame([(i, t, "aa" if i % 2 else "zz") for i, t in two_languages(random.Random(3), 200)], "doc_id long, text string, lang string"), class_column="lang")
     pages = [(i, f"http://{'one' if i % 2 else 'two'}.example.org/{i}", f"<html lang='{'aa' if i % 2 else 'zz'}'><p>{t}</p></html>") for i, t in two_languages(random.Random(8), 60)]
