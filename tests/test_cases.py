@@ -221,12 +221,22 @@ def test_page_after_cursor_with_ties(spark):
     # Made-up events: five share one time, so the cursor falls inside a tie.
     df = spark.createDataFrame([(f"e{i}", at(0, 0 if i < 5 else i)) for i in range(12)],
                                "event_id string, ts timestamp")
-    rest = batching.after_cursor(df, F.lit(at(0)), F.lit("e2"))
+    rest = batching.after_cursor(df, batching.cursor_of(df, {"event_id": "e2"}, schemas.EVENT_ORDER))
     page = batching.page(rest, 4, schemas.EVENT_ORDER).orderBy("position").collect()
     assert [r["event_id"] for r in page] == ["e3", "e4", "e5", "e6"]
     assert [r["position"] for r in page] == [1, 2, 3, 4]
 
 
+def test_page_of_messages_after_an_id_with_ties(spark):
+    # Made-up messages: all share one time, and one has no direction.
+    rows = [("A", None, 1), ("A", "FIRST", 1), ("A", "FIRST", 2), ("A", "SECOND", 1), ("B", None, 1)]
+    df = spark.createDataFrame([(*r, at(0)) for r in rows], "session_alias string, direction string, sequence long, ts timestamp")
+    for i, row in enumerate(rows):
+        cursor = batching.cursor_of(df, dict(zip(schemas.MESSAGE_ID, row)), schemas.MESSAGE_ORDER)
+        page = batching.page(batching.after_cursor(df, cursor), 2, schemas.MESSAGE_ORDER).orderBy("position").collect()
+        assert [tuple(r[c] for c in schemas.MESSAGE_ID) for r in page] == rows[i + 1 : i + 3]
+
+
 class _Recorder:
     """Made-up processor for the test: acknowledges every batch's last event."""
 

@@ -59,7 +59,7 @@ def test_pages_concatenate_to_the_scan(spark, times, size):
     df = spark.createDataFrame(rows, "event_id string, ts timestamp")
     seen, cursor = [], None
     while True:
-        rest = df if cursor is None else batching.after_cursor(df, F.lit(cursor[1]), F.lit(cursor[0]))
+        rest = df if cursor is None else batching.after_cursor(df, {"ts": F.lit(cursor[1]), "event_id": F.lit(cursor[0])})
         page = batching.page(rest, size, schemas.EVENT_ORDER).orderBy("position").collect()
         if not page:
             break
