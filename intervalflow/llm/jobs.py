@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intervalflow.llm import decontamination, embeddings, language, lines, mixing, sharding, simhash, text_classes, token_files, toxicity
+from intervalflow.llm import decontamination, embeddings, fill_in_middle, language, lines, mixing, quality, sharding, simhash, text_classes, token_files, toxicity
 from intervalflow.llm.common import read_table
 from intervalflow.session import new_run_dir
 
@@ -83,3 +83,13 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), target, tokenizer_path=os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2
     )
     return found.withColumnRenamed("id", "doc_id")
+
+
+def documents_with_moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, part lengths and checksums of every document, with the middle of half of them moved to the end."""
+    return fill_in_middle.documents_with_moved_middles(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.quality_report(read_table(spark, folder, "documents"))
