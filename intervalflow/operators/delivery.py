@@ -23,7 +23,8 @@ read back: every action on an unwritten receipts DataFrame would call the
 processor again. ``deliver`` therefore writes the receipts and returns the
 written table. A task that is retried after an executor loss delivers its
 batches again (at-least-once), and Spark's commit protocol keeps only one
-attempt's receipts.
+attempt's receipts. With a journal, a retried task goes on behind the last
+batch that it saved.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ from collections.abc import Iterator
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intervalflow import schemas
+from intervalflow.operators.journal import INTERVAL_DONE, TaskJournal
 from intervalflow.session import new_run_dir, ship_package
 
 KEY = schemas.KEY
@@ -66,6 +69,10 @@ class BatchContext:
     attempt: int
     batch_no: int
 
+    @property
+    def interval_key(self) -> tuple:
+        return self.processor_name, self.processor_version, self.data_type, self.interval_start, self.attempt
+
 
 @dataclasses.dataclass
 class Reply:
@@ -170,7 +177,7 @@ def _frame(pending: list, emit_rows: bool) -> pd.DataFrame:
 
 
 def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows: bool,
-            row_schema: T.StructType | None):
+            row_schema: T.StructType | None, journal_folder: str | None = None):
     """The per-partition function: deliver each batch, emit receipts or rows.
 
     Rows carry the interval's start in microseconds too: pandas gets timestamps in
@@ -180,6 +187,9 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         identity = processor.connect(job_name)
+        journal = TaskJournal(journal_folder, TaskContext.get().partitionId()) if journal_folder else None
+        saved = {tuple(row[c] for c in BATCH): row for row in (journal.receipts() if journal else [])}
+        under_way: BatchContext | None = None
         stopped: tuple | None = None
         pending: list = []  # receipts (dicts) or output frames not yet handed back
         for batch in _batches(chunks, BATCH):
@@ -196,6 +206,15 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
                 attempt=int(first["attempt"]),
                 batch_no=int(first["batch_no"]),
             )
+            if journal and under_way and under_way.interval_key != ctx.interval_key:
+                _end_interval(journal, under_way, saved)
+            under_way = ctx
+            answered = saved.get((*ctx.interval_key, ctx.batch_no))
+            if answered:
+                if answered["error"] is not None or answered["handshake_required"]:
+                    stopped, under_way = interval, None
+                pending.append(answered)
+                continue
             records = batch[payload]
             if emit_rows:
                 reply = processor.process(records, ctx) or Reply()
@@ -221,17 +240,27 @@ def _runner(processor: Processor, job_name: str, payload: list[str], emit_rows:
                 except Exception as exc:  # a failing batch becomes an error receipt
                     error = f"{type(exc).__name__}: {exc}"
                 if error is not None or handshake:
-                    stopped = interval
+                    stopped, under_way = interval, None
                 pending.append(_receipt(ctx, len(batch), acknowledged, handshake, info, error))
+                if journal:
+                    journal.append(pending[-1])
             if len(pending) >= FLUSH_EVERY:
                 yield _frame(pending, emit_rows)
                 pending = []
+        if journal and under_way:
+            _end_interval(journal, under_way, saved)
         if pending:
             yield _frame(pending, emit_rows)
 
     return run
 
 
+def _end_interval(journal: TaskJournal, last: BatchContext, saved: dict) -> None:
+    """Note that all batches of an interval were answered, unless an earlier try did."""
+    if (*last.interval_key, INTERVAL_DONE) not in saved:
+        journal.append(_receipt(dataclasses.replace(last, batch_no=INTERVAL_DONE), 0, {}, False, None, None))
+
+
 def _columns(records: DataFrame, order: list[str], payload: list[str], keys: list[str]) -> DataFrame:
     """What the runner needs of the records."""
     cols = list(dict.fromkeys([*keys, *order, *payload]))
@@ -261,15 +290,16 @@ def in_batches(records: DataFrame, batch_size: int, order: list[str]) -> DataFra
 
 
 def deliver(records: DataFrame, processor: Processor, job_name: str, batch_size: int, order: list[str],
-            payload: list[str], receipts_path: str) -> DataFrame:
+            payload: list[str], receipts_path: str, journal_folder: str | None = None) -> DataFrame:
     """Deliver records in batches, write the receipts once to ``receipts_path``
     and return the written receipts (reading them never calls the processor).
+    With a ``journal_folder``, each receipt is saved there too as soon as its batch is answered.
 
     ``records`` carry key, interval_start and attempt, their ``ts`` and the
     ``payload`` columns, which the processor gets."""
     spark = records.sparkSession
     ship_package(spark)
-    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None)
+    fn = _runner(processor, job_name, payload, emit_rows=False, row_schema=None, journal_folder=journal_folder)
     needed = _columns(records, order, payload, ATTEMPT).withColumn(RECORD_MICROS, F.unix_micros("ts"))
     # The window sorts this way already, so the sort costs nothing; it states what the runner relies on.
     batches = in_batches(needed, batch_size, order).sortWithinPartitions(*ATTEMPT, *order)

@@ -131,6 +131,19 @@ def next_due(due: DataFrame, n: int = 1) -> DataFrame:
     return due.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def due_up_to(due: DataFrame, volumes: DataFrame, max_records: int) -> DataFrame:
+    """Per key, the earliest due intervals that together hold at most ``max_records`` records.
+
+    The first one is taken however large it is; none is skipped or split. ``volumes`` has
+    ``n`` records per interval; intervals without a row there count as empty.
+    """
+    in_order = Window.partitionBy(*KEY).orderBy("interval_start")
+    ranked = due.join(volumes, on=INTERVAL, how="left").withColumns(
+        {"_total": F.sum(F.coalesce("n", F.lit(0))).over(in_order), "_place": F.row_number().over(in_order)}
+    )
+    return ranked.where((F.col("_total") <= max_records) | (F.col("_place") == 1)).drop("n", "_total", "_place")
+
+
 def ledger_frontier(current: DataFrame) -> DataFrame:
     """Per key: interval count, greatest start, that interval's end, processed count."""
     return current.groupBy(*KEY).agg(

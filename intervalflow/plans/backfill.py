@@ -14,6 +14,10 @@ One pass over one data type, for one or more processor keys:
 A later pass does only due and new intervals. Delivery is at least once: an
 interval that fails, or whose processor asks for a handshake, stays open with
 the checkpoint of its last acknowledged batch and is resumed from there.
+
+A large backfill can run as several passes of limited size, earliest intervals first.
+A pass with a journal saves every receipt as soon as its batch is answered. If the whole
+job dies, the next pass first brings the ledger up to date from the journal it left.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +33,14 @@ from pyspark.sql import functions as F
 from intervalflow import schemas
 from intervalflow.functions import time as tf
 from intervalflow.operators import checkpoints, delivery, intervals, ledger
+from intervalflow.operators.journal import INTERVAL_DONE, read_journal
 from intervalflow.plans.ledger_store import LedgerStore
-from intervalflow.session import checkpoint_root
+from intervalflow.session import checkpoint_root, new_run_dir, stored_paths
 
 KEY = schemas.KEY
 INTERVAL = [*KEY, "interval_start"]
 ATTEMPT = [*INTERVAL, "attempt"]
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class ProcessorChanged(RuntimeError):
@@ -51,7 +58,9 @@ class PassResult:
 
 class ReceiptLog:
     """Receipts of all passes: one write-once folder per pass under ``root``,
-    layered over the receipts in ``base``, which are only read."""
+    layered over the receipts in ``base``, which are only read.
+
+    A log serves one job at a time: a pass takes the journals it finds open for those of dead passes."""
 
     def __init__(self, spark: SparkSession, root: str, base: tuple[str, ...] = ()):
         self.base = base
@@ -66,22 +75,43 @@ class ReceiptLog:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/pass-{stamp}-{uuid.uuid4().hex[:8]}"
 
+    def journal_path(self, pass_path: str) -> str:
+        return f"{self.root}/journal-{pass_path.rsplit('/pass-', 1)[1]}"
+
+    def close_journal(self, journal: str) -> None:
+        """Note that the ledger holds all that a journal tells."""
+        self.spark.range(0).write.mode("overwrite").parquet(f"{self.root}/closed-{journal.rsplit('/journal-', 1)[1]}")
+
+    def open_journals(self) -> list[str]:
+        """Journals of passes that died before they updated the ledger, oldest first."""
+        closed = {path.rsplit("/closed-", 1)[1] for path in stored_paths(self.spark, f"{self.root}/closed-*")}
+        return [path for path in stored_paths(self.spark, f"{self.root}/journal-*") if path.rsplit("/journal-", 1)[1] not in closed]
+
 
 IDLE_PASSES = 3
 
 
+class NotAccepted(RuntimeError):
+    """Repeated passes got no further; ``intervals`` are the starts of those still open."""
+
+    def __init__(self, intervals: list[dt.datetime]):
+        self.intervals = intervals
+        super().__init__(f"the processor does not accept the intervals that start at {', '.join(map(str, intervals))}")
+
+
 def progress_since(before: tuple | None, store: LedgerStore, idle: int) -> tuple[tuple, int]:
     """Current progress of the open intervals and the number of passes without any.
 
-    Raises an error that names the earliest open interval after ``IDLE_PASSES`` passes in
-    a row that completed nothing and moved no checkpoint: its processor doesn't accept it.
+    Raises an error that names the open intervals after ``IDLE_PASSES`` passes in
+    a row that completed nothing and moved no checkpoint: their processor doesn't accept them.
     """
     opened = store.current().where(~F.col("processed"))
     state = F.xxhash64(*KEY, "interval_start", "last_event", "last_messages")
-    now = tuple(opened.agg(F.count("*"), F.bit_xor(state), F.min("interval_start")).first())
+    now = tuple(opened.agg(F.count("*"), F.bit_xor(state)).first())
     idle = idle + 1 if now == before and now[0] else 0
     if idle >= IDLE_PASSES:
-        raise RuntimeError(f"the processor does not accept the interval that starts at {now[2]}")
+        starts = opened.select(F.unix_micros("interval_start").alias("us")).distinct().orderBy("us").collect()
+        raise NotAccepted([EPOCH + dt.timedelta(microseconds=row["us"]) for row in starts])
     return now, idle
 
 
@@ -120,7 +150,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
              processor: delivery.Processor, *, job_name: str, start, end, length: dt.timedelta,
              batch_size: int, now, lag: dt.timedelta, recheck_after: dt.timedelta | None,
              payload: list[str] | None = None, raise_on_change: bool = True,
-             arrival_lag: dt.timedelta | None = None) -> PassResult:
+             arrival_lag: dt.timedelta | None = None, max_records: int | None = None,
+             volumes: DataFrame | None = None, journaled: bool = False, prepared: bool = False) -> PassResult:
     """One backfill pass for every key of ``keys`` (all of ``data_type``).
 
     ``records`` are the records of that type. Copies are sent once; records without a time belong nowhere.
@@ -129,15 +160,24 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     continued from the key's last stored one; it goes with ``recheck_after`` None.
     ``arrival_lag`` set means an interval takes only the records that arrived
     (``ingested_at``) by its settling time ``interval_end + arrival_lag``.
+    ``max_records`` limits the pass to the earliest due intervals of each key that hold no
+    more together, by the ``volumes`` (``n`` per interval) or else by a count of its own.
+    ``journaled`` saves each receipt at once, at the price of a small write per batch.
+    ``prepared`` says that the ledger has all due intervals already.
     """
     spark = records.sparkSession
     order = _order(data_type)
     payload = payload or records.columns
     keys = keys.select(*KEY).distinct()
+    if not prepared:
+        recover_dead_passes(store, log, now)
+        prepare_intervals(store, keys, start=start, end=end, length=length, now=now, lag=lag, recheck_after=recheck_after)
 
-    prepare_intervals(store, keys, start=start, end=end, length=length, now=now, lag=lag, recheck_after=recheck_after)
     current = ledger.current_state(store.read().join(keys, on=KEY, how="left_semi"))
     due = current.where(_starts_in(start, end if end is not None else tf.as_utc(now) - lag) & ~F.col("processed"))
+    if max_records is not None:
+        volumes = due_volumes(records, due, data_type) if volumes is None else volumes
+        due = ledger.due_up_to(due, volumes, max_records)
     # The span of the due intervals (one small aggregate over the ledger)
     # becomes literal time ranges on the receipt log and on the records, so a
     # pass reads only the part of either that it can touch, however long the
@@ -190,7 +230,9 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         return PassResult(attempted=attempted.select(*ATTEMPT, "interval_end"), receipts=empty,
                           delivered=numbered.limit(0), revisions=store.appended(), n_due=0)
 
-    receipts = delivery.deliver(to_send, processor, job_name, batch_size, order, payload, log.new_pass_path())
+    path = log.new_pass_path()
+    journal = log.journal_path(path) if journaled else None
+    receipts = delivery.deliver(to_send, processor, job_name, batch_size, order, payload, path, journal)
     delivered = numbered.join(receipts.select(*ATTEMPT, "batch_no"), on=[*ATTEMPT, "batch_no"], how="left_semi")
     # An interval that was sent from its start has as many records as its receipts say.
     # Only resumed ones are counted again, by their ids.
@@ -199,6 +241,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         whole = placed.where(F.col("last_event").isNotNull()).select(*INTERVAL, *order).distinct()
         resumed = whole.groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("_count"))
     store.append(_revisions(data_type, attempted, resumed, receipts, now))
+    if journal:
+        log.close_journal(journal)
     stored = store.appended()
 
     if raise_on_change:
@@ -210,10 +254,43 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
                       revisions=stored, n_due=n_due)
 
 
-def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None, receipts: DataFrame, now) -> DataFrame:
+def due_volumes(records: DataFrame, due: DataFrame, data_type: str) -> DataFrame:
+    """``n`` records of every due interval, copies once. Reads ids and times only, and is written once."""
+    typed = records.select(*_order(data_type)).withColumn("data_type", F.lit(data_type))
+    placed = intervals.records_for_intervals(typed, due.select(*INTERVAL, "interval_end"), on=["data_type"])
+    counts = placed.select(*INTERVAL, *_order(data_type)).distinct().groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("n"))
+    path = f"{new_run_dir(records.sparkSession, 'volumes')}/table"
+    counts.write.parquet(path)
+    return records.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def recover_dead_passes(store: LedgerStore, log: ReceiptLog, now) -> None:
+    """Bring the ledger up to date with passes that died before they could do it themselves.
+
+    Intervals that were sent from their start to their end are finished. The others stay
+    open, events with the checkpoint of the last acknowledged batch. Safe to repeat.
+    """
+    for journal in log.open_journals():
+        saved = read_journal(log.spark, journal)
+        first = saved.select("data_type").first()
+        if first:
+            path = log.new_pass_path()
+            saved.where(F.col("batch_no") != INTERVAL_DONE).write.parquet(path)
+            receipts = log.spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(path)
+            opened = store.current().where(~F.col("processed"))
+            attempted = opened.join(saved.select(*ATTEMPT).distinct(), on=INTERVAL, how="inner").checkpoint(eager=True)
+            whole = saved.where(F.col("batch_no") == INTERVAL_DONE).select(*ATTEMPT)
+            whole = whole.join(attempted.where("last_event IS NULL"), on=ATTEMPT, how="left_semi")
+            store.append(_revisions(first["data_type"], attempted, None, receipts, now, whole))
+        log.close_journal(journal)
+
+
+def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None, receipts: DataFrame, now,
+               whole: DataFrame | None = None) -> DataFrame:
     """New ledger rows for every attempted interval, from the stored receipts.
 
     ``resumed`` has the record counts of intervals that were not sent from their start.
+    ``whole`` names the attempts that can have finished their interval; by default all.
     """
     offsets = checkpoints.with_batch_offsets(receipts)
     matched = offsets.where(F.col("ack_ts").isNotNull()).select(
@@ -257,6 +334,9 @@ def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None,
         .join(counts, on=INTERVAL, how="left")
     )
     done = F.coalesce(F.col("outcome"), F.lit("complete")) == F.lit("complete")
+    if whole is not None:
+        base = base.join(whole.withColumn("_whole", F.lit(True)), on=ATTEMPT, how="left")
+        done = done & F.col("_whole").isNotNull()
     rows = base.withColumns(
         {
             "processed": done,
@@ -278,21 +358,50 @@ def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None,
     return rows.select(*schemas.LEDGER_COLUMNS)
 
 
+def backfill_passes(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerStore, log: ReceiptLog,
+                    processor: delivery.Processor, *, max_records: int | None = None, **settings) -> Iterator[PassResult]:
+    """Passes of at most ``max_records`` records per key, earliest intervals first, until nothing is due.
+
+    Each result comes after its ledger rows are saved. The records are counted once, for all
+    passes. ``settings`` are those of :func:`run_pass`. Ends with an error that names every open
+    interval if the processor doesn't accept them.
+    """
+    prepare = {name: settings[name] for name in ("start", "end", "length", "now", "lag", "recheck_after")}
+    recover_dead_passes(store, log, prepare["now"])
+    prepare_intervals(store, keys, **prepare)
+    due = store.current().join(keys, on=KEY, how="left_semi").where(~F.col("processed"))
+    volumes = due_volumes(records, due, data_type) if max_records else None
+    before, idle = None, 0
+    while before is None or before[0]:
+        result = run_pass(records, data_type, keys, store, log, processor, max_records=max_records, volumes=volumes,
+                          prepared=True, **settings)
+        if result.n_due == 0:
+            return
+        yield result
+        before, idle = progress_since(before, store, idle)
+
+
 def backfill(records: DataFrame, store: LedgerStore, log: ReceiptLog, processor: delivery.Processor, *,
              job_name: str, data_type: str, start, end, length: dt.timedelta, batch_size: int, now,
              lag: dt.timedelta = dt.timedelta(hours=1), recheck_after: dt.timedelta = dt.timedelta(hours=1),
-             payload: list[str] | None = None) -> DataFrame:
+             payload: list[str] | None = None, max_records: int | None = None, journaled: bool = False) -> DataFrame:
     """Process ``[start, end)`` for the processor that connects; return its ledger state.
 
     The key is the processor's reported identity plus ``data_type``. Returns
-    the current state of the key's intervals that start in the range.
+    the current state of the key's intervals that start in the range. With
+    ``max_records`` the range is done in passes of that size until nothing is due.
     """
     check_job(data_type, start, end, length, batch_size)
     info = processor.connect(job_name)
     spark = records.sparkSession
     keys = spark.createDataFrame([(info.name, info.version, data_type)], KEY)
-    run_pass(records, data_type, keys, store, log, processor, job_name=job_name, start=start, end=end,
-             length=length, batch_size=batch_size, now=now, lag=lag, recheck_after=recheck_after, payload=payload)
+    settings = dict(job_name=job_name, start=start, end=end, length=length, batch_size=batch_size, now=now, lag=lag,
+                    recheck_after=recheck_after, payload=payload, journaled=journaled)
+    if max_records is None:
+        run_pass(records, data_type, keys, store, log, processor, **settings)
+    else:
+        for _ in backfill_passes(records, data_type, keys, store, log, processor, max_records=max_records, **settings):
+            pass
     return ledger.read_ledger(store.read(), start, end, (info.name, info.version, data_type))
 
 

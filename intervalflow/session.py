@@ -106,6 +106,13 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def stored_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths in any store that Spark reads that match a pattern, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath()) for status in found or [])
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark)
