@@ -59,6 +59,11 @@ def backfill_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return sent.join(state, on="interval_start").select("interval_start", "pass_no", "n_records", "processed")
 
 
+def _latest_micros(batch: pd.DataFrame) -> int:
+    """The latest time in a batch, in a session that shows times in UTC."""
+    return tf.to_micros(batch["ts"].max().to_pydatetime())
+
+
 class KilledProcessor(feeding.AckLastProcessor):
     """Stand-in processor that notes the events of each batch it receives in ``folder``.
 
@@ -80,7 +85,7 @@ class KilledProcessor(feeding.AckLastProcessor):
         started = tf.to_micros(context.interval_start)
         files.create_dir(f"{root}/received")
         append_line(files, f"{root}/received/{uuid.uuid4().hex}.json", {"started": started, "event_ids": batch["event_id"].tolist()})
-        if self.moment_micros is not None and batch["ts_micros"].max() >= self.moment_micros:
+        if self.moment_micros is not None and _latest_micros(batch) >= self.moment_micros:
             append_line(files, f"{root}/{self.signal}", {})
             while dead():
                 time.sleep(1)
@@ -119,14 +124,14 @@ def backfill_killed_twice(spark: SparkSession, folder: str) -> DataFrame:
     Per interval: its events, those the processor received over all runs, and how many of them again.
     """
     run = new_run_dir(spark, "killed")
-    events = tables.read_events(spark, folder).withColumn("ts_micros", F.unix_micros("ts"))
+    events = tables.read_events(spark, folder)
     size = _pass_size(events, schemas.EVENT_ID, 4)
     for moment in KILLED_AT:
         processor = KilledProcessor(*feeding.BENCH_KEY, run, moment)
         # Nothing but the stored tables is left of the run before.
         store, log = _stores(spark, run)
         job = lambda: bf.backfill(events, store, log, processor, data_type=schemas.EVENTS, batch_size=25, max_records=size,
-                                  payload=["event_id", "ts_micros"], journaled=True, **SETTINGS)
+                                  payload=["event_id", "ts"], journaled=True, **SETTINGS)
         run_until_killed(spark, job, f"{run}/{processor.signal}")
     state = ledger.read_ledger(store.read(), key=(*feeding.BENCH_KEY, schemas.EVENTS))
     received = spark.createDataFrame([], "started long, event_ids array<string>")

@@ -144,6 +144,20 @@ def due_up_to(due: DataFrame, volumes: DataFrame, max_records: int) -> DataFrame
     return ranked.where((F.col("_total") <= max_records) | (F.col("_place") == 1)).drop("n", "_total", "_place")
 
 
+def with_completion_times(due: DataFrame, ticks: DataFrame, lag: dt.timedelta) -> DataFrame:
+    """Due intervals with ``cutoff``: the first ``tick`` at least ``lag`` after their end.
+
+    Those without such a tick are left out. An as-of join over ledger rows and clock ticks only.
+    """
+    settled = tf.add_micros("interval_end", tf.duration_micros(lag))
+    rows = due.select(settled.alias("_at"), F.struct(*due.columns).alias("_due"), F.lit(None).cast("timestamp").alias("cutoff"))
+    rows = rows.unionByName(ticks.select(F.col("tick").alias("_at"), F.col("tick").alias("cutoff")), allowMissingColumns=True)
+    # From the latest time backwards, the last tick seen is the next one.
+    from_here = Window.partitionBy(F.lit(0)).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("cutoff", F.min("cutoff").over(from_here))
+    return rows.where(F.col("_due").isNotNull() & F.col("cutoff").isNotNull()).select("_due.*", "cutoff")
+
+
 def ledger_frontier(current: DataFrame) -> DataFrame:
     """Per key: interval count, greatest start, that interval's end, processed count."""
     return current.groupBy(*KEY).agg(

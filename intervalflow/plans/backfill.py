@@ -25,7 +25,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,7 +150,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
              processor: delivery.Processor, *, job_name: str, start, end, length: dt.timedelta,
              batch_size: int, now, lag: dt.timedelta, recheck_after: dt.timedelta | None,
              payload: list[str] | None = None, raise_on_change: bool = True,
-             arrival_lag: dt.timedelta | None = None, max_records: int | None = None,
+             arrival_lag: dt.timedelta | None = None,
+             cutoffs: Callable[[DataFrame], DataFrame] | None = None, max_records: int | None = None,
              volumes: DataFrame | None = None, journaled: bool = False, prepared: bool = False) -> PassResult:
     """One backfill pass for every key of ``keys`` (all of ``data_type``).
 
@@ -160,6 +161,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     continued from the key's last stored one; it goes with ``recheck_after`` None.
     ``arrival_lag`` set means an interval takes only the records that arrived
     (``ingested_at``) by its settling time ``interval_end + arrival_lag``.
+    ``cutoffs`` adds a time ``cutoff`` to the due intervals and leaves out those that can't be done
+    yet. An interval then takes the records that arrived by its own cutoff, and the ledger says it was updated then.
     ``max_records`` limits the pass to the earliest due intervals of each key that hold no
     more together, by the ``volumes`` (``n`` per interval) or else by a count of its own.
     ``journaled`` saves each receipt at once, at the price of a small write per batch.
@@ -170,11 +173,13 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
     payload = payload or records.columns
     keys = keys.select(*KEY).distinct()
     if not prepared:
-        recover_dead_passes(store, log, now)
+        recover_dead_passes(store, log, now, cutoffs)
         prepare_intervals(store, keys, start=start, end=end, length=length, now=now, lag=lag, recheck_after=recheck_after)
 
     current = ledger.current_state(store.read().join(keys, on=KEY, how="left_semi"))
     due = current.where(_starts_in(start, end if end is not None else tf.as_utc(now) - lag) & ~F.col("processed"))
+    if cutoffs is not None:
+        due = cutoffs(due)
     if max_records is not None:
         volumes = due_volumes(records, due, data_type) if volumes is None else volumes
         due = ledger.due_up_to(due, volumes, max_records)
@@ -215,6 +220,8 @@ def run_pass(records: DataFrame, data_type: str, keys: DataFrame, store: LedgerS
         placed = placed.where(
             F.col("ingested_at") <= tf.add_micros("interval_end", tf.duration_micros(arrival_lag))
         )
+    if cutoffs is not None:
+        placed = placed.where(F.col("ingested_at") <= F.col("cutoff"))
     to_send = placed
     if data_type == schemas.EVENTS:
         cp = F.col("last_event")
@@ -264,7 +271,7 @@ def due_volumes(records: DataFrame, due: DataFrame, data_type: str) -> DataFrame
     return records.sparkSession.read.schema(counts.schema).parquet(path)
 
 
-def recover_dead_passes(store: LedgerStore, log: ReceiptLog, now) -> None:
+def recover_dead_passes(store: LedgerStore, log: ReceiptLog, now, cutoffs: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Bring the ledger up to date with passes that died before they could do it themselves.
 
     Intervals that were sent from their start to their end are finished. The others stay
@@ -278,7 +285,8 @@ def recover_dead_passes(store: LedgerStore, log: ReceiptLog, now) -> None:
             saved.where(F.col("batch_no") != INTERVAL_DONE).write.parquet(path)
             receipts = log.spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(path)
             opened = store.current().where(~F.col("processed"))
-            attempted = opened.join(saved.select(*ATTEMPT).distinct(), on=INTERVAL, how="inner").checkpoint(eager=True)
+            attempted = opened.join(saved.select(*ATTEMPT).distinct(), on=INTERVAL, how="inner")
+            attempted = (cutoffs(attempted) if cutoffs else attempted).checkpoint(eager=True)
             whole = saved.where(F.col("batch_no") == INTERVAL_DONE).select(*ATTEMPT)
             whole = whole.join(attempted.where("last_event IS NULL"), on=ATTEMPT, how="left_semi")
             store.append(_revisions(first["data_type"], attempted, None, receipts, now, whole))
@@ -340,7 +348,7 @@ def _revisions(data_type: str, attempted: DataFrame, resumed: DataFrame | None,
     rows = base.withColumns(
         {
             "processed": done,
-            "updated_at": tf.ts_lit(now),
+            "updated_at": F.col("cutoff") if "cutoff" in attempted.columns else tf.ts_lit(now),
             "revision": F.col("revision") + 1,
             "n_records": F.when(done, F.coalesce("_count", F.lit(0)).cast("long")).otherwise(F.col("n_records")),
             "n_sent": F.when(done, F.coalesce("_sent", F.lit(0)).cast("long")).otherwise(
