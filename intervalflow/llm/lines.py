@@ -2,10 +2,10 @@
 
 Every window of three consecutive lines is hashed. Windows found more than once in
 the corpus keep their first occurrence, by document id and line; the lines covered
-by later ones are removed. What is left is compared again in windows of words, which
-finds passages inside long lines or across line ends. These windows begin at words
-chosen by the text around them, so that equal passages have equal windows wherever
-they stand. A removed line or word always has an equal one further up, so no text
+by later ones are removed. What is left is cut into short units of a few words, at places
+that the letters around them decide, and compared in windows of three units. Equal
+passages are cut alike wherever they stand, so this finds passages inside long lines or
+across line ends. A removed line or word always has an equal one further up, so no text
 disappears from the corpus altogether.
 """
 
@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intervalflow.llm.common import small_side, stored
+from intervalflow.llm.common import BROADCAST_ROWS, small_side, stored
 
-WINDOW_LINES = 3
-#: Repeated passages of so many words are always found.
-PASSAGE_WORDS = 50
-#: A window begins at one at least of so many neighbouring words, so up to one less can stay at either end of a passage.
-NEIGHBOURS = 8
-WINDOW_WORDS = PASSAGE_WORDS - NEIGHBOURS + 1
+#: Lines or units in a window.
+WINDOW = 3
+#: Most words in a unit.
+UNIT_WORDS = 8
+#: Repeated units are removed from so many words in a row on, as some words at either end of a passage share units with their surroundings.
+REPEATED_WORDS = 30
+#: A unit ends behind a word of six characters or with one of some first letters, about every third word, or at its most words.
+UNIT = rf"\s*+(?:(?:\S++\s++){{0,{UNIT_WORDS - 1}}}?(?:\S{{6}}|[b-dp-sB-DP-S0-3]\S*+)\s++|(?:\S++\s*+){{1,{UNIT_WORDS}}})"
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -37,35 +39,33 @@ def hashed_windows(units: DataFrame, starts: Column, length: int) -> DataFrame:
     return units.select("doc_id", F.explode_outer(hashes).alias("window")).where("window IS NOT NULL").select("doc_id", "window.*")
 
 
-def line_windows(documents: DataFrame) -> DataFrame:
-    """The hashed windows of all runs of ``WINDOW_LINES`` lines."""
-    units = documents.select("doc_id", F.split("text", "\n").alias("units"))
-    return hashed_windows(units, F.sequence(F.lit(0), F.size("units") - WINDOW_LINES), WINDOW_LINES)
+def windows_of(documents: DataFrame, units: Column) -> DataFrame:
+    """The hashed windows of all runs of ``WINDOW`` units."""
+    hashes = documents.select("doc_id", F.transform(units, lambda unit: F.xxhash64(unit)).alias("units"))
+    return hashed_windows(hashes, F.sequence(F.lit(0), F.size("units") - WINDOW), WINDOW)
 
 
-def word_windows(documents: DataFrame) -> DataFrame:
-    """The hashed windows of ``WINDOW_WORDS`` words that begin at the lowest word hash among ``NEIGHBOURS`` words."""
-    words = documents.select("doc_id", F.split(F.rtrim("text", F.lit(SPACE)), r"\s+").alias("units")).where(F.size("units") >= WINDOW_WORDS)
-    # The upper half of a hash and the word's place in one number: the lowest of some neighbours names its own place.
-    marked = F.transform("units", lambda word, at: F.shiftleft(F.shiftright(F.xxhash64(word), 32), 32).bitwiseOR(at.cast("long")))
-    units = words.select("doc_id", F.transform("units", lambda word: F.xxhash64(word)).alias("units"), marked.alias("marked"))
+def lines_of(text: Column) -> Column:
+    return F.split(text, "\n")
 
-    def lowest(start: Column) -> Column:
-        near = F.least(*[F.get("marked", start + n) for n in range(NEIGHBOURS)])
-        return near.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("units") - NEIGHBOURS), lowest))
-    return hashed_windows(units, F.filter(chosen, lambda at: at <= F.size("units") - WINDOW_WORDS), WINDOW_WORDS)
+def units_of(text: Column) -> Column:
+    """The text in units of a few words, each with the white space after it."""
+    return F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
 
 
 def later_windows(windows: DataFrame, label: str) -> DataFrame:
     """``(covered_id, starts)``: where each document repeats a window that stands further up, in order."""
     windows = stored(windows, f"{label}-windows")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    repeated = stored(windows.groupBy("high", "low").agg(first, F.count("*").alias("times")).where("times > 1").drop("times"), f"repeated-{label}")
-    later = windows.join(small_side(repeated), ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
+    # Counting alone stays a hash aggregate. Places are compared for repeated windows only.
+    repeated = stored(windows.groupBy("high", "low").count().where("count > 1").drop("count"), f"repeated-{label}")
+    places = stored(windows.join(small_side(repeated), ["high", "low"]), f"places-{label}")
+    first = stored(places.groupBy("high", "low").agg(F.min(F.struct("doc_id", "at")).alias("first")), f"first-{label}")
+    later = places.join(small_side(first), ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
     covered = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), f"covered-{label}")
-    return small_side(covered.withColumnRenamed("doc_id", "covered_id"), 100_000)
+    starts = covered.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
+    covered = covered.withColumnRenamed("doc_id", "covered_id")
+    return F.broadcast(covered) if starts <= BROADCAST_ROWS else covered
 
 
 def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -76,31 +76,46 @@ def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id"
     that share an id, each loses the places of repeated windows.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    by_line = without_lines(texts, later_windows(line_windows(texts.where("doc_id IS NOT NULL")), "line"))
-    return without_words(by_line, later_windows(word_windows(by_line.where("doc_id IS NOT NULL")), "word"))
+    by_line = without_lines(texts, later_windows(windows_of(texts.where("doc_id IS NOT NULL"), lines_of(F.col("text"))), "line"))
+    # A line end counts as a space, so that passages match however their lines are broken.
+    in_one_line = F.translate("text", "\n", " ")
+    return without_words(by_line, later_windows(windows_of(by_line.where("doc_id IS NOT NULL"), units_of(in_one_line)), "unit"))
 
 
-def kept_runs(starts: Column, length: int, size: Column) -> Column:
-    """``begin`` and ``end`` of the runs of units between the merged windows that begin at ``starts``."""
-    ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda at: at + length))
-    return F.filter(F.arrays_zip(ends.alias("begin"), F.concat(starts, F.array(size)).alias("end")), lambda run: run["begin"] < run["end"])
+def covered_runs(starts: Column) -> Column:
+    """``begin`` and ``end`` of the runs of units that the windows at ``starts`` cover together."""
+    begins = F.filter(starts, lambda at, i: (i == 0) | (at > F.get(starts, i - 1) + WINDOW))
+    ends = F.filter(starts, lambda at, i: F.coalesce(F.get(starts, i + 1) > at + WINDOW, F.lit(True)))
+    return F.arrays_zip(begins.alias("begin"), F.transform(ends, lambda at: at + WINDOW).alias("end"))
+
+
+def kept_runs(covered: Column, size: Column) -> Column:
+    """``begin`` and ``end`` of the runs of units between the covered ones."""
+    ends = F.concat(F.array(F.lit(0)), F.transform(covered, lambda run: run["end"]))
+    begins = F.concat(F.transform(covered, lambda run: run["begin"]), F.array(size))
+    return F.filter(F.arrays_zip(ends.alias("begin"), begins.alias("end")), lambda run: run["begin"] < run["end"])
 
 
 def run_of(units: Column, begin: Column, end: Column) -> Column:
     return F.slice(units, begin + 1, end - begin)
 
 
-def opened(texts: DataFrame, covered: DataFrame, pattern: str, length: int) -> DataFrame:
-    """Add the ``units`` and the kept ``runs`` of covered documents; both are null for others."""
-    units = F.when(F.col("starts").isNotNull(), F.split("text", pattern))
-    joined = texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left").withColumn("units", units)
-    return joined.withColumn("runs", kept_runs(F.col("starts"), length, F.size("units")))
+def opened(texts: DataFrame, covered: DataFrame, units: Column, least_words: int = 0) -> DataFrame:
+    """Add the ``units`` and the kept ``runs`` of covered documents; both are null for others.
+
+    Covered runs of fewer than ``least_words`` words are kept."""
+    joined = texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left").withColumn("units", F.when(F.col("starts").isNotNull(), units))
+    joined = joined.withColumn("covered", covered_runs(F.col("starts")))
+    if least_words:
+        words = lambda run: F.size(F.split(F.trim(F.array_join(run_of(F.col("units"), run["begin"], run["end"]), ""), F.lit(SPACE)), r"\s+"))
+        joined = joined.withColumn("covered", F.filter("covered", lambda run: words(run) >= least_words))
+    return joined.withColumn("runs", kept_runs(F.col("covered"), F.size("units")))
 
 
 def without_lines(texts: DataFrame, covered: DataFrame) -> DataFrame:
     """Remove the lines of the windows that begin at ``starts``."""
     kept = F.flatten(F.transform("runs", lambda run: run_of(F.col("units"), run["begin"], run["end"])))
-    return opened(texts, covered, "\n", WINDOW_LINES).select("doc_id", "text", "units", kept.alias("kept")).select(
+    return opened(texts, covered, lines_of(F.col("text"))).select("doc_id", "text", "units", kept.alias("kept")).select(
         "doc_id",
         F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.concat_ws("\n", "kept")).alias("text"),
         F.when(F.col("kept").isNull(), F.lit(0)).otherwise(F.size("units") - F.size("kept")).alias("removed_lines"),
@@ -108,7 +123,7 @@ def without_lines(texts: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def without_words(texts: DataFrame, covered: DataFrame) -> DataFrame:
-    """Remove the words of the windows that begin at ``starts``; others keep the white space after them.
+    """Remove long enough runs of units that the windows at ``starts`` cover; other units keep the white space after them.
 
     Where a removed passage held a line end, the words around it stay on separate lines.
     """
@@ -122,7 +137,7 @@ def without_words(texts: DataFrame, covered: DataFrame) -> DataFrame:
 
     left = F.array_join(F.transform(runs, with_line_end), "")
     lines = [F.size(F.split(c, "\n")) for c in ("text", "left")]
-    return opened(texts, covered, r"(?<=\s)(?=\S)", WINDOW_WORDS).withColumn("left", left).select(
+    return opened(texts, covered, units_of(F.col("text")), REPEATED_WORDS).withColumn("left", left).select(
         "doc_id", F.coalesce("left", "text").alias("text"),
         F.when(F.col("left").isNull(), F.col("removed_lines")).otherwise(F.col("removed_lines") + lines[0] - lines[1]).alias("removed_lines"),
     )

@@ -183,10 +183,27 @@ def test_passages_inside_long_lines_are_removed(spark):
     assert [found[i] for i in (0, 4, 5)] == [dict(texts)[i] for i in (0, 4, 5)]
     for i in (1, 2, 3):
         assert found[i].startswith(heads[i]) and found[i].endswith(tails[i])
-        assert len(found[i].split()) - len(f"{heads[i]} {tails[i]}".split()) <= 2 * (lines.NEIGHBOURS - 1)
+        assert len(found[i].split()) - len(f"{heads[i]} {tails[i]}".split()) <= 2 * (lines.UNIT_WORDS - 1)
     assert "\n" in found[3]
 
 
+def test_repeated_passages_are_removed_in_any_script(spark):
+    """Made-up texts in capitals, Cyrillic letters and codes of one length, each with a passage of 50 words from an earlier one."""
+    rng = random.Random(21)
+    kinds = [lambda: sentence(rng, 1).upper() + "!!", lambda: "".join(rng.choice("авеиклмнорстуя") for _ in range(rng.randint(1, 9))), lambda: f"{rng.getrandbits(32):08x}"]
+    texts, passages = [], []
+    for kind in kinds * 8:
+        passage = [kind() for _ in range(50)]
+        passages.append(passage)
+        for _ in range(2):
+            texts.append((len(texts), " ".join([kind() for _ in range(rng.randrange(5, 60))] + passage + [kind() for _ in range(rng.randrange(5, 60))])))
+    found = {r["doc_id"]: r["text"].split() for r in lines.without_repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    windows = lambda words: {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+    left = sum(tuple(passage) in windows(found[2 * n + 1]) for n, passage in enumerate(passages))
+    assert left == 0 and all(found[i] == text.split() for i, text in texts if i % 2 == 0)
+    assert {word for _, text in texts for word in text.split()} == {word for words in found.values() for word in words}
+
+
 def test_toxicity_is_learned_from_pairs_of_terms(spark):
     rng = random.Random(4)
     texts, labels = [], []
