@@ -21,28 +21,28 @@ WINDOW = 3
 #: Most words in a unit.
 UNIT_WORDS = 8
 #: Repeated units are removed from so many words in a row on, as some words at either end of a passage share units with their surroundings.
-REPEATED_WORDS = 30
-#: A unit ends behind a word of six characters or with one of some first letters, about every third word, or at its most words.
-UNIT = rf"\s*+(?:(?:\S++\s++){{0,{UNIT_WORDS - 1}}}?(?:\S{{6}}|[b-dp-sB-DP-S0-3]\S*+)\s++|(?:\S++\s*+){{1,{UNIT_WORDS}}})"
+REPEATED_WORDS = 40
+#: First letters of nearly every second word, in Latin, Greek, Cyrillic, Hebrew, Arabic, Indic, Japanese, Chinese and Korean writing.
+CUT_LETTERS = "b-fp-tB-FP-T0-4α-κΑ-Κа-иА-Ип-тП-Т\u05d0-\u05d9\u0621-\u062e\u0905-\u091c\u3041-\u3068\u30a1-\u30c8\u4e00-\u74ff\uac00-\uc1ff"
+#: A unit ends behind a word with one of these first letters or of six characters, or at its most words.
+UNIT = rf"\s*+(?:(?:\S++\s++){{0,{UNIT_WORDS - 1}}}?(?:\S{{6}}|[{CUT_LETTERS}]\S*+)\s++|(?:\S++\s*+){{1,{UNIT_WORDS}}})"
+#: Repeated hashes that may be broadcast, eight bytes each.
+REPEATED_KEYS = 4_000_000
 SPACE = " \t\n\x0b\f\r"
 
 
-def hashed_windows(units: DataFrame, starts: Column, length: int) -> DataFrame:
-    """``(doc_id, at, high, low)``: the 128-bit hash of the ``length`` ``units`` from each start (from 0)."""
+def windows_of(documents: DataFrame, units: Column, halves: int) -> DataFrame:
+    """``(doc_id, at, high)``, with ``low`` for two ``halves``: the hashes of every run of ``WINDOW`` units, from 0."""
+    hashes = documents.select("doc_id", F.transform(units, lambda unit: F.xxhash64(unit)).alias("units"))
 
     def hashed(at: Column) -> Column:
-        window = F.slice("units", at + 1, length)
-        return F.struct(at.alias("at"), F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+        window = [F.get("units", at + n) for n in range(WINDOW)]
+        return F.xxhash64(*window) if halves == 1 else F.struct(F.xxhash64(*window).alias("high"), F.xxhash64(F.lit(1), *window).alias("low"))
 
-    hashes = F.when(F.size("units") >= length, F.transform(starts, hashed))
+    windows = F.when(F.size("units") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("units") - WINDOW), hashed))
     # A plain explode would first filter by the array's size, and so hash all windows again.
-    return units.select("doc_id", F.explode_outer(hashes).alias("window")).where("window IS NOT NULL").select("doc_id", "window.*")
-
-
-def windows_of(documents: DataFrame, units: Column) -> DataFrame:
-    """The hashed windows of all runs of ``WINDOW`` units."""
-    hashes = documents.select("doc_id", F.transform(units, lambda unit: F.xxhash64(unit)).alias("units"))
-    return hashed_windows(hashes, F.sequence(F.lit(0), F.size("units") - WINDOW), WINDOW)
+    rows = hashes.select("doc_id", F.posexplode_outer(windows).alias("at", "high")).where("high IS NOT NULL")
+    return rows if halves == 1 else rows.select("doc_id", "at", "high.*")
 
 
 def lines_of(text: Column) -> Column:
@@ -56,12 +56,13 @@ def units_of(text: Column) -> Column:
 
 def later_windows(windows: DataFrame, label: str) -> DataFrame:
     """``(covered_id, starts)``: where each document repeats a window that stands further up, in order."""
-    windows = stored(windows, f"{label}-windows")
-    # Counting alone stays a hash aggregate. Places are compared for repeated windows only.
-    repeated = stored(windows.groupBy("high", "low").count().where("count > 1").drop("count"), f"repeated-{label}")
-    places = stored(windows.join(small_side(repeated), ["high", "low"]), f"places-{label}")
-    first = stored(places.groupBy("high", "low").agg(F.min(F.struct("doc_id", "at")).alias("first")), f"first-{label}")
-    later = places.join(small_side(first), ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
+    # Half of a hash is enough to leave out nearly all other windows, so only that is shuffled.
+    # The windows are hashed again for their places, which takes less than to store them all.
+    key = [name for name in ("high", "low") if name in windows.columns]
+    repeated = stored(windows.groupBy("high").count().where("count > 1").drop("count"), f"repeated-{label}")
+    places = stored(windows.join(small_side(repeated, REPEATED_KEYS), "high"), f"places-{label}")
+    first = stored(places.groupBy(*key).agg(F.min(F.struct("doc_id", "at")).alias("first")), f"first-{label}")
+    later = places.join(small_side(first), key).where(F.struct("doc_id", "at") != F.col("first"))
     covered = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), f"covered-{label}")
     starts = covered.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
     covered = covered.withColumnRenamed("doc_id", "covered_id")
@@ -76,10 +77,11 @@ def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id"
     that share an id, each loses the places of repeated windows.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    by_line = without_lines(texts, later_windows(windows_of(texts.where("doc_id IS NOT NULL"), lines_of(F.col("text"))), "line"))
-    # A line end counts as a space, so that passages match however their lines are broken.
+    by_line = without_lines(texts, later_windows(windows_of(texts.where("doc_id IS NOT NULL"), lines_of(F.col("text")), halves=2), "line"))
+    # A line end counts as a space, so that passages match however their lines are broken. Half a hash
+    # will do here: a passage is removed only if many windows in a row are found elsewhere.
     in_one_line = F.translate("text", "\n", " ")
-    return without_words(by_line, later_windows(windows_of(by_line.where("doc_id IS NOT NULL"), units_of(in_one_line)), "unit"))
+    return without_words(by_line, later_windows(windows_of(by_line.where("doc_id IS NOT NULL"), units_of(in_one_line), halves=1), "unit"))
 
 
 def covered_runs(starts: Column) -> Column:
