@@ -20,6 +20,7 @@ from intervalflow.jobs import feeding, sql
 from intervalflow.operators import ledger
 from intervalflow.operators.delivery import BatchContext, Reply
 from intervalflow.operators.journal import append_line
+from intervalflow.operators.volumes import tile_by_volume
 from intervalflow.plans import backfill as bf
 from intervalflow.plans.ledger_store import LedgerStore
 from intervalflow.session import new_run_dir, stored_paths
@@ -59,6 +60,22 @@ def backfill_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return sent.join(state, on="interval_start").select("interval_start", "pass_no", "n_records", "processed")
 
 
+EVEN_RANGE = dict(start="2025-02-03T00:00:00Z", end="2025-03-03T00:00:00Z")
+
+
+def backfill_even_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill four weeks of messages over intervals of at most 1,000 messages each; bounds and messages per interval."""
+    store, log = _stores(spark, new_run_dir(spark, "even-intervals"))
+    messages = tables.read_messages(spark, folder)
+    key = (*feeding.BENCH_KEY, schemas.MESSAGES)
+    keys = spark.createDataFrame([key], KEY)
+    tiles = tile_by_volume(messages, schemas.MESSAGE_ID, max_records=1000, **EVEN_RANGE)
+    store.append(ledger.register_intervals(store.read(), tiles.select(*[F.lit(value).alias(name) for name, value in zip(KEY, key)], "*"), feeding.BACKFILL_NOW))
+    bf.run_pass(messages, schemas.MESSAGES, keys, store, log, feeding.AckLastProcessor(*feeding.BENCH_KEY), batch_size=300,
+                prepared=True, **SETTINGS | EVEN_RANGE)
+    return ledger.read_ledger(store.read(), key=key).where("processed").select("interval_start", "interval_end", "n_records")
+
+
 def _latest_micros(batch: pd.DataFrame) -> int:
     """The latest time in a batch, in a session that shows times in UTC."""
     return tf.to_micros(batch["ts"].max().to_pydatetime())

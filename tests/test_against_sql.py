@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from intervalflow.jobs import coverage, feeding, loading, progress, receipts, records, reruns, restarts
+from intervalflow.jobs import coverage, feeding, loading, progress, receipts, rechecks, records, reruns, restarts
 from tests import compare
 
 CASES = {
@@ -61,6 +61,7 @@ CASES = {
     "resume_after_failure": (feeding.resume_after_failure, feeding.RESUME_AFTER_FAILURE_SQL),
     "backfill_until_done": (feeding.backfill_until_done, feeding.BACKFILL_UNTIL_DONE_SQL),
     "backfill_with_refused_batches": (restarts.backfill_with_refused_batches, restarts.BACKFILL_WITH_REFUSED_BATCHES_SQL),
+    "resend_changed_intervals": (rechecks.resend_changed_intervals, rechecks.RESEND_CHANGED_INTERVALS_SQL),
     "attached_message_resolution": (coverage.attached_message_resolution, coverage.ATTACHED_MESSAGE_RESOLUTION_SQL),
     "version_progress": (coverage.version_progress, coverage.VERSION_PROGRESS_SQL),
 }
