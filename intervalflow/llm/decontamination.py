@@ -5,16 +5,23 @@ number become typed placeholders. Windows of five template words are hashed and
 joined with those of the benchmark. A document that holds most windows of an item is
 then checked slot by slot: the value in an item's slot must stand for one value in
 one of the item's occurrences, as in a re-parameterised question, and not for changing ones.
+
+Names are told by their capital letter, which is lost in copies in another letter case. Windows of the
+plain words in lower case are therefore joined as well, and a document counts that holds most of either kind.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intervalflow.llm.common import small_side, stored
 
 WINDOW_WORDS = 5
+#: Items with fewer words are everyday phrases and match nothing.
+LEAST_WORDS = 3
 #: Private-use characters that stand for a number, a name and a unit.
 NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"
 SLOTS = f"[{NUMBER}{NAME}{UNIT}]"
@@ -25,24 +32,43 @@ UNITS = (
 
 
 def with_words(rows: DataFrame, text_column: str) -> DataFrame:
-    """Replace a text by its ``words`` and its ``templates``, one template for each word.
+    """Replace a text by its ``words``, its ``templates`` and its ``plain`` words, one of each for every word.
 
     White space is evened out first and no later step touches it, which keeps the
-    two lists aligned. A word without letters or digits has an empty template.
+    lists aligned. Plain words are the letters and digits in lower case. A word without any
+    has an empty template.
     """
     even = F.btrim(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"\s+", " "))
     out = F.regexp_replace(even, rf"(?<!\p{{L}})\p{{Lu}}\p{{L}}*+", NAME)
     out = F.regexp_replace(out, r"\p{N}++(?:[.,:/]\p{N}++)*+", NUMBER)
     out = F.regexp_replace(out, rf"(?<={NUMBER} ?)(?i:{UNITS})(?!\p{{L}})", UNIT)
     out = F.regexp_replace(F.lower(out), rf"[^ \p{{L}}{NUMBER}{NAME}{UNIT}]++", "")
-    return rows.withColumns({"words": F.split(even, " "), "templates": F.split(out, " ")}).drop(text_column)
+    plain = F.regexp_replace(F.lower(even), r"[^ \p{L}\p{N}]++", "")
+    return rows.withColumns({"words": F.split(even, " "), "templates": F.split(out, " "), "plain": F.split(plain, " ")}).drop(text_column)
+
+
+def windows_of(words: Column, length: int = WINDOW_WORDS, *kind: Column) -> Column:
+    """Hashes of all windows of ``length`` words, by their start; none for shorter texts. ``kind`` is hashed too."""
+    starts = F.sequence(F.lit(1), F.size(words) - (length - 1))
+    hashes = F.transform(starts, lambda i: F.xxhash64(*kind, F.slice(words, i, length)))
+    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def windows_of(templates: Column) -> Column:
-    """Hashes of all windows of ``WINDOW_WORDS`` template words, by their start; none for shorter texts."""
-    starts = F.sequence(F.lit(1), F.size(templates) - (WINDOW_WORDS - 1))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(templates, i, WINDOW_WORDS)))
-    return F.when(F.size(templates) >= WINDOW_WORDS, hashes)
+def plain_windows(length: int) -> Column:
+    return windows_of(F.col("plain"), length, F.lit(length))
+
+
+def plain_item_windows(benchmark: DataFrame, item_column: str, text_column: str) -> tuple[DataFrame, list[int]]:
+    """``(item_id, window)`` of the items' plain words, and the window lengths in use.
+
+    An item shorter than a window is one window by itself.
+    """
+    items = with_words(benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item_id"), F.col(text_column).alias("text")), "text")
+    items = items.where(F.size(F.filter("plain", lambda word: word != "")) >= LEAST_WORDS)
+    length = F.least(F.size("plain"), F.lit(WINDOW_WORDS))
+    lengths = [row["length"] for row in items.select(length.alias("length")).distinct().orderBy("length").collect()]
+    windows = [items.where(length == n).select("item_id", F.explode(plain_windows(n)).alias("window")) for n in lengths or [WINDOW_WORDS]]
+    return reduce(DataFrame.unionByName, windows), lengths
 
 
 def benchmark_windows(benchmark: DataFrame, item_column: str, text_column: str) -> DataFrame:
@@ -64,22 +90,29 @@ def contaminated(
 
     ``share`` is the part of the item's distinct windows found in the document,
     ``consistency`` the part of its slots that follow the commonest value for the
-    item's value, in the occurrence where most do (1 without slots). Rows without an id, null and empty texts, and items
-    of fewer than five words or without plain words match nothing.
+    item's value, in the occurrence where most do (1 without slots and for a copy in the item's own
+    words, in any letter case). Rows without an id, null and empty texts, and items of fewer
+    than three words match nothing.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     windows = stored(benchmark_windows(benchmark, item_column, item_text_column), "benchmark-windows")
-    distinct = stored(windows.select("item_id", "window").distinct(), "item-windows")
-    sizes = distinct.groupBy("item_id").agg(F.count("*").alias("windows"))
-    found = with_words(texts, "text").select("doc_id", F.explode(windows_of(F.col("templates"))).alias("window"))
-    held = found.join(small_side(distinct), "window").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("held"))
+    plain, lengths = plain_item_windows(benchmark, item_column, item_text_column)
+    both = windows.select("item_id", "window", F.lit(False).alias("literal")).unionByName(plain.withColumn("literal", F.lit(True)))
+    distinct = stored(both.distinct(), "item-windows")
+    sizes = distinct.groupBy("item_id", "literal").agg(F.count("*").alias("windows"))
+    of_text = F.concat(windows_of(F.col("templates")), *[plain_windows(n) for n in lengths])
+    found = with_words(texts, "text").select("doc_id", F.explode(of_text).alias("window"))
+    held = found.join(small_side(distinct), "window").distinct().groupBy("doc_id", "item_id", "literal").agg(F.count("*").alias("held"))
     share = F.col("held") / F.col("windows")
-    candidates = stored(
-        held.join(sizes, "item_id").select("doc_id", "item_id", share.alias("share")).where(share >= least_share), "candidates"
+    matches = stored(
+        held.join(sizes, ["item_id", "literal"]).select("doc_id", "item_id", "literal", share.alias("share")).where(share >= least_share), "candidates"
     )
-    return candidates.join(slot_consistency(texts, windows, candidates, least_share), ["doc_id", "item_id"], "left").select(
+    candidates = matches.where("NOT literal").drop("literal")
+    by_template = candidates.join(slot_consistency(texts, windows, candidates, least_share), ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency")
     ).where(F.col("consistency") >= least_consistency)
+    literal = matches.where("literal").select("doc_id", "item_id", "share", F.lit(1.0).alias("consistency"))
+    return by_template.unionByName(literal).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("consistency").alias("consistency"))
 
 
 def slot_consistency(texts: DataFrame, windows: DataFrame, candidates: DataFrame, least_share: float) -> DataFrame:

@@ -149,9 +149,9 @@ def near_duplicate_vectors(
     """One row per vector: ``id``, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
 
     Equal vectors are compared once and count with their copies. Vectors that are null,
-    empty or zero, or hold null or non-finite numbers, link with nothing, and so do
-    vectors of another length than the commonest, but for equal ones. Rows without
-    an id get no component and aren't counted.
+    empty or zero, or hold null or non-finite numbers, link with nothing. Vectors of
+    different lengths don't link either; each length has a join of its own. Rows
+    without an id get no component and aren't counted.
     """
     python_ready(vectors.sparkSession)
     vector = F.col(vector_column).cast("array<double>")
@@ -163,13 +163,13 @@ def near_duplicate_vectors(
         rows.where("vector IS NOT NULL").groupBy("h1", "h2").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "distinct-vectors",
     )
-    lengths = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
     found = distinct.select("node").limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).cast("long").alias("links"))
-    if lengths:
-        width = float(np.sqrt(2 - 2 * cosine))
-        comparable = distinct.where(F.size("vector") == lengths["size"])
-        ordered = in_grid_order(comparable, lengths["size"], width).withColumn("block", F.expr(f"position div {BLOCK_ROWS}"))
-        found = stored(vector_links(ordered, lengths["size"], cosine, width), "vector-links")
+    width = float(np.sqrt(2 - 2 * cosine))
+    for size in [row["size"] for row in lengths]:
+        comparable = distinct.where(F.size("vector") == size)
+        ordered = in_grid_order(comparable, size, width).withColumn("block", F.expr(f"position div {BLOCK_ROWS}"))
+        found = found.unionByName(stored(vector_links(ordered, size, cosine, width), "vector-links"))
     components = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     nodes = distinct.select("h1", "h2", "node", "copies").join(links, "node", "left").join(components, "node", "left")

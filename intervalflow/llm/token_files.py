@@ -280,6 +280,8 @@ def tokenized_documents(documents: DataFrame, folder: str, *, tokenizer_path: st
     """Write documents and index to ``folder``, then look every document up and read it back.
 
     Returns ``id``, ``start`` (ids of all documents before it), ``n_tokens`` with the end id, and ``ids_crc32``.
+    Documents that share an id lie side by side from the place that the index gives, and all come back.
+    Rows without an id have no key and are left out.
     """
     spark = documents.sparkSession
     write_token_files(documents, folder, tokenizer_path=tokenizer_path, end_id=end_id, id_column=id_column)
@@ -287,7 +289,7 @@ def tokenized_documents(documents: DataFrame, folder: str, *, tokenizer_path: st
     write_index(spark, folder, read)
     before = F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = read.groupBy("shard").agg(F.sum("length").alias("ids")).select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    found = find_documents(spark, folder, documents, id_column)
-    return found.join(read.drop("id", "length"), ["shard", "start"]).join(F.broadcast(shards), "shard").select(
+    found = find_documents(spark, folder, documents, id_column).select("id", "shard", F.col("start").alias("first"))
+    return found.join(read, ["id", "shard"]).where("start >= first").join(F.broadcast(shards), "shard").select(
         "id", (F.col("before") + F.col("start")).alias("start"), F.col("length").alias("n_tokens"), "ids_crc32"
     )

@@ -137,6 +137,16 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 10), (2, 10)]
 
 
+def test_benchmark_items_are_found_in_any_letter_case(spark):
+    rng = random.Random(8)
+    item = "A farmer named Mary sells 12 red apples and then 7 green pears to her old neighbour"
+    copies = [item, item.lower(), item.upper(), item.title(), "so: WHAT is 12 + 15?", "what is 12 + 16?", "too short"]
+    texts = [(i, f"{sentence(rng, 30)} {copy} {sentence(rng, 10_000 if i == 1 else 20)}") for i, copy in enumerate(copies)]
+    benchmark = spark.createDataFrame([(1, item), (2, "What is 12 + 15?"), (3, "too short"), (4, "")], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows_of(texts), SCHEMA), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+
+
 def test_slots_that_change_values_are_not_the_same_question(spark):
     item = "then Anna met Anna and Anna saw Anna while Anna heard Anna so Anna told Anna that Anna knew Anna"
     names = iter(["Ben", "Carl", "Dora", "Emil", "Fred", "Gina", "Hans", "Ida", "Jan", "Kurt"])
@@ -296,11 +306,11 @@ def test_vector_links_match_brute_force(monkeypatch, spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 8))
     vectors = [(centres[i % 40] + rng.normal(size=8) * (0.15 if i % 3 else 0.6)).tolist() for i in range(700)]
-    vectors += [vectors[5], vectors[5], None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [float("inf")] * 8, [None] + [1.0] * 7, [1.0, 2.0], [1.0, 2.0]]
-    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    vectors += [vectors[5], vectors[5], None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [float("inf")] * 8, [None] + [1.0] * 7, [1.0, 2.0], [1.0, 2.0], [2.0, 4.1], [-2.0, 1.0], [1.0]]
+    table = spark.createDataFrame([(i, v, i, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, node long, block int")
     rows = np.array(vectors[:702])
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    near = np.argwhere(np.triu(rows @ rows.T >= 0.9, 1)).tolist() + [[708, 709]]
+    near = np.argwhere(np.triu(rows @ rows.T >= 0.9, 1)).tolist() + [[708, 709], [708, 710], [709, 710]]
     wanted = components_of(range(len(vectors)), near)
     links = np.bincount(np.array(near).ravel(), minlength=len(vectors))
     found = embeddings.near_duplicate_vectors(table).collect()
@@ -312,19 +322,18 @@ def test_token_files_round_trip(odd_documents, spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts, documents = odd_documents
-    texts = sorted({i: t for i, t in texts if i is not None}.items())
-    encoder, start, wanted = Tokenizer.from_file(path), 0, {}
-    distinct = documents.dropDuplicates(["doc_id"])
+    texts = sorted(((i, t) for i, t in texts if i is not None), key=lambda x: x[0])
+    encoder, start, wanted = Tokenizer.from_file(path), 0, []
     for i, text in texts:
         ids = encoder.encode(text or "", add_special_tokens=False).ids + [2]
-        wanted[i] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        wanted.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    found = token_files.tokenized_documents(distinct, str(tmp_path / "two"), tokenizer_path=path, end_id=2)
-    assert {r["id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in found.collect()} == wanted
+    found = token_files.tokenized_documents(documents, str(tmp_path / "two"), tokenizer_path=path, end_id=2)
+    assert sorted((r["id"], r["start"], r["n_tokens"], r["ids_crc32"]) for r in found.collect()) == wanted
     foreign = spark.createDataFrame([(-5,), (10**12,), (7,), (None,), (7,)], "doc_id long")
     assert [r["id"] for r in token_files.find_documents(spark, str(tmp_path / "two"), foreign).collect()] == [7]
-    wide = token_files.tokenized_documents(distinct, str(tmp_path / "four"), tokenizer_path=path, end_id=49407)
-    assert {r["id"]: r["n_tokens"] for r in wide.collect()} == {i: n for i, (_, n, _) in wanted.items()}
+    wide = token_files.tokenized_documents(documents, str(tmp_path / "four"), tokenizer_path=path, end_id=49407)
+    assert sorted((r["id"], r["n_tokens"]) for r in wide.collect()) == [(i, n) for i, _, n, _ in wanted]
 
 
 def test_perfect_hash_is_minimal():
