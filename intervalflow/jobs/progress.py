@@ -62,8 +62,8 @@ WHERE interval_start >= {sql.ts("2025-02-10 00:00:00")} AND interval_start < {sq
 def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rewritten as its current state, written as a new table version."""
     store = LedgerStore(spark, new_run_dir(spark, "compact") + "/source", (tables.table_path(folder, "interval_ledger"),))
-    compacted = store.compact()
-    return compacted.read().select(*schemas.LEDGER_COLUMNS)
+    store.compact()
+    return store.read().select(*schemas.LEDGER_COLUMNS)
 
 
 COMPACT_LEDGER_SQL = f"SELECT * FROM ({sql.CURRENT_LEDGER})"

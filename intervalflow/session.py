@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings every session of this library should run with: UTC times, adaptive
@@ -113,6 +114,20 @@ def stored_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath()) for status in found or [])
 
 
+def write_new_file(spark: SparkSession, name: str, text: str) -> bool:
+    """Write a small file in any store that Spark writes, unless it exists; False if it does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    try:
+        out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark)
