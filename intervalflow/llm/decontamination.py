@@ -36,7 +36,7 @@ def with_words(rows: DataFrame, text_column: str) -> DataFrame:
 
     White space is evened out first and no later step touches it, which keeps the
     lists aligned. Plain words are the letters and digits in lower case. A word without any
-    has an empty template.
+    has an empty template. ``template_hashes`` and ``plain_hashes`` stand for the last two.
     """
     even = F.btrim(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"\s+", " "))
     out = F.regexp_replace(even, rf"(?<!\p{{L}})\p{{Lu}}\p{{L}}*+", NAME)
@@ -44,18 +44,20 @@ def with_words(rows: DataFrame, text_column: str) -> DataFrame:
     out = F.regexp_replace(out, rf"(?<={NUMBER} ?)(?i:{UNITS})(?!\p{{L}})", UNIT)
     out = F.regexp_replace(F.lower(out), rf"[^ \p{{L}}{NUMBER}{NAME}{UNIT}]++", "")
     plain = F.regexp_replace(F.lower(even), r"[^ \p{L}\p{N}]++", "")
-    return rows.withColumns({"words": F.split(even, " "), "templates": F.split(out, " "), "plain": F.split(plain, " ")}).drop(text_column)
+    rows = rows.withColumns({"words": F.split(even, " "), "templates": F.split(out, " "), "plain": F.split(plain, " ")}).drop(text_column)
+    hashes = {name: F.transform(words, lambda word: F.xxhash64(word)) for name, words in (("template_hashes", "templates"), ("plain_hashes", "plain"))}
+    return rows.withColumns(hashes)
 
 
-def windows_of(words: Column, length: int = WINDOW_WORDS, *kind: Column) -> Column:
-    """Hashes of all windows of ``length`` words, by their start; none for shorter texts. ``kind`` is hashed too."""
-    starts = F.sequence(F.lit(1), F.size(words) - (length - 1))
-    hashes = F.transform(starts, lambda i: F.xxhash64(*kind, F.slice(words, i, length)))
-    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+def windows_of(hashes: Column, length: int = WINDOW_WORDS, *kind: Column) -> Column:
+    """Hashes of all windows of ``length`` word hashes, by their start; none for shorter texts. ``kind`` is hashed too."""
+    starts = F.sequence(F.lit(1), F.size(hashes) - (length - 1))
+    windows = F.transform(starts, lambda i: F.xxhash64(*kind, F.slice(hashes, i, length)))
+    return F.when(F.size(hashes) >= length, windows).otherwise(F.array().cast("array<bigint>"))
 
 
 def plain_windows(length: int) -> Column:
-    return windows_of(F.col("plain"), length, F.lit(length))
+    return windows_of(F.col("plain_hashes"), length, F.lit(length))
 
 
 def plain_item_windows(benchmark: DataFrame, item_column: str, text_column: str) -> tuple[DataFrame, list[int]]:
@@ -76,7 +78,7 @@ def benchmark_windows(benchmark: DataFrame, item_column: str, text_column: str)
     items = with_words(
         benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item_id"), F.col(text_column).alias("text")), "text"
     )
-    windows = items.select("item_id", "words", "templates", F.posexplode(windows_of(F.col("templates"))).alias("start", "window"))
+    windows = items.select("item_id", "words", "templates", F.posexplode(windows_of(F.col("template_hashes"))).alias("start", "window"))
     cut = {c: F.slice(c, F.col("start") + 1, WINDOW_WORDS) for c in ("words", "templates")}
     plain = F.size(F.filter("templates", lambda word: word.rlike(r"^\p{L}+$")))
     return windows.withColumns(cut).where(plain >= 2)
@@ -100,7 +102,7 @@ def contaminated(
     both = windows.select("item_id", "window", F.lit(False).alias("literal")).unionByName(plain.withColumn("literal", F.lit(True)))
     distinct = stored(both.distinct(), "item-windows")
     sizes = distinct.groupBy("item_id", "literal").agg(F.count("*").alias("windows"))
-    of_text = F.concat(windows_of(F.col("templates")), *[plain_windows(n) for n in lengths])
+    of_text = F.concat(windows_of(F.col("template_hashes")), *[plain_windows(n) for n in lengths])
     found = with_words(texts, "text").select("doc_id", F.explode(of_text).alias("window"))
     held = found.join(small_side(distinct), "window").distinct().groupBy("doc_id", "item_id", "literal").agg(F.count("*").alias("held"))
     share = F.col("held") / F.col("windows")
@@ -125,7 +127,7 @@ def slot_consistency(texts: DataFrame, windows: DataFrame, candidates: DataFrame
     windows; the document as a whole counts as well.
     """
     chosen = texts.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    opened = with_words(chosen, "text").select("doc_id", "words", F.posexplode(windows_of(F.col("templates"))).alias("at", "window"))
+    opened = with_words(chosen, "text").select("doc_id", "words", F.posexplode(windows_of(F.col("template_hashes"))).alias("at", "window"))
     lengths = windows.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), (F.max("start") + WINDOW_WORDS).alias("length"))
     items = stored(windows.withColumnRenamed("words", "item_words").join(lengths, "item_id"), "item-places")
     distance = 2 * (F.col("at") - F.col("start")) / F.col("length")
