@@ -27,7 +27,7 @@ DEFAULT_SLICE = dt.timedelta(minutes=1)
 
 def with_positions(records: DataFrame, group: list[str], order: list[str],
                    position_col: str = "position", slice_width: dt.timedelta = DEFAULT_SLICE,
-                   broadcast_offsets: bool = False) -> DataFrame:
+                   broadcast_offsets: bool = False, counted: str | None = None) -> DataFrame:
     """Add the 1-based position of each record within its group in ``order``.
 
     ``order`` must start with the record time and, with ``group``, identify a
@@ -36,14 +36,19 @@ def with_positions(records: DataFrame, group: list[str], order: list[str],
     bounded the number of (group, slice) pairs. A broadcast join keeps the
     records' partitioning, so records already hash-partitioned by ``group``
     are numbered without another shuffle and stay co-located.
+
+    With ``counted``, a boolean column, only the rows where it is true take up a
+    position; the others get the number of counted rows before them.
     """
     slice_us = tf.duration_micros(slice_width)
     sliced = records.withColumn("_slice", F.floor(tf.micros(order[0]) / F.lit(slice_us)).cast("long"))
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    counts = sliced.groupBy(*group, "_slice").agg((F.count_if(counted) if counted else F.count(F.lit(1))).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*group, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("_rn", F.row_number().over(local))
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.count_if(counted).over(so_far) if counted else F.row_number().over(local)
+    numbered = sliced.withColumn("_rn", number)
     # Null-safe keys: an ordinary equi-join would add inferred not-null filters
     # to one branch only, and the two branches would then no longer share the
     # scan and shuffle below them.

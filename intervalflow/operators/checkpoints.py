@@ -96,48 +96,34 @@ def match_acks(receipts: DataFrame, current: DataFrame, records: DataFrame) -> D
     ``records`` the typed record frame. Returns one row per matched receipt:
     key, interval_start, attempt, batch_no, record_id, ts, n_sent.
 
-    Positions are computed only for intervals that have a candidate
-    acknowledgement, with the skew-safe ranking of ``batching.with_positions``.
+    The records of a data type are ranked once, however many keys and intervals
+    they belong to. The interval starts take part in that ranking without being
+    counted, so that a record's position in an interval is a difference of ranks.
     """
     bounds = current.select(*INTERVAL, "interval_end")
     offsets = with_batch_offsets(receipts).join(bounds, on=INTERVAL, how="inner")
-    candidates = offsets.where(~F.col("handshake_required")).select("*", *_ack_keys()).where(
-        F.col("_a1").isNotNull()
+    acks = offsets.where(~F.col("handshake_required")).select(
+        *ATTEMPT, "interval_end", "batch_no", "_s", "n_sent", *_ack_keys()
+    ).where(F.col("_a1").isNotNull())
+    starts = acks.select("data_type", F.col("interval_start").alias("ts")).distinct().withColumn("_is_record", F.lit(False))
+    line = records.select("data_type", *ORDER, F.lit(True).alias("_is_record"))
+    ranked = batching.with_positions(
+        line.unionByName(starts, allowMissingColumns=True), ["data_type"], ["ts", "_is_record", *ORDER[1:]], counted="_is_record"
     )
-    wanted = candidates.select(*INTERVAL, "interval_end").distinct()
-    placed = intervals.records_for_intervals(records, wanted, on=["data_type"])
-    ranked = batching.with_positions(placed, INTERVAL, ORDER).select(
-        *INTERVAL,
-        F.col("_k1").alias("_a1"),
-        F.col("_k2").alias("_a2"),
-        F.col("_k3").alias("_a3"),
-        F.col("record_id").alias("_r_id"),
-        F.col("ts").alias("_r_ts"),
-        "position",
+    before = ranked.where(~F.col("_is_record")).select(
+        "data_type", F.col("ts").alias("interval_start"), F.col("position").alias("_before")
     )
-    acks = candidates.select(*ATTEMPT, "batch_no", "_s", "n_sent", "_a1", "_a2", "_a3")
-    hit = _join_acks(acks, ranked)
-    return hit.select(
-        *ATTEMPT,
-        "batch_no",
-        F.col("_r_id").alias("record_id"),
-        F.col("_r_ts").alias("ts"),
-        "n_sent",
-        F.col("_a1").alias("_k1"),
-        F.col("_a2").alias("_k2"),
-        F.col("_a3").alias("_k3"),
-    )
-
-
-def _join_acks(acks: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Acknowledgements joined to the ranked record they name, kept if inside their batch."""
-    ranked = ranked.withColumnsRenamed({"_a2": "_r_a2", "_a3": "_r_a3"})
-    joined = acks.join(ranked, on=[*INTERVAL, "_a1"], how="inner")
-    return joined.where(
-        F.col("_a2").eqNullSafe(F.col("_r_a2"))
-        & F.col("_a3").eqNullSafe(F.col("_r_a3"))
-        & (F.col("position") > F.col("_s"))
-        & (F.col("position") <= F.col("n_sent"))
+    placed = ranked.where("_is_record").select(F.col("data_type").alias("_type"), *ORDER, "position")
+    same_record = [F.col("data_type") == F.col("_type"), F.col("_a1") == F.col("_k1")]
+    same_record += [F.col(f"_a{i}").eqNullSafe(F.col(f"_k{i}")) for i in (2, 3)]
+    position = F.col("position") - F.col("_before")
+    record_id = F.when(F.col("data_type") == F.lit(schemas.EVENTS), F.col("_k1")).otherwise(message_id("_k1", "_k2", "_k3"))
+    return (
+        acks.join(before, on=["data_type", "interval_start"], how="inner")
+        .join(placed, on=same_record, how="inner")
+        .where((F.col("ts") >= F.col("interval_start")) & (F.col("ts") < F.col("interval_end")))
+        .where((position > F.col("_s")) & (position <= F.col("n_sent")))
+        .select(*ATTEMPT, "batch_no", record_id.alias("record_id"), "ts", "n_sent", "_k1", "_k2", "_k3")
     )
 
 

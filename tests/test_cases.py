@@ -206,6 +206,36 @@ def test_session_checkpoints(spark):
     assert cps == [("A", "OUT", 1, at(0, 0, 3), 5), ("B", "IN", 2, at(0, 0, 5), 5)]
 
 
+def test_acks_of_many_keys_rank_each_record_once(spark, monkeypatch):
+    # Made-up events, one every 10 s. Thirty versions of a processor have intervals that start within a minute and overlap.
+    events = spark.createDataFrame([(f"e{i:03d}", at(0, i // 6, i % 6 * 10)) for i in range(90)], "event_id string, ts timestamp")
+    starts = {str(v): at(0, 1 + v // 10, 3 * (v % 10), 500) for v in range(30)}
+    receipts, want = [], set()
+    for version, start in starts.items():
+        inside = [r for r in range(90) if at(0, r // 6, r % 6 * 10) >= start]
+        for batch in range(3):
+            # Batches of four; the second one's acknowledgement names a record of the third.
+            named = inside[4 * batch + 3 + (batch == 1)]
+            receipts.append(("p", version, schemas.EVENTS, start, 1, batch, 4, f"e{named:03d}", None, None, None, False, None, None, None, at(5)))
+            if batch != 1:
+                want.add((version, batch, f"e{named:03d}", 4 * batch + 4))
+    current = ledger.new_rows(
+        spark.createDataFrame([("p", v, schemas.EVENTS, start, at(2)) for v, start in starts.items()],
+                              "processor_name string, processor_version string, data_type string, interval_start timestamp, interval_end timestamp"),
+        at(3),
+    )
+    ranked, with_positions = [], batching.with_positions
+
+    def counting(records, *args, **kwargs):
+        ranked.append(records.count())
+        return with_positions(records, *args, **kwargs)
+
+    monkeypatch.setattr(batching, "with_positions", counting)
+    matched = checkpoints.match_acks(spark.createDataFrame(receipts, schemas.BATCH_RECEIPTS), current, checkpoints.typed_records(events, None))
+    assert {(r["processor_version"], r["batch_no"], r["record_id"], r["n_sent"]) for r in matched.collect()} == want
+    assert ranked == [90 + len(starts)]
+
+
 def test_positions_do_not_depend_on_partitioning(spark):
     # Made-up records with many ties on time across several groups.
     rows = [(g, at(0, i % 7), f"id{i:04d}") for g in range(3) for i in range(400)]
