@@ -105,7 +105,8 @@ def match_acks(receipts: DataFrame, current: DataFrame, records: DataFrame) -> D
     acks = offsets.where(~F.col("handshake_required")).select(
         *ATTEMPT, "interval_end", "batch_no", "_s", "n_sent", *_ack_keys()
     ).where(F.col("_a1").isNotNull())
-    starts = acks.select("data_type", F.col("interval_start").alias("ts")).distinct().withColumn("_is_record", F.lit(False))
+    # Taken from the receipts alone: plans without a join below the ranking are shared between its two readers.
+    starts = receipts.select("data_type", F.col("interval_start").alias("ts")).distinct().withColumn("_is_record", F.lit(False))
     line = records.select("data_type", *ORDER, F.lit(True).alias("_is_record"))
     ranked = batching.with_positions(
         line.unionByName(starts, allowMissingColumns=True), ["data_type"], ["ts", "_is_record", *ORDER[1:]], counted="_is_record"
