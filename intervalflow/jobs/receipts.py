@@ -38,6 +38,14 @@ def _matched(spark: SparkSession, folder: str) -> DataFrame:
     return cp.match_acks(receipts, current, _records(spark, folder))
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return cp.typed_records(None, tables.placeable_messages(tables.read_messages(spark, folder), *schemas.MESSAGE_ID, "ts"))
+
+
+def _of_type(frame: DataFrame, data_type: str) -> DataFrame:
+    return frame.where(F.col("data_type") == F.lit(data_type))
+
+
 def matched_acks(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts whose acknowledged record lies in the batch they answer."""
     return _matched(spark, folder).select(*ATTEMPT, "batch_no", "record_id", "ts", "n_sent")
@@ -112,7 +120,8 @@ GROUP BY {_KEYS}, interval_start, attempt
 
 def session_checkpoint_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per messages interval, attempt and alias: the last acknowledged message."""
-    return cp.session_checkpoints(_matched(spark, folder))
+    receipts, current = _inputs(spark, folder)
+    return cp.session_checkpoints(cp.match_acks(_of_type(receipts, schemas.MESSAGES), current, _messages(spark, folder)))
 
 
 _SESSION_CTE = f"""

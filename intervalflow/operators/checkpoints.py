@@ -150,17 +150,17 @@ def session_checkpoints(matched: DataFrame) -> DataFrame:
     """
     msgs = matched.where(F.col("data_type") == F.lit(schemas.MESSAGES))
     per_alias = msgs.groupBy(*ATTEMPT, F.col("_k1").alias("session_alias")).agg(
-        F.max_by(F.struct("record_id", "ts", "_k2", "_k3"), "batch_no").alias("_c")
+        F.max_by(F.struct("record_id", "ts", "_k2", "_k3"), "batch_no").alias("_c"),
+        F.max(F.struct("batch_no", "n_sent")).alias("_last"),
     )
-    attempt_sent = msgs.groupBy(*ATTEMPT).agg(F.max_by("n_sent", "batch_no").alias("n_sent"))
-    return per_alias.join(attempt_sent, on=ATTEMPT, how="inner").select(
+    return per_alias.select(
         *ATTEMPT,
         "session_alias",
         F.col("_c.record_id").alias("message_id"),
         tf.truncate_to_second(F.col("_c.ts")).alias("ts"),
         F.col("_c._k2").alias("direction"),
         F.col("_c._k3").alias("sequence"),
-        "n_sent",
+        F.max("_last").over(Window.partitionBy(*ATTEMPT)).getField("n_sent").alias("n_sent"),
     )
 
 
