@@ -106,7 +106,9 @@ SELECT {_KEYS}, interval_start, attempt, batch_no, record_id, ts, n_sent FROM ma
 
 def event_checkpoint_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per events interval and attempt: the last matched acknowledgement."""
-    return cp.event_checkpoints(_matched(spark, folder))
+    receipts, current = _inputs(spark, folder)
+    events = cp.typed_records(tables.placeable_events(tables.read_events(spark, folder), "event_id", "ts"), None)
+    return cp.event_checkpoints(cp.match_acks(_of_type(receipts, schemas.EVENTS), current, events))
 
 
 EVENT_CHECKPOINT_ROWS_SQL = f"""

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intervalflow import schemas
+from intervalflow.jobs import receipts
 from intervalflow.operators import batching, checkpoints, delivery, intervals, ledger
 from intervalflow.plans import backfill as bf
 from intervalflow.plans.ledger_store import LedgerStore
@@ -310,3 +311,11 @@ def test_range_join_shuffled_fallback_matches_broadcast(spark):
     )
     assert sorted((r["name"], r["event_id"]) for r in wide.collect()) == expected
     assert sorted((r["name"], r["event_id"]) for r in narrow.collect()) == expected
+
+
+def test_checkpoints_read_only_the_records_they_are_about(spark, tmp_path):
+    # Made-up, empty tables: only the files that a job opens matter.
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, other in ((receipts.event_checkpoint_rows, "session_messages"), (receipts.session_checkpoint_rows, "test_events")):
+        assert not [path for path in job(spark, str(tmp_path)).inputFiles() if other in path]
