@@ -152,7 +152,8 @@ def merged_session_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     revisions; the result lists the merged lists and counts.
     """
     receipts, current = _inputs(spark, folder)
-    matched = cp.match_acks(receipts, current, _records(spark, folder))
+    receipts = _of_type(receipts, schemas.MESSAGES)
+    matched = cp.match_acks(receipts, current, _messages(spark, folder))
     sessions = cp.session_checkpoints(matched)
     top = receipts.groupBy(*INTERVAL).agg(F.max("attempt").alias("attempt"))
     latest = sessions.join(top, on=ATTEMPT, how="left_semi")
