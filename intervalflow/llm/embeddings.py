@@ -126,9 +126,11 @@ def linked_in_pair(a: tuple, b: tuple, same: bool, cosine: float) -> tuple[np.nd
 
 def vector_links(ordered: DataFrame, size: int, cosine: float, width: float) -> DataFrame:
     """``(a, b, links)``: for each node and block pair the links it has there, and a node of the same linked set."""
-    blocks = stored(packed_blocks(ordered, size), "blocks")
-    sides = [blocks.select([F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in "ab"]
-    pairs = close_blocks(ordered, width).join(sides[0], F.col("a") == F.col("a_block")).join(sides[1], F.col("b") == F.col("b_block"))
+    partners = close_blocks(ordered, width).groupBy(F.col("a").alias("block")).agg(F.collect_list("b").alias("partners"))
+    blocks = stored(packed_blocks(ordered, size).join(partners, "block"), "blocks")
+    a, b = (blocks.select([F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in "ab")
+    # Each task reads two parts of the written blocks, so that no block is shuffled once per partner.
+    pairs = a.join(b.drop("b_partners").hint("shuffle_replicate_nl"), F.array_contains("a_partners", F.col("b_block"))).drop("a_partners")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,10 +139,10 @@ def vector_links(ordered: DataFrame, size: int, cosine: float, width: float) ->
                     (np.frombuffer(n, np.int64), np.frombuffer(c, np.int64), np.frombuffer(v).reshape(-1, size))
                     for n, c, v in ([batch.column(f"{side}_{c}")[row].as_py() for c in ("nodes", "copies", "vectors")] for side in "ab")
                 )
-                same = batch.column("a")[row].as_py() == batch.column("b")[row].as_py()
+                same = batch.column("a_block")[row].as_py() == batch.column("b_block")[row].as_py()
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in linked_in_pair(a, b, same, cosine)], names=["a", "b", "links"])
 
-    return pairs.repartition("a", "b").mapInArrow(compare, "a long, b long, links long")
+    return pairs.mapInArrow(compare, "a long, b long, links long")
 
 
 def near_duplicate_vectors(

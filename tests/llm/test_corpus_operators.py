@@ -361,3 +361,23 @@ def test_words_are_encoded_as_in_whole_texts():
     texts = ["It's o'clock.,' A.b.C! ?", "<|endoftext|>. Word", "éa. ÉA! İx ΣΑΣ. ﬁ.", "a b. ́c é.", "1,000.5. x)..", "I'LL!! 'S", " a.\x1cb.", "", " . "]
     for part in (texts, texts[2:], ["<|ENDOFTEXT|> x"]):
         assert list(encoder.encode(pa.array(part))) == [np.array(encoder.whole(t), "<u2").tobytes() for t in part]
+
+
+def test_vector_blocks_are_compared_without_shuffling_them_per_partner(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    # Made-up vectors: 40 directions with three slightly turned versions each.
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(40, 12)), 3, axis=0) + rng.normal(scale=0.05, size=(120, 12))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    plans, vector_links = [], embeddings.vector_links
+
+    def watched(*args):
+        plans.append(vector_links(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(embeddings, "vector_links", watched)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicate_vectors(frame).collect()
+    assert {r["id"]: r["n_links"] for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()
