@@ -1,9 +1,10 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents that share a group are linked. Large groups are placed first, each in the
-fewest shards that hold it, and small ones fill the room left. Documents of several
-groups then move, round by round, towards the shard where most of their groups' members
-are, as far as that shard's quota allows. A last pass lays all documents in one line,
+fewest shards that hold it. All other linked documents start in shards of their own and
+move, round by round, towards the shard where most of their groups' members are, as far
+as that shard's quota allows. Groups that the rounds leave apart are brought together
+where most of their members are. A last pass lays all documents in one line,
 shard after shard with the smallest groups at both ends, and cuts it into equal counts,
 so that sizes are exactly even and a boundary cuts the smallest group around, if any.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Window
 from intervalflow.llm.common import small_side, stored
 
 #: Groups larger than an even shard's share divided by this are placed one by one.
-PLACED_PARTS = 1000
+PLACED_PARTS = 50
 
 
 def share_of(*values: Column | str) -> Column:
@@ -54,7 +55,10 @@ def pack(sizes: list[tuple[int, int]], room: list[float]) -> list[tuple[int, int
 
 
 def first_places(links: DataFrame, documents: int, shards: int) -> tuple[DataFrame, list[int]]:
-    """``(id, shard)`` by the largest group of each document, and the groups that no single shard could take."""
+    """``(id, shard)`` to start from, and the groups that no single shard could take.
+
+    Documents whose largest group is a large one start where that lies, others each in a shard of its own draw.
+    """
     members = links.groupBy("group").agg(F.count("*").alias("members"))
     homes = stored(links.join(members, "group").groupBy("id").agg(F.max(F.struct("members", "group")).alias("home")).select("id", "home.group"), "homes")
     large = homes.groupBy("group").count().where(F.col("count") * shards * PLACED_PARTS > documents)
@@ -71,7 +75,7 @@ def first_places(links: DataFrame, documents: int, shards: int) -> tuple[DataFra
     targets = F.broadcast(links.sparkSession.createDataFrame(table, "`group` long, shard int, begin long, end long"))
     inside = F.col("group").isin(divided)
     whole = homes.where(~inside).join(targets, "group", "left")
-    placed = whole.select("id", F.coalesce("shard", drawn_shard(share_of("group"), room)).alias("shard"))
+    placed = whole.select("id", F.coalesce("shard", drawn_shard(share_of("id"), room)).alias("shard"))
     if divided:
         ranked = in_line(homes.where(inside), "group", "id").join(targets, "group")
         placed = placed.unionByName(ranked.where("position >= begin AND position < end").select("id", "shard"))
@@ -104,7 +108,7 @@ def propagate(links: DataFrame, documents: int, shards: int, patience: int) -> D
         counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
         load = [counts.get(s, 0) for s in range(shards)]
         votes = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("members"))
-        choice = F.struct("members", share_of("group", "shard").alias("draw"), "shard")
+        choice = F.struct("members", share_of("group", "shard", F.lit(turn)).alias("draw"), "shard")
         kept = votes.groupBy("group").agg((F.sum("members") - F.max("members")).alias("cut"))
         cut = kept.agg(F.sum("cut")).first()[0] or 0
         if fewest is None or cut < fewest:
@@ -132,7 +136,18 @@ def propagate(links: DataFrame, documents: int, shards: int, patience: int) -> D
         part = F.get(F.array(*[F.lit(float(x)) for x in parts]), F.coalesce("target", F.lit(0)))
         accepted = F.col("target").isNotNull() & (share_of("group", F.lit(turn)) < part)
         placed = stored(wishes.select("id", F.when(accepted, F.col("target")).otherwise(F.col("shard")).alias("shard")), "placed")
-    return best
+    return gathered(links, best) if fewest else best
+
+
+def gathered(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """``placed`` with the members of each group that still lies apart moved to the shard that has most of them.
+
+    A document of several such groups follows the one with most members there.
+    """
+    votes = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("members"))
+    apart = votes.groupBy("group").agg(F.count("*").alias("parts"), F.max(F.struct("members", "shard")).alias("most")).where("parts > 1")
+    target = links.join(apart, "group").groupBy("id").agg(F.max("most").alias("most"))
+    return stored(placed.join(target, "id", "left").select("id", F.coalesce("most.shard", "shard").alias("shard")), "gathered")
 
 
 def in_line(rows: DataFrame, *order: str) -> DataFrame:

@@ -381,3 +381,20 @@ def test_vector_blocks_are_compared_without_shuffling_them_per_partner(spark, mo
     found = embeddings.near_duplicate_vectors(frame).collect()
     assert {r["id"]: r["n_links"] for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
     assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_bring_linked_documents_together(spark):
+    # Made-up links: 900 pairs of documents, and 100 chains of three whose middle one is in two groups.
+    pairs = [(2 * g + i, g) for g in range(900) for i in range(2)]
+    chains = [(1800 + 3 * c + i, 900 + 2 * c + g) for c in range(100) for i, g in ((0, 0), (1, 0), (1, 1), (2, 1))]
+    links = spark.createDataFrame(pairs + chains, "id long, `group` long")
+
+    def cut(placed):
+        spread = links.join(placed, "id").groupBy("group").agg(F.count_distinct("shard").alias("shards"))
+        return spread.where("shards > 1").count()
+
+    start, divided = sharding.first_places(links, 4000, 4)
+    assert not divided and cut(start) > 500
+    placed = sharding.propagate(links, 4000, 4, 8)
+    assert placed.count() == 2100 and cut(placed) < 20
+    assert placed.groupBy("shard").count().agg(F.max("count")).first()[0] <= 1000
