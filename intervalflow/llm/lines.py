@@ -54,8 +54,8 @@ def units_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
 
 
-def later_windows(windows: DataFrame, label: str) -> DataFrame:
-    """``(covered_id, starts)``: where each document repeats a window that stands further up, in order."""
+def later_windows(windows: DataFrame, label: str, least: int = WINDOW) -> DataFrame:
+    """``(covered_id, covered)``: the runs of at least ``least`` units in which a document repeats windows from further up."""
     # Half of a hash is enough to leave out nearly all other windows, so only that is shuffled.
     # The windows are hashed again for their places, which takes less than to store them all.
     key = [name for name in ("high", "low") if name in windows.columns]
@@ -63,10 +63,11 @@ def later_windows(windows: DataFrame, label: str) -> DataFrame:
     places = stored(windows.join(small_side(repeated, REPEATED_KEYS), "high"), f"places-{label}")
     first = stored(places.groupBy(*key).agg(F.min(F.struct("doc_id", "at")).alias("first")), f"first-{label}")
     later = places.join(small_side(first), key).where(F.struct("doc_id", "at") != F.col("first"))
-    covered = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), f"covered-{label}")
-    starts = covered.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
-    covered = covered.withColumnRenamed("doc_id", "covered_id")
-    return F.broadcast(covered) if starts <= BROADCAST_ROWS else covered
+    starts = stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")), f"starts-{label}")
+    runs = F.filter(covered_runs(F.col("starts")), lambda run: run["end"] - run["begin"] >= least)
+    covered = stored(starts.select(F.col("doc_id").alias("covered_id"), runs.alias("covered")).where(F.size("covered") > 0), f"covered-{label}")
+    count = covered.agg(F.coalesce(F.sum(F.size("covered")), F.lit(0))).first()[0]
+    return F.broadcast(covered) if count <= BROADCAST_ROWS else covered
 
 
 def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,8 +81,10 @@ def without_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id"
     by_line = without_lines(texts, later_windows(windows_of(texts.where("doc_id IS NOT NULL"), lines_of(F.col("text")), halves=2), "line"))
     # A line end counts as a space, so that passages match however their lines are broken. Half a hash
     # will do here: a passage is removed only if many windows in a row are found elsewhere.
-    in_one_line = F.translate("text", "\n", " ")
-    return without_words(by_line, later_windows(windows_of(by_line.where("doc_id IS NOT NULL"), units_of(in_one_line), halves=1), "unit"))
+    in_one_line = F.replace(F.col("text"), F.lit("\n"), F.lit(" "))
+    windows = windows_of(by_line.where("doc_id IS NOT NULL"), units_of(in_one_line), halves=1)
+    # Fewer units can't hold enough words, so documents that only share short phrases are not cut up again.
+    return without_words(by_line, later_windows(windows, "unit", least=-(-REPEATED_WORDS // UNIT_WORDS)))
 
 
 def covered_runs(starts: Column) -> Column:
@@ -106,8 +109,7 @@ def opened(texts: DataFrame, covered: DataFrame, units: Column, least_words: int
     """Add the ``units`` and the kept ``runs`` of covered documents; both are null for others.
 
     Covered runs of fewer than ``least_words`` words are kept."""
-    joined = texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left").withColumn("units", F.when(F.col("starts").isNotNull(), units))
-    joined = joined.withColumn("covered", covered_runs(F.col("starts")))
+    joined = texts.join(covered, F.col("doc_id") == F.col("covered_id"), "left").withColumn("units", F.when(F.col("covered").isNotNull(), units))
     if least_words:
         words = lambda run: F.size(F.split(F.trim(F.array_join(run_of(F.col("units"), run["begin"], run["end"]), ""), F.lit(SPACE)), r"\s+"))
         joined = joined.withColumn("covered", F.filter("covered", lambda run: words(run) >= least_words))
@@ -115,7 +117,7 @@ def opened(texts: DataFrame, covered: DataFrame, units: Column, least_words: int
 
 
 def without_lines(texts: DataFrame, covered: DataFrame) -> DataFrame:
-    """Remove the lines of the windows that begin at ``starts``."""
+    """Remove the covered runs of lines."""
     kept = F.flatten(F.transform("runs", lambda run: run_of(F.col("units"), run["begin"], run["end"])))
     return opened(texts, covered, lines_of(F.col("text"))).select("doc_id", "text", "units", kept.alias("kept")).select(
         "doc_id",
@@ -125,7 +127,7 @@ def without_lines(texts: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def without_words(texts: DataFrame, covered: DataFrame) -> DataFrame:
-    """Remove long enough runs of units that the windows at ``starts`` cover; other units keep the white space after them.
+    """Remove the covered runs of units that hold enough words; other units keep the white space after them.
 
     Where a removed passage held a line end, the words around it stay on separate lines.
     """

@@ -214,6 +214,19 @@ def test_repeated_passages_are_removed_in_any_script(spark):
     assert {word for _, text in texts for word in text.split()} == {word for words in found.values() for word in words}
 
 
+def test_texts_that_only_share_phrases_are_not_cut_up_again(spark, monkeypatch):
+    """Made-up texts that share a phrase of four words, and two that share a passage of 60."""
+    rng = random.Random(17)
+    fresh = lambda count: " ".join(f"{rng.getrandbits(40):x}" for _ in range(count))
+    phrase, passage = "basin bright bell border", fresh(60)
+    texts = [(i, f"{fresh(30)} {passage if i in (3, 7) else phrase} {fresh(30)}") for i in range(12)]
+    opened, cut = lines.opened, []
+    monkeypatch.setattr(lines, "opened", lambda texts, covered, *more: cut.append(covered) or opened(texts, covered, *more))
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert [i for i, text in texts if found[i] != text] == [7]
+    assert [r["covered_id"] for r in cut[-1].collect()] == [7]
+
+
 def test_toxicity_is_learned_from_pairs_of_terms(spark):
     rng = random.Random(4)
     texts, labels = [], []
